@@ -9,6 +9,7 @@ whose map-side partial aggregation absorbs dominant values.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,18 +138,18 @@ def approx_cardinality_profile(
 ) -> DataFrame:
     """Like ``cardinality_profile`` with sketched distinct counts for big columns.
 
-    One scan estimates every column's distinct count with HyperLogLog++
-    (relative standard deviation a fifth of ``relative_error``, so the bound
-    holds with a wide margin).  Columns whose estimate is small enough to be
-    a category candidate are then counted exactly in a second, cheap scan
-    (their few values collapse in the map-side aggregate), so small counts,
-    and with them the category flag, are exact.
+    One scan estimates every column's distinct count with a mergeable HLL
+    sketch whose size is chosen so that ``relative_error`` is five standard
+    errors.  Columns whose estimate is small enough to be a category
+    candidate are then counted exactly in a second, cheap scan (their few
+    values collapse in the map-side aggregate), so small counts, and with
+    them the category flag, are exact.
     """
-    rsd = relative_error / 5
+    lg_k = next(k for k in range(4, 22) if 5 * 1.04 / math.sqrt(2**k) <= relative_error or k == 21)
     est = df.agg(
         *[
             F.struct(F.lit(c).alias("column"), F.count(c).alias("values"),
-                     F.approx_count_distinct(c, rsd).alias("distinct")).alias(f"_s{i}")
+                     F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).alias("distinct")).alias(f"_s{i}")
             for i, c in enumerate(columns)
         ]
     )
