@@ -40,10 +40,12 @@ def _sort_key(value):
         return (0, "")
     if isinstance(value, float):
         if math.isnan(value):
-            return (1, "nan")
-        return (2, f"{value:.6g}")
-    if isinstance(value, (int, bool)):
-        return (2, f"{float(value):.6g}")
+            return (1, 0.0)
+        return (2, float(f"{value:.6g}"))
+    if isinstance(value, bool):
+        return (2, int(value))
+    if isinstance(value, int):
+        return (2, value)
     if isinstance(value, tuple):
         return (3, tuple(_sort_key(v) for v in value))
     return (4, str(value))
