@@ -2,7 +2,7 @@
 
 An unpartitioned window sends every row to one task.  Here the ordering key
 is cut into ``buckets`` ranges at approximate quantiles (a cheap one-pass
-sketch), each range is numbered by its own window in parallel, and a tiny
+sketch whose few cut points are read back), each range is numbered by its own window in parallel, and a tiny
 table of per-range totals supplies the offset of each range.  The result is
 exact; the sketch only affects how evenly the work is spread.
 """
@@ -28,8 +28,10 @@ def running_total(
     """
     order = [F.col(key)] + [F.col(c) for c in (tiebreak or [])]
     probs = [i / buckets for i in range(1, buckets)]
-    if probs:
-        bounds = df.select(F.percentile_approx(F.col(key), probs, 10000)).scalar()
+    # The cut points are ``buckets - 1`` numbers: collecting them is metadata.
+    cuts = df.select(F.percentile_approx(F.col(key), probs, 10000)).first()[0] if probs else None
+    if cuts:
+        bounds = F.array(*[F.lit(c) for c in sorted(set(cuts))])
         bucket = F.size(F.filter(bounds, lambda b: b <= F.col(key)))
     else:
         bucket = F.lit(0)
