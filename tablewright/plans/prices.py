@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ..functions.text import whitespace_trim
 from ..operators.latest import latest_per_key
 from ..operators.ranking import both_ends, top_k, top_n_per_group
+from ..sources.keyed_csv import read_keyed_csv, write_keyed_csv
 from ..sources.tables import read_table, table_path
 
 PRICE_SCHEMA = T.StructType(
@@ -606,3 +607,30 @@ WITH {_LISTING_SQL}
 SELECT DISTINCT symbol AS ticker FROM labelled
 WHERE reason IS NULL AND symbol NOT IN (SELECT ticker FROM price_bars WHERE ticker IS NOT NULL)
 """
+
+
+# --------------------------------------------------------------------------
+# Capture files: one CSV per ticker
+
+CAPTURE_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("open", T.DoubleType()),
+        T.StructField("high", T.DoubleType()),
+        T.StructField("low", T.DoubleType()),
+        T.StructField("close", T.DoubleType()),
+        T.StructField("adj_close", T.DoubleType()),
+        T.StructField("volume", T.LongType()),
+    ]
+)
+
+
+def write_capture_files(bar_rows: DataFrame, path: str) -> None:
+    """One CSV per ticker in the capture format, rows by date, ticker as the file stem."""
+    write_keyed_csv(export_records(bar_rows), "ticker", path, order=["date"])
+
+
+def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
+    """Capture files back as (ticker, trade_date, prices, volume), declared schema."""
+    rows = read_keyed_csv(spark, path, CAPTURE_SCHEMA, "ticker")
+    return rows.withColumnRenamed("date", "trade_date")
