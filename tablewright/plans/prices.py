@@ -169,21 +169,31 @@ def price_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars(spark, data_dir)
 
 
-def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """adj_close over the previous bar's adj_close, minus 1, per ticker."""
+def returns_of(bar_rows: DataFrame) -> DataFrame:
+    """Day-over-day return of adj_close within each ticker's own bars."""
     w = Window.partitionBy("ticker").orderBy("trade_date")
     prev = F.lag("adj_close").over(w)
-    return bars(spark, data_dir).select(
+    return bar_rows.select(
         "ticker", "trade_date",
         (F.try_divide(F.col("adj_close"), F.when(prev != 0, prev)) - 1).alias("daily_return"),
     )
 
 
+def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """adj_close over the previous bar's adj_close, minus 1, per ticker."""
+    return returns_of(bars(spark, data_dir))
+
+
+def volume_leaders(bar_rows: DataFrame, n: int = 1) -> DataFrame:
+    """The n bars with the highest volume per day; ties go to the greater ticker."""
+    traded = bar_rows.where(F.col("volume").isNotNull())
+    ranked = top_n_per_group(traded, ["trade_date"], [F.col("volume").desc(), F.col("ticker").desc()], n)
+    return ranked.select("trade_date", F.col("position").cast("int").alias("position"), "ticker", "volume")
+
+
 def daily_volume_leaders(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
     """The n most traded tickers per day; ties go to the greater ticker."""
-    traded = bars(spark, data_dir).where(F.col("volume").isNotNull())
-    ranked = top_n_per_group(traded, ["trade_date"], [F.col("volume").desc(), F.col("ticker").desc()], n)
-    return ranked.select("trade_date", "position", "ticker", "volume")
+    return volume_leaders(bars(spark, data_dir), n)
 
 
 def daily_market_volume(bar_rows: DataFrame) -> DataFrame:
