@@ -38,8 +38,16 @@ def catalogue_lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_within_budget(spark: SparkSession, data_dir: str, budget_cents: int = DEFAULT_BUDGET) -> DataFrame:
-    """Every item priced at or under the budget."""
-    return priced_items(spark, data_dir).where(F.col("price_cents") <= budget_cents)
+    """Every item priced at or under the budget.
+
+    A loose bound on the raw price column is added so the scan can skip row
+    groups by their min/max statistics; the exact test on whole cents follows.
+    """
+    parts = read_table(spark, data_dir, "part").where(F.col("p_retailprice") <= (budget_cents + 1) / 100.0)
+    items = parts.select(
+        F.col("p_partkey").alias("item_id"), "p_name", to_cents(F.col("p_retailprice")).alias("price_cents")
+    )
+    return items.where(F.col("price_cents") <= budget_cents)
 
 
 def budget_summary(spark: SparkSession, data_dir: str, budget_cents: int = DEFAULT_BUDGET) -> DataFrame:
