@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .sequence import running_total
+from .sequence import running_totals
 
 
 def target_grid(spark: SparkSession, lo: int, hi: int, step: int) -> DataFrame:
@@ -86,8 +86,7 @@ def exact_spend(items: DataFrame, spark: SparkSession, lo: int, hi: int, step: i
 def ranked_prices(items: DataFrame, buckets: int = 64) -> DataFrame:
     """Distinct prices with ``below`` (items priced lower) and ``rank`` (0-based)."""
     prices = distinct_prices(items)
-    with_below = running_total(prices, "price_cents", F.col("items"), "below", buckets)
-    return running_total(with_below, "price_cents", F.lit(1), "rank", buckets)
+    return running_totals(prices, "price_cents", {"below": F.col("items"), "rank": F.lit(1)}, buckets)
 
 
 def price_positions(items: DataFrame, spark: SparkSession, lo: int, hi: int, step: int) -> DataFrame:

@@ -13,18 +13,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_total(
+def running_totals(
     df: DataFrame,
     key: str,
-    weight: Column,
-    out: str,
+    weights: dict[str, Column],
     buckets: int = 64,
     tiebreak: list[str] | None = None,
 ) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` over all rows strictly before each row.
+    """Add, for each ``out: weight``, the sum of ``weight`` over all rows strictly before each row.
 
     Rows are ordered by ``key`` (numeric), then by ``tiebreak`` columns.  Rows
     with equal key stay in one range, so ties are ordered by the tiebreak.
+    All running sums share one sketch, one window pass and one offset table.
     """
     order = [F.col(key)] + [F.col(c) for c in (tiebreak or [])]
     probs = [i / buckets for i in range(1, buckets)]
@@ -35,23 +35,32 @@ def running_total(
         bucket = F.size(F.filter(bounds, lambda b: b <= F.col(key)))
     else:
         bucket = F.lit(0)
-    tagged = df.withColumn("_bucket", bucket.cast("int")).withColumn("_w", weight.cast("bigint"))
+    names = list(weights)
+    tagged = df.withColumn("_bucket", bucket.cast("int"))
+    for i, name in enumerate(names):
+        tagged = tagged.withColumn(f"_w{i}", weights[name].cast("bigint"))
     inside = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = tagged.withColumn("_before", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
+    local = tagged
+    for i in range(len(names)):
+        local = local.withColumn(f"_before{i}", F.coalesce(F.sum(f"_w{i}").over(inside), F.lit(0)))
     # One row per bucket: at most ``buckets`` rows, safe to broadcast.
-    totals = tagged.groupBy("_bucket").agg(F.sum("_w").alias("_bucket_total"))
-    offsets = totals.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_bucket_total").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_bucket", "_offset")
-    return (
-        local.join(F.broadcast(offsets), "_bucket")
-        .withColumn(out, (F.col("_offset") + F.col("_before")).cast("bigint"))
-        .drop("_bucket", "_w", "_before", "_offset")
+    totals = tagged.groupBy("_bucket").agg(*[F.sum(f"_w{i}").alias(f"_t{i}") for i in range(len(names))])
+    preceding = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_bucket", *[F.coalesce(F.sum(f"_t{i}").over(preceding), F.lit(0)).alias(f"_off{i}") for i in range(len(names))]
     )
+    out = local.join(F.broadcast(offsets), "_bucket")
+    for i, name in enumerate(names):
+        out = out.withColumn(name, (F.col(f"_off{i}") + F.col(f"_before{i}")).cast("bigint"))
+    helpers = ["_bucket"] + [f"{p}{i}" for i in range(len(names)) for p in ("_w", "_before", "_off")]
+    return out.drop(*helpers)
+
+
+def running_total(
+    df: DataFrame, key: str, weight: Column, out: str, buckets: int = 64, tiebreak: list[str] | None = None
+) -> DataFrame:
+    """One running sum; see ``running_totals``."""
+    return running_totals(df, key, {out: weight}, buckets, tiebreak)
 
 
 def dense_positions(df: DataFrame, key: str, out: str = "position", buckets: int = 64) -> DataFrame:

@@ -1,9 +1,11 @@
 """News forum posts: typed load, post types and engagement by hour.
 
 Repeated rows share a ``post_id`` and are identical, so every analysis first
-keeps one row per post.  ``dropDuplicates`` runs as a grouped aggregate with
-map-side partial aggregation, so a post repeated many times collapses inside
-each task before the shuffle.
+keeps one row per post.  Because copies are identical, a DISTINCT over just
+the columns a query needs (the id among them) keeps one row per post; it
+runs as a hash aggregate whose map-side partial aggregation collapses a post
+repeated many times inside each task before the shuffle, and the scan reads
+only those columns.
 """
 
 from __future__ import annotations
@@ -29,19 +31,24 @@ def post_type(title: Column) -> Column:
     )
 
 
-def unique_posts(raw: DataFrame) -> DataFrame:
-    return raw.dropDuplicates(["post_id"])
+def unique_posts(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per post, keeping ``columns`` (all by default) plus the id."""
+    wanted = ["post_id"] + [c for c in (columns or raw.columns) if c != "post_id"]
+    return raw.select(*wanted).distinct()
 
 
-def typed_posts(raw: DataFrame) -> DataFrame:
+def typed_posts(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Unique posts with ``created`` (timestamp_ntz or NULL) and ``post_type``."""
-    return unique_posts(raw).withColumn("created", parse_us_timestamp(F.col("created_at"))).withColumn(
-        "post_type", post_type(F.col("title"))
-    )
+    out = unique_posts(raw, columns)
+    if "created_at" in out.columns:
+        out = out.withColumn("created", parse_us_timestamp(F.col("created_at")))
+    if "title" in out.columns:
+        out = out.withColumn("post_type", post_type(F.col("title")))
+    return out
 
 
-def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_posts(read_table(spark, data_dir, "forum_posts"))
+def posts(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return typed_posts(read_table(spark, data_dir, "forum_posts"), columns)
 
 
 def forum_posts_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +73,7 @@ def write_posts_table(spark: SparkSession, data_dir: str, path: str, quarantine_
 
 def post_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts, comments and comments per post for each post type."""
-    return posts(spark, data_dir).groupBy("post_type").agg(
+    return posts(spark, data_dir, ["title", "num_comments"]).groupBy("post_type").agg(
         F.count(F.lit(1)).alias("posts"),
         F.sum("num_comments").cast("bigint").alias("comments"),
         F.avg("num_comments").alias("avg_comments"),
@@ -83,12 +90,12 @@ def hourly(typed: DataFrame) -> DataFrame:
 
 def ask_hourly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask posts and their comments per hour of creation."""
-    return hourly(posts(spark, data_dir))
+    return hourly(posts(spark, data_dir, ["title", "num_comments", "created_at"]))
 
 
 def forum_engagement_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k hours at which ask posts draw the most comments per post."""
-    per_hour = hourly(posts(spark, data_dir))
+    per_hour = hourly(posts(spark, data_dir, ["title", "num_comments", "created_at"]))
     best = top_k(per_hour, [F.col("avg_comments").desc(), F.col("hour").desc()], k, "position")
     return best.select(
         F.col("position").cast("int").alias("position"),
@@ -100,7 +107,7 @@ def forum_engagement_report(spark: SparkSession, data_dir: str, k: int = 5) -> D
 
 def forum_daily_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of posts per creation day; unreadable times form their own group."""
-    return frequency_table(posts(spark, data_dir), [F.to_date("created").alias("day")], count_name="posts")
+    return frequency_table(posts(spark, data_dir, ["created_at"]), [F.to_date("created").alias("day")], count_name="posts")
 
 
 # --------------------------------------------------------------------------
