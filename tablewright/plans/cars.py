@@ -94,6 +94,11 @@ def brand_shares(clean: DataFrame) -> DataFrame:
     return frequency_table(clean, ["brand"], count_name="ads", share_name="share")
 
 
+def car_brand_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cleaned ads for every brand, before the dominance threshold."""
+    return brand_shares(car_ads_clean(spark, data_dir))
+
+
 def vehicle_brand_report(spark: SparkSession, data_dir: str, min_share: float = 0.05) -> DataFrame:
     """Mean price and mileage (truncated) of brands holding more than ``min_share``."""
     clean = car_ads_clean(spark, data_dir)
@@ -249,3 +254,18 @@ FROM binned JOIN st ON binned.col_a = st.col_a AND binned.col_b = st.col_b
 GROUP BY binned.col_a, binned.col_b, bin_a, bin_b
 """
 )
+
+CAR_BRAND_SHARES_SQL = f"""
+WITH {_CLEAN_SQL}
+SELECT brand, count(*) AS ads, count(*) * 1.0 / (SELECT count(*) FROM clean) AS share FROM clean GROUP BY brand
+"""
+
+CLEAN_STEP_COUNTS_SQL = f"""
+WITH {_CLEAN_SQL.split("clean AS")[0].rstrip().rstrip(",")}
+SELECT count(*) AS input,
+       count(*) FILTER (WHERE price BETWEEN 1 AND 351000) AS after_price,
+       count(*) FILTER (WHERE price BETWEEN 1 AND 351000 AND registration_year BETWEEN 1900 AND 2016) AS after_year,
+       count(*) FILTER (WHERE price BETWEEN 1 AND 351000 AND registration_year BETWEEN 1900 AND 2016
+                        AND NOT coalesce(registration_year = 2016 AND registration_month > 4, false)) AS after_cutoff
+FROM typed
+"""

@@ -46,6 +46,11 @@ def corpus_totals(sizes: DataFrame) -> DataFrame:
     )
 
 
+def corpus_size_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File count, total lines and total UTF-8 bytes of the corpus."""
+    return corpus_totals(corpus_size(spark, data_dir))
+
+
 def grep_lines(spark: SparkSession, data_dir: str, needle: str = DEFAULT_NEEDLE) -> DataFrame:
     """Per page, the numbers of lines containing ``needle`` exactly."""
     return grep_pages(pages(spark, data_dir), needle, caseless=False)
@@ -141,3 +146,10 @@ SELECT file, line_no AS line, off AS index,
        substring(line, greatest(off - 15, 0) + 1, off + 4 + 15 - greatest(off - 15, 0)) AS context
 FROM occ
 """
+
+CORPUS_SIZE_TOTALS_SQL = f"""
+WITH {_LINES_SQL}
+SELECT count(*) AS files, CAST(sum(len(lines)) AS BIGINT) AS lines,
+       CAST(sum(octet_length(encode(p.html))) AS BIGINT) AS bytes
+FROM trimmed JOIN wiki_pages p USING (file_name)
+"""

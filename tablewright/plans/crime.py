@@ -79,6 +79,13 @@ def crime_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_incidents(checked_rows(incidents(spark, data_dir)))
 
 
+def crime_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct incident rows set aside, with the rules each one breaks."""
+    checked = checked_rows(incidents(spark, data_dir))
+    broken = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES]), lambda x: x.isNotNull())
+    return quarantined_incidents(checked).select(*incidents(spark, data_dir).columns, broken.alias("rules"))
+
+
 def load_incidents_table(spark: SparkSession, data_dir: str, strict: bool = False) -> tuple[str, int]:
     """Create a fresh typed incidents table, check, load and read back its row count.
 

@@ -261,6 +261,17 @@ def price_quality_screen(spark: SparkSession, data_dir: str, max_span: float = 1
     return quality_screen(bars(spark, data_dir), max_span)
 
 
+def price_quality_summary(spark: SparkSession, data_dir: str, max_span: float = 1000) -> DataFrame:
+    """How many tickers the quality screen flags, and their share."""
+    return quality_summary(price_quality_screen(spark, data_dir, max_span))
+
+
+def ticker_mean_close_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers with a mean close and the median of those means, before screening."""
+    stats = ticker_close_stats(bars(spark, data_dir)).where(F.col("avg_close").isNotNull())
+    return stats.agg(F.count(F.lit(1)).alias("tickers"), F.median("avg_close").alias("median_avg_close"))
+
+
 def screened_ticker_means(
     spark: SparkSession, data_dir: str, max_span: float = 1000, min_days: int = 1000
 ) -> DataFrame:
@@ -328,6 +339,12 @@ def top_returns(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     )
 
 
+def top_returns_overlap(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """How many tickers are in both top-k lists (by total and by annualised return)."""
+    ranked = top_returns(spark, data_dir, k)
+    return ranked.where(F.col("ranking") == "total").agg(F.count_if("in_both").alias("overlap"))
+
+
 def split_factor_check(spark: SparkSession, data_dir: str, k: int = 3, max_span: float = 1000) -> DataFrame:
     """Recorded splits of the k widest-span suspect tickers."""
     screen = quality_screen(bars(spark, data_dir), max_span)
@@ -644,3 +661,8 @@ def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
     """Capture files back as (ticker, trade_date, prices, volume), declared schema."""
     rows = read_keyed_csv(spark, path, CAPTURE_SCHEMA, "ticker")
     return rows.withColumnRenamed("date", "trade_date")
+
+LISTING_REASON_COUNTS_SQL = f"""
+WITH {_LISTING_SQL}
+SELECT coalesce(reason, 'kept') AS reason, count(*) AS count FROM labelled GROUP BY 1
+"""

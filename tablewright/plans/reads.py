@@ -135,6 +135,11 @@ def score_confidence_by_point(spark: SparkSession, data_dir: str, points: int =
     return per_point.select("point", "n", "mean", se.alias("se"), (F.lit(1.96) * se).alias("half_width"))
 
 
+def score_confidence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range of the per-point mean scores and the mean 95% half-width."""
+    return confidence_summary(score_confidence_by_point(spark, data_dir))
+
+
 def confidence_summary(per_point: DataFrame) -> DataFrame:
     """Range of the per-point means and the mean half-width."""
     return per_point.agg(
