@@ -1,8 +1,9 @@
 """Frequency tables and shares of a whole.
 
-The grand total is a scalar subquery: Spark computes the one-row aggregate
-in its own small job and feeds the value into the per-group projection, so
-no join or cross product is needed to divide by it.
+The grand total is a scalar subquery over the per-group counts: Spark
+computes the one-row sum in its own small job (reusing the counts' shuffle)
+and feeds the value into the per-group projection, so no join, cross
+product or second scan of the input is needed to divide by it.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def frequency_table(
     one counter per task, not one task for all its rows.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
-    total = df.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum(count_name)).scalar()
     return counts.withColumn(share_name, F.lit(scale) * F.col(count_name) / total)
 
 
