@@ -8,7 +8,6 @@ per-site-month baseline averages the devices without weighting.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,23 +15,13 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import clean_count, clean_percent
 from ..functions.text import whitespace_trim
+from ..operators.basics import normalize_headers
 from ..sources.tables import read_table
 
 DEVICES = ["Desktop", "Mobile", "Tablet"]
 _MONTH = r"^([0-9]{4})-?([0-9]{2})$"
 
 
-def normalize_headers(df: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
-    """Trimmed, snake_case column names, then explicit renames."""
-
-    def snake(name: str) -> str:
-        name = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.strip())
-        return re.sub(r"[^0-9a-zA-Z]+", "_", name).strip("_").lower()
-
-    renamed = df.toDF(*[snake(c) for c in df.columns])
-    return renamed.withColumnsRenamed(overrides) if overrides else renamed
-
-
 def month_label(col: Column) -> Column:
     """'yyyyMM' or 'yyyy-MM' to 'yyyy-MM'; other spellings give NULL."""
     text = whitespace_trim(col)

@@ -94,3 +94,26 @@ def test_deal_loads_append_on_every_run(spark):
     assert spark.table(name).count() == 2 * n
     columns = dict(deals.loaded_columns(spark, name))
     assert columns["funded_at"] == "date" and "funded_year" not in columns
+
+
+def test_written_tables_keep_their_types(spark):
+    from tablewright.plans import cars, forum, loans, sessions
+
+    data_dir = os.path.join(data_root(), "odd")
+    base = scratch_dir()
+    cars.write_clean_ads(spark, data_dir, os.path.join(base, "cars"))
+    assert spark.read.parquet(os.path.join(base, "cars")).count() == cars.car_ads_clean(spark, data_dir).count()
+    forum.write_posts_table(spark, data_dir, os.path.join(base, "posts"), os.path.join(base, "posts_bad"))
+    posts = spark.read.parquet(os.path.join(base, "posts"))
+    assert dict(posts.dtypes)["created_at"] == "timestamp_ntz"
+    bad = spark.read.parquet(os.path.join(base, "posts_bad"))
+    assert bad.count() > 0 and dict(bad.dtypes)["created_at"] == "string"
+    loans.write_typed_loans(spark, data_dir, os.path.join(base, "loans"))
+    types = dict(spark.read.parquet(os.path.join(base, "loans")).dtypes)
+    assert (types["id"], types["term"], types["int_rate"], types["pymnt_plan"], types["issue_d"]) == (
+        "bigint", "int", "double", "boolean", "date"
+    )
+    # Every chunk yields the same typed schema: one scan, one schema, all batches.
+    assert loans.loans_typed_load(spark, data_dir).select("batch_no").distinct().count() > 1
+    only_desktop = sessions.session_funnel_report(spark, data_dir, devices=["Desktop"])
+    assert {r[0] for r in only_desktop.select("device").distinct().collect()} == {"Desktop"}
