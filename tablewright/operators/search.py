@@ -35,15 +35,19 @@ def _matches(line: Column, needle: str, caseless: bool) -> Column:
     return F.contains(line, F.lit(needle))
 
 
-def matching_line_numbers(text: Column, needle: str, caseless: bool) -> Column:
-    """Ascending numbers of the lines of ``text`` that contain ``needle``."""
+def matching_line_numbers(text: Column, needle: str, caseless: bool, split: bool = True) -> Column:
+    """Ascending numbers of the lines of ``text`` that contain ``needle``.
+
+    With ``split=False`` the column already holds the array of lines.
+    """
     _check_needle(needle)
-    tagged = F.transform(split_lines(text), lambda line, i: F.when(_matches(line, needle, caseless), i))
+    lines = split_lines(text) if split else text
+    tagged = F.transform(lines, lambda line, i: F.when(_matches(line, needle, caseless), i))
     return F.filter(tagged, lambda i: i.isNotNull())
 
 
-def matching_line_count(text: Column, needle: str, caseless: bool) -> Column:
-    return F.size(matching_line_numbers(text, needle, caseless))
+def matching_line_count(text: Column, needle: str, caseless: bool, split: bool = True) -> Column:
+    return F.size(matching_line_numbers(text, needle, caseless, split))
 
 
 def grep_pages(

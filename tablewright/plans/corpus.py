@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import count_lines
+from ..functions.text import count_lines, split_lines
 from ..operators.search import grep_pages, keyword_in_context, matching_line_count, occurrences, page_lines
 from ..sources.reports import write_report_csv
 from ..sources.tables import read_table
@@ -68,10 +68,11 @@ def grep_occurrences(spark: SparkSession, data_dir: str, needle: str = DEFAULT_N
 
 def caseless_extra_matches(spark: SparkSession, data_dir: str, needle: str = DEFAULT_NEEDLE) -> DataFrame:
     """Per page, how many more lines match ignoring case than matching exactly."""
-    counted = pages(spark, data_dir).select(
-        F.col("file_name").alias("file"),
-        matching_line_count(F.col("html"), needle, True).cast("int").alias("caseless_lines"),
-        matching_line_count(F.col("html"), needle, False).cast("int").alias("exact_lines"),
+    split = pages(spark, data_dir).select(F.col("file_name").alias("file"), split_lines(F.col("html")).alias("lines"))
+    counted = split.select(
+        "file",
+        matching_line_count(F.col("lines"), needle, True, split=False).cast("int").alias("caseless_lines"),
+        matching_line_count(F.col("lines"), needle, False, split=False).cast("int").alias("exact_lines"),
     )
     return counted.where(F.col("caseless_lines") > 0).withColumn(
         "extra", (F.col("caseless_lines") - F.col("exact_lines")).cast("int")

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ..functions.text import whitespace_trim
 from ..operators.latest import latest_per_key
 from ..operators.ranking import both_ends, top_k, top_n_per_group
+from ..operators.sequence import running_totals
 from ..sources.keyed_csv import read_keyed_csv, write_keyed_csv
 from ..sources.tables import read_table, table_path
 
@@ -237,13 +238,17 @@ def nearest_trading_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar day from the first to the last trading day, mapped to the
     nearest trading day (the earlier on ties).
 
-    Each trading day generates the calendar days up to the next trading day,
-    so the probes are produced in parallel and never compared pairwise.  The
-    window that finds the next trading day runs over distinct dates only,
-    which the calendar bounds.
+    Distinct trading days are numbered with the bucketed running count, and
+    each day finds the next one by an equi-join on number + 1; each trading
+    day then generates the calendar days up to the next one, so probes are
+    produced in parallel and never compared pairwise.
     """
-    days = bars(spark, data_dir).select("trade_date").distinct()
-    nxt = days.withColumn("next_day", F.lead("trade_date").over(Window.orderBy("trade_date")))
+    days = bars(spark, data_dir).select("trade_date").distinct().withColumn(
+        "_day_no", F.datediff("trade_date", F.lit("1970-01-01").cast("date"))
+    )
+    ranked = running_totals(days, "_day_no", {"_rank": F.lit(1)})
+    following = ranked.select((F.col("_rank") - 1).alias("_rank"), F.col("trade_date").alias("next_day"))
+    nxt = ranked.join(following, "_rank", "left")
     span_end = F.coalesce(F.date_sub(F.col("next_day"), 1), F.col("trade_date"))
     probes = nxt.select("trade_date", "next_day", F.explode(F.sequence("trade_date", span_end)).alias("probe_date"))
     to_prev = F.datediff("probe_date", "trade_date")

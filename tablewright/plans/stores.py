@@ -36,20 +36,26 @@ def profit_by_customer(
 
     Inner joins throughout: a line without an order, product, customer or
     nation drops out.  A NULL term is skipped; a customer whose terms are all
-    NULL gets a NULL profit.  Lines are reduced to one row per customer
-    before the customer and nation attributes are joined.
+    NULL gets a NULL profit.  Lines meet their product first and are summed
+    per order, so the join with the orders and the per-customer aggregate
+    move one row per order instead of one per line; customer and nation
+    attributes are joined after the per-customer total.
     """
     line_terms = lines.where(F.col("l_orderkey").isNotNull() & F.col("l_partkey").isNotNull()).select(
         "l_orderkey", "l_partkey", money(F.col("l_extendedprice")).alias("revenue"),
         money(F.col("l_quantity")).alias("quantity"),
     )
-    order_owner = orders.where(F.col("o_custkey").isNotNull()).select("o_orderkey", "o_custkey")
     cost = products.select("p_partkey", money(F.col("p_retailprice")).alias("buy_price"))
+    per_order = (
+        line_terms.join(cost, line_terms.l_partkey == cost.p_partkey)
+        .groupBy("l_orderkey")
+        .agg(F.sum(F.col("revenue") - F.col("quantity") * F.col("buy_price")).alias("order_profit"))
+    )
+    order_owner = orders.where(F.col("o_custkey").isNotNull()).select("o_orderkey", "o_custkey")
     per_customer = (
-        line_terms.join(order_owner, line_terms.l_orderkey == order_owner.o_orderkey)
-        .join(cost, line_terms.l_partkey == cost.p_partkey)
+        per_order.join(order_owner, per_order.l_orderkey == order_owner.o_orderkey)
         .groupBy("o_custkey")
-        .agg(F.sum(F.col("revenue") - F.col("quantity") * F.col("buy_price")).alias("raw_profit"))
+        .agg(F.sum("order_profit").alias("raw_profit"))
     )
     named = customers.select("c_custkey", "c_name", "c_nationkey").join(
         nations.select("n_nationkey", F.col("n_name").alias("country")),
@@ -104,7 +110,10 @@ def restock_list(products: DataFrame, lines: DataFrame, k_stock: int = 10, k_rev
     at most k rows, so the joins after the aggregation are tiny.
     """
     low = low_stock(products, lines, k_stock).select("p_partkey")
-    revenue = revenue_by_product(lines)
+    # ``low`` holds at most k_stock keys: broadcasting it prunes the lines
+    # before the revenue aggregate, which then covers only those products.
+    wanted = lines.join(F.broadcast(low), lines.l_partkey == low.p_partkey, "left_semi")
+    revenue = revenue_by_product(wanted)
     earners = low.join(revenue, low.p_partkey == revenue.l_partkey)
     best = top_k(earners, [F.col("revenue").desc_nulls_last(), F.col("p_partkey")], k_revenue)
     return best.select("p_partkey").join(products.select("p_partkey", "p_name", "p_type"), "p_partkey")
