@@ -75,3 +75,14 @@ def money(col: Column) -> Column:
 def round_half_up(col: Column, places: int) -> Column:
     """Round half up (Spark's ``round``; decimals exactly, doubles by their decimal form)."""
     return F.round(col, places)
+
+
+def clean_term(col: Column, unit: str = " months") -> Column:
+    """' 36 months' to 36: trimmed, the unit removed, read as an integer; else NULL."""
+    return parse_long(F.replace(F.trim(col), F.lit(unit), F.lit(""))).cast("int")
+
+
+def clean_flag(col: Column) -> Column:
+    """Trimmed, caseless 'y' to true and 'n' to false; anything else NULL."""
+    low = F.lower(F.trim(col))
+    return F.when(low == "y", F.lit(True)).when(low == "n", F.lit(False))

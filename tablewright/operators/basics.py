@@ -102,6 +102,11 @@ def align_metrics(left: DataFrame, right: DataFrame, key: Sequence[str] | str) -
     return left.join(right, key, "left")
 
 
+def sort_rows(df: DataFrame, keys: Sequence[str | object]) -> DataFrame:
+    """Rows in the given order (column names or ordering expressions)."""
+    return df.orderBy(*keys)
+
+
 def slice_rows(df: DataFrame, order: Sequence[str], start: int = 0, end: int | None = None) -> DataFrame:
     """Rows ``start`` (inclusive) to ``end`` (exclusive) in ``order``.
 

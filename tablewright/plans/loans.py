@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_month_year
-from ..functions.numbers import DIGITS_TEXT, clean_percent, parse_double, parse_long
+from ..functions.numbers import DIGITS_TEXT, clean_flag, clean_percent, clean_term, parse_double
 from ..operators.profiling import approx_cardinality_profile, cardinality_profile, null_profile, string_columns
 from ..operators.types import (
     apply_type_plan,
@@ -52,11 +52,6 @@ def is_spacer(id_col: Column | None = None) -> Column:
     return ~F.coalesce(F.trim(id_col).rlike(DIGITS_TEXT), F.lit(False))
 
 
-def yes_no(col: Column) -> Column:
-    low = F.lower(F.trim(col))
-    return F.when(low == "y", F.lit(True)).when(low == "n", F.lit(False))
-
-
 def typed_loans(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Non-spacer rows with numbers, rates, term, flag and month-year dates converted.
 
@@ -65,10 +60,10 @@ def typed_loans(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     converted = {
         "id": F.trim("id").try_cast("bigint"),
         "loan_amnt": parse_double(F.col("loan_amnt")),
-        "term": parse_long(F.replace(F.trim("term"), F.lit(" months"), F.lit(""))).cast("int"),
+        "term": clean_term(F.col("term")),
         "int_rate": clean_percent(F.col("int_rate")),
         "annual_inc": parse_double(F.col("annual_inc")),
-        "pymnt_plan": yes_no(F.col("pymnt_plan")),
+        "pymnt_plan": clean_flag(F.col("pymnt_plan")),
         "dti": parse_double(F.col("dti")),
         "revol_util": clean_percent(F.col("revol_util")),
         **{c: parse_month_year(F.col(c)) for c in MONTH_YEAR_COLUMNS},

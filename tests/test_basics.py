@@ -94,3 +94,25 @@ def test_normalize_headers(spark):
     assert basics.normalize_headers(df, {"year_of_registration": "registration_year"}).columns == [
         "select_page", "conversion_rate", "registration_year"
     ]
+
+
+def test_corpus_folder_reads_each_file_whole(spark):
+    from tablewright.operators.search import grep_pages
+    from tablewright.sources.corpus_files import corpus_files
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name, text in [("A%20page.html", "data\nnone\r\nData data\n"), ("b.html", "x\n"), ("empty.html", "")]:
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    pages = corpus_files(spark, folder, "*.html")
+    assert sorted(r["file_name"] for r in pages.collect()) == ["A%20page.html", "b.html"]
+    hits = {r["file"]: r["line_numbers"] for r in grep_pages(pages, "data").collect()}
+    assert hits == {"A%20page.html": [0, 2]}
+
+
+def test_term_and_flag_cleaning(spark):
+    from tablewright.functions.numbers import clean_flag, clean_term
+
+    df = spark.createDataFrame([(" 36 months", " Y "), ("60 months", "n"), ("x", "yes"), (None, None)], "t string, f string")
+    got = [(r[0], r[1]) for r in df.select(clean_term(F.col("t")), clean_flag(F.col("f"))).collect()]
+    assert got == [(36, True), (60, False), (None, None), (None, None)]
