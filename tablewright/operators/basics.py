@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numbers import DECIMAL_TEXT
 from .ranking import top_n_per_group
 
 
@@ -22,6 +23,32 @@ def normalize_headers(df: DataFrame, overrides: dict[str, str] | None = None) ->
     return renamed.withColumnsRenamed(overrides) if overrides else renamed
 
 
+def quarantine_non_numeric(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (kept, quarantined): quarantined when ``column`` is NULL or not a number."""
+    numeric = F.coalesce(F.trim(F.col(column)).rlike(DECIMAL_TEXT), F.lit(False))
+    return df.where(numeric), df.where(~numeric)
+
+
+def pivot_grid(
+    df: DataFrame, row: str, column: str, value: str, values: Sequence | None = None, drop_empty_rows: bool = False
+) -> DataFrame:
+    """Long to wide: one row per ``row`` value, one column per ``column`` value.
+
+    Pass ``values`` when the column values are known; otherwise Spark first
+    finds them (a small distinct query), which must stay a bounded set.
+    Cells hold the largest value; with ``drop_empty_rows`` rows whose cells
+    are all NULL are left out.
+    """
+    wide = df.groupBy(row).pivot(column, list(values) if values is not None else None).agg(F.max(value))
+    if drop_empty_rows:
+        cells = [c for c in wide.columns if c != row]
+        any_cell = F.lit(False)
+        for c in cells:
+            any_cell = any_cell | F.col(f"`{c}`").isNotNull()
+        wide = wide.where(any_cell)
+    return wide
+
+
 def prune_columns(df: DataFrame, drop: Sequence[str] = (), keep: Sequence[str] | None = None) -> DataFrame:
     """Keep only ``keep`` (when given), then drop ``drop``; unknown names are ignored."""
     out = df.select(*[c for c in keep if c in df.columns]) if keep is not None else df

@@ -116,3 +116,14 @@ def test_term_and_flag_cleaning(spark):
     df = spark.createDataFrame([(" 36 months", " Y "), ("60 months", "n"), ("x", "yes"), (None, None)], "t string, f string")
     got = [(r[0], r[1]) for r in df.select(clean_term(F.col("t")), clean_flag(F.col("f"))).collect()]
     assert got == [(36, True), (60, False), (None, None), (None, None)]
+
+
+def test_pivot_grid_and_numeric_quarantine(spark):
+    df = spark.createDataFrame(
+        [("d1", "A", 1.0), ("d1", "B", 2.0), ("d2", "A", None), ("d3", "B", 5.0)], "d string, t string, v double"
+    )
+    wide = basics.pivot_grid(df, "d", "t", "v", ["A", "B"], drop_empty_rows=True)
+    assert sorted(tuple(r) for r in wide.collect()) == [("d1", 1.0, 2.0), ("d3", None, 5.0)]
+    ids = spark.createDataFrame([("12",), (" 7 ",), ("x1",), (None,)], "id string")
+    kept, bad = basics.quarantine_non_numeric(ids, "id")
+    assert (kept.count(), bad.count()) == (2, 2)
