@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import whitespace_trim
+from ..operators.basics import pivot_grid
 from ..operators.latest import latest_per_key
 from ..operators.ranking import both_ends, top_k, top_n_per_group
 from ..operators.sequence import running_totals
@@ -384,7 +385,7 @@ def close_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bar_rows = bars(spark, data_dir)
     tickers = [r[0] for r in bar_rows.select("ticker").distinct().orderBy("ticker").collect()]
-    return bar_rows.groupBy("trade_date").pivot("ticker", tickers).agg(F.first("close"))
+    return pivot_grid(bar_rows, "trade_date", "ticker", "close", tickers)
 
 
 def export_records(bar_rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from ..functions.dates import parse_us_timestamp
 from ..plans.forum import post_type
 from ..session import fresh_dir
 from ..sources.tables import table_glob
-from .runner import epoch_writer, file_stream, run_until_drained, use_disk_backed_state
+from .runner import epoch_writer, file_stream, read_batches, run_until_drained, use_disk_backed_state
 
 POST_SCHEMA = T.StructType(
     [
@@ -33,6 +33,15 @@ POST_SCHEMA = T.StructType(
     ]
 )
 
+HOURLY_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("posts", T.LongType()),
+        T.StructField("comments", T.LongType()),
+        T.StructField("ask_posts", T.LongType()),
+    ]
+)
+
 
 def hourly_counts(posts: DataFrame) -> DataFrame:
     """Distinct parsed posts per hour: posts, comments and ask posts."""
@@ -64,7 +73,7 @@ def start_hourly_stream(
 
 def read_hourly(spark: SparkSession, output: str) -> DataFrame:
     """The current per-hour table: for each hour, its row from the latest batch."""
-    log = spark.read.parquet(output)
+    log = read_batches(spark, output, HOURLY_SCHEMA)
     latest = log.groupBy("window_start").agg(
         F.max_by(F.struct("posts", "comments", "ask_posts"), F.col("batch_id")).alias("r")
     )

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.search import keyword_in_context, page_lines
 from ..session import fresh_dir
 from ..sources.tables import table_glob
-from .runner import file_stream, run_until_drained
+from .runner import file_stream, path_exists, run_until_drained
 
 PAGE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("html", T.StringType())])
 
@@ -37,8 +37,21 @@ def start_keyword_stream(
     return writer.start(output)
 
 
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("file", T.StringType()),
+        T.StructField("line", T.IntegerType()),
+        T.StructField("index", T.IntegerType()),
+        T.StructField("context", T.StringType()),
+    ]
+)
+
+
 def read_report(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("file", "line", "index", "context")
+    """The report written so far (no rows before the first batch)."""
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return spark.read.schema(REPORT_SCHEMA).parquet(output)
 
 
 def corpus_keyword_stream(spark: SparkSession, data_dir: str, needle: str = "data", width: int = 15) -> DataFrame:

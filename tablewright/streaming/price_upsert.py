@@ -17,7 +17,7 @@ from ..operators.latest import latest_per_key
 from ..plans.prices import PRICE_SCHEMA
 from ..session import fresh_dir
 from ..sources.tables import table_glob
-from .runner import epoch_writer, file_stream, run_until_drained, use_disk_backed_state
+from .runner import epoch_writer, file_stream, read_batches, run_until_drained, use_disk_backed_state
 
 KEYS = ["ticker", "trade_date"]
 
@@ -47,7 +47,7 @@ def start_price_upsert(
 
 def read_price_table(spark: SparkSession, output: str) -> DataFrame:
     """The current table: per (ticker, trade_date) the latest capture written so far."""
-    log = spark.read.parquet(output).drop("batch_id")
+    log = read_batches(spark, output, PRICE_SCHEMA).drop("batch_id")
     return latest_per_key(log, KEYS, "captured_at").select(*[f.name for f in PRICE_SCHEMA.fields])
 
 
