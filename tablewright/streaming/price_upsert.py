@@ -10,7 +10,6 @@ table is read (or compacted) as the latest capture per key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.latest import latest_per_key
@@ -22,12 +21,6 @@ from .runner import epoch_writer, file_stream, read_batches, run_until_drained,
 KEYS = ["ticker", "trade_date"]
 
 
-def latest_rows(rows: DataFrame) -> DataFrame:
-    others = [c for c in rows.columns if c not in KEYS]
-    picked = rows.groupBy(*KEYS).agg(F.max_by(F.struct(*others), F.col("captured_at")).alias("_row"))
-    return picked.select(*KEYS, *[F.col(f"_row.{c}").alias(c) for c in others])
-
-
 def start_price_upsert(
     spark: SparkSession,
     source: str,
@@ -37,7 +30,7 @@ def start_price_upsert(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     use_disk_backed_state(spark)
-    latest = latest_rows(file_stream(spark, source, PRICE_SCHEMA, max_files_per_trigger))
+    latest = latest_per_key(file_stream(spark, source, PRICE_SCHEMA, max_files_per_trigger), KEYS, "captured_at")
     writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         epoch_writer(output)
     )
