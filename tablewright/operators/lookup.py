@@ -65,10 +65,17 @@ def exact_spend(items: DataFrame, spark: SparkSession, lo: int, hi: int, step: i
         .alias("target_cents"),
     )
     other = prices.select(F.col("price_cents").alias("price_b"), F.col("min_id").alias("item_b"))
+    # Within one target each cheaper price occurs once, so the other fields
+    # follow the lowest price: fixed-width min_by aggregates, hash-based.
     pairs = (
         halves.join(other, F.col("price_b") == F.col("target_cents") - F.col("price_a"))
         .groupBy("target_cents")
-        .agg(F.min(F.struct("price_a", "item_a", "price_b", "item_b")).alias("p"))
+        .agg(
+            F.struct(
+                F.min("price_a").alias("price_a"), F.min_by("item_a", "price_a").alias("item_a"),
+                F.min_by("price_b", "price_a").alias("price_b"), F.min_by("item_b", "price_a").alias("item_b"),
+            ).alias("p")
+        )
     )
     joined = targets.join(singles, "target_cents", "left").join(pairs, "target_cents", "left")
     is_single = F.col("single_id").isNotNull()
