@@ -9,7 +9,7 @@ from .conftest import data_root
 def test_list_names_every_analysis(capsys):
     assert main(["list"]) == 0
     out = capsys.readouterr().out
-    assert "prices.holding_returns" in out and "streaming.price_bars_stream_upsert" in out
+    assert "prices.holding_returns" in out and "price_upsert.price_bars_stream_upsert" in out
     assert len(available()) > 100
 
 
