@@ -2,9 +2,14 @@
 
 An unpartitioned window sends every row to one task.  Here the ordering key
 is cut into ``buckets`` ranges at approximate quantiles (a cheap one-pass
-sketch whose few cut points are read back), each range is numbered by its own window in parallel, and a tiny
-table of per-range totals supplies the offset of each range.  The result is
-exact; the sketch only affects how evenly the work is spread.
+sketch whose few cut points are read back), each range is numbered by its
+own window in parallel, and a tiny table of per-range totals supplies the
+offset of each range.  The result is exact; the sketch only affects how
+evenly the work is spread.
+
+Rows with equal keys share a range, so when keys repeat, pass one row per
+key with its count as the weight (as the catalogue does with its distinct
+prices): no range can then hold more than its share of distinct keys.
 """
 
 from __future__ import annotations
