@@ -90,19 +90,20 @@ def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows left after each step of the market report."""
+    """Rows left after each step of the market report (two scans: raw rows, snapshots)."""
     raw = listing(spark, data_dir)
-    snaps = latest_snapshots(raw)
-    ascii_ok = snaps.where(non_ascii_count(F.col("app")) <= MAX_NON_ASCII)
-    steps = [
-        ("input", raw),
-        ("well_formed", raw.where(~is_malformed())),
-        ("latest_snapshot", snaps),
-        ("mostly_ascii", ascii_ok),
-        ("free", ascii_ok.where(F.col("price") == "0")),
-    ]
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(i).alias("step_no"), F.lit(n).alias("step"), "rows")
-             for i, (n, df) in enumerate(steps)]
+    ascii_ok = non_ascii_count(F.col("app")) <= MAX_NON_ASCII
+    first = raw.agg(F.count(F.lit(1)).alias("input"), F.count_if(~is_malformed()).alias("well_formed"))
+    second = latest_snapshots(raw).agg(
+        F.count(F.lit(1)).alias("latest_snapshot"),
+        F.count_if(ascii_ok).alias("mostly_ascii"),
+        F.count_if(ascii_ok & (F.col("price") == "0")).alias("free"),
+    )
+    steps = ["input", "well_formed", "latest_snapshot", "mostly_ascii", "free"]
+    parts = [first.select(F.lit(0).alias("step_no"), F.lit("input").alias("step"), F.col("input").alias("rows")),
+             first.select(F.lit(1).alias("step_no"), F.lit("well_formed").alias("step"), F.col("well_formed").alias("rows"))]
+    parts += [second.select(F.lit(i).alias("step_no"), F.lit(n).alias("step"), F.col(n).alias("rows"))
+              for i, n in enumerate(steps) if i >= 2]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -160,3 +160,14 @@ def test_nearest_trading_day_covers_the_calendar(spark):
         assert r["trading_day"] == best
         assert r["gap_days"] == (best - r["probe_date"]).days
     assert isinstance(first, datetime.date)
+
+
+def test_market_step_counts_follow_the_steps(spark):
+    data_dir = os.path.join(data_root(), "odd")
+    steps = {r["step"]: r["rows"] for r in apps.market_step_counts(spark, data_dir).collect()}
+    raw = apps.listing(spark, data_dir)
+    assert steps["input"] == raw.count()
+    assert steps["well_formed"] == raw.count() - apps.app_malformed_rows(spark, data_dir).count()
+    assert steps["latest_snapshot"] == apps.app_latest_snapshot(spark, data_dir).count()
+    assert steps["free"] == apps.market_apps(raw).count()
+    assert steps["input"] >= steps["well_formed"] >= steps["latest_snapshot"] >= steps["mostly_ascii"] >= steps["free"]
