@@ -1,14 +1,20 @@
 """Price table kept current as capture rows arrive, late corrections merged.
 
 A streaming aggregation keyed by (ticker, trade_date) keeps, in state, the
-row with the greatest ``captured_at`` seen so far; no watermark is set, so a
-row is never dropped for arriving late.  In update mode each micro-batch
-emits the keys it changed; they are written under the batch id, and the
-table is read (or compacted) as the latest capture per key.
+capture with the greatest ``captured_at`` seen so far; no watermark is set,
+so a row is never dropped for arriving late.  In update mode each
+micro-batch emits only the keys it changed, with their latest values, and
+those rows are upserted into a Parquet table partitioned by ticker: the
+partitions of the touched tickers are re-derived (stored rows plus the
+batch, latest capture per key), checkpointed, and overwritten partition by
+partition.  Replaying a batch after a restart re-derives the same
+partitions, so the table never loses or duplicates a row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,15 +22,38 @@ from ..operators.latest import latest_per_key
 from ..plans.prices import PRICE_SCHEMA
 from ..session import fresh_dir
 from ..sources.tables import table_glob
-from .runner import epoch_writer, file_stream, read_batches, run_until_drained, use_disk_backed_state
+from .runner import file_stream, path_exists, run_until_drained, use_disk_backed_state
 
 KEYS = ["ticker", "trade_date"]
+COLUMNS = [f.name for f in PRICE_SCHEMA.fields]
+
+
+def upsert_into(table: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch sink that merges each micro-batch into ``table`` by (ticker, trade_date)."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch.isEmpty():
+            return
+        rows = batch.select(*COLUMNS)
+        if path_exists(spark, table):
+            touched = rows.select("ticker").distinct()
+            stored = spark.read.schema(PRICE_SCHEMA).parquet(table).join(touched, "ticker", "left_semi")
+            rows = latest_per_key(stored.select(*COLUMNS).unionByName(rows), KEYS, "captured_at")
+        # Materialise the merged partitions before overwriting the files they were read from.
+        merged = rows.checkpoint(eager=True)
+        (
+            merged.repartition("ticker").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("ticker").parquet(table)
+        )
+
+    return merge
 
 
 def start_price_upsert(
     spark: SparkSession,
     source: str,
-    output: str,
+    table: str,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
@@ -32,28 +61,22 @@ def start_price_upsert(
     use_disk_backed_state(spark)
     latest = latest_per_key(file_stream(spark, source, PRICE_SCHEMA, max_files_per_trigger), KEYS, "captured_at")
     writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        epoch_writer(output)
+        upsert_into(table)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_price_table(spark: SparkSession, output: str) -> DataFrame:
-    """The current table: per (ticker, trade_date) the latest capture written so far."""
-    log = read_batches(spark, output, PRICE_SCHEMA).drop("batch_id")
-    return latest_per_key(log, KEYS, "captured_at").select(*[f.name for f in PRICE_SCHEMA.fields])
-
-
-def compact_price_table(spark: SparkSession, output: str, table_path_out: str) -> None:
-    """Write the current table as Parquet partitioned by ticker."""
-    read_price_table(spark, output).repartition("ticker").write.mode("overwrite").partitionBy("ticker").parquet(
-        table_path_out
-    )
+def read_price_table(spark: SparkSession, table: str) -> DataFrame:
+    """The upserted table (no rows before the first batch)."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], PRICE_SCHEMA)
+    return spark.read.schema(PRICE_SCHEMA).parquet(table).select(*COLUMNS)
 
 
 def price_bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the capture rows through the upsert and return the final table."""
     base = fresh_dir(spark, "price-upsert")
-    query = start_price_upsert(spark, table_glob(data_dir, "price_bars"), f"{base}/updates", f"{base}/checkpoint")
+    query = start_price_upsert(spark, table_glob(data_dir, "price_bars"), f"{base}/table", f"{base}/checkpoint")
     run_until_drained(query)
-    return read_price_table(spark, f"{base}/updates")
+    return read_price_table(spark, f"{base}/table")

@@ -66,3 +66,17 @@ def test_price_upsert_merges_late_corrections(spark):
     run_until_drained(price_upsert.start_price_upsert(spark, f"{source}/*", out, ckpt))
     want = spark_rows(prices.latest_bars(raw))
     assert diff_rows(spark_rows(price_upsert.read_price_table(spark, out)), want) is None
+
+
+def test_replaying_an_upsert_batch_changes_nothing(spark):
+    data_dir = os.path.join(data_root(), "odd")
+    raw = prices.read_price_bars(spark, data_dir)
+    table = os.path.join(tempfile.mkdtemp(prefix="run-"), "table")
+    merge = price_upsert.upsert_into(table)
+    first = raw.where(F.col("captured_at") < F.lit("2027-01-01").cast("timestamp_ntz"))
+    merge(prices.latest_bars(first), 0)
+    merge(prices.latest_bars(raw), 1)
+    once = spark_rows(price_upsert.read_price_table(spark, table))
+    merge(prices.latest_bars(raw), 1)
+    assert diff_rows(spark_rows(price_upsert.read_price_table(spark, table)), once) is None
+    assert diff_rows(once, spark_rows(prices.latest_bars(raw))) is None
