@@ -37,8 +37,17 @@ def both_ends(
     low_name: str,
     high_name: str,
     position: str | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
-    """The k first rows of two orderings, labelled, stacked into one result."""
+    """The k first rows of two orderings, labelled, stacked into one result.
+
+    With ``materialize`` the ranked input (typically a per-key aggregate) is
+    checkpointed once below ``spark.checkpoint.dir``, so the two orderings
+    read it instead of computing it twice; the checkpoint also cuts its
+    lineage.
+    """
+    if materialize:
+        df = df.checkpoint(eager=True)
     low = top_k(df, low_order, k, position).withColumn(label, F.lit(low_name))
     high = top_k(df, high_order, k, position).withColumn(label, F.lit(high_name))
     return low.unionByName(high)
