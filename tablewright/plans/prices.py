@@ -329,7 +329,8 @@ def return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_returns(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k best tickers by total and by annualised return, and their overlap."""
-    returns = holding_returns_of(bars(spark, data_dir))
+    # Both rankings read the per-ticker returns, checkpointed once.
+    returns = holding_returns_of(bars(spark, data_dir)).checkpoint(eager=True)
     by_total = top_k(returns, [F.col("total_return").desc(), F.col("ticker")], k, "position").withColumn(
         "ranking", F.lit("total")
     )
