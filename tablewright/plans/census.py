@@ -32,3 +32,16 @@ TABLE_CENSUS_SQL = " UNION ALL ".join(
     f"(SELECT count(*) FROM {t}) AS rows"
     for t in PROJECT_TABLES
 )
+
+# DuckDB type names of the project tables, spelled as Spark SQL names them.
+_TYPE_NAMES = (
+    "CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' "
+    "WHEN 'DOUBLE' THEN 'double' WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' "
+    "WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(column_type) END"
+)
+
+TABLE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, column_name, CAST(row_number() OVER () AS INTEGER) AS position, "
+    f"{_TYPE_NAMES} AS data_type, \"null\" = 'YES' AS nullable FROM (DESCRIBE {t})"
+    for t in PROJECT_TABLES
+)
