@@ -1,9 +1,10 @@
 """Keyword-in-context report kept current as pages arrive.
 
 Pages are independent, so the report is a stateless, append-only stream:
-each arriving page's matches are appended and never revised.  The file
-sink records committed batches in its log, so a restart from the checkpoint
-writes every match exactly once.
+each arriving page's matches are appended and never revised.  Every
+micro-batch runs the batch search on its own pages and writes the matches
+under its batch id; a batch replayed after a restart rewrites the same
+folder, so every match is written exactly once.
 """
 
 from __future__ import annotations
@@ -31,10 +32,14 @@ def start_keyword_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     pages = file_stream(spark, source, PAGE_SCHEMA, max_files_per_trigger)
-    report = keyword_in_context(page_lines(pages), needle, width)
-    writer = report.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+
+    def append_matches(batch: DataFrame, batch_id: int) -> None:
+        report = keyword_in_context(page_lines(batch), needle, width)
+        report.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    writer = pages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_matches)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(output)
+    return writer.start()
 
 
 REPORT_SCHEMA = T.StructType(
@@ -51,7 +56,7 @@ def read_report(spark: SparkSession, output: str) -> DataFrame:
     """The report written so far (no rows before the first batch)."""
     if not path_exists(spark, output):
         return spark.createDataFrame([], REPORT_SCHEMA)
-    return spark.read.schema(REPORT_SCHEMA).parquet(output)
+    return spark.read.parquet(output).select(*REPORT_SCHEMA.fieldNames())
 
 
 def corpus_keyword_stream(spark: SparkSession, data_dir: str, needle: str = "data", width: int = 15) -> DataFrame:

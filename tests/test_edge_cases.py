@@ -175,3 +175,12 @@ def test_snapshot_ties_prefer_smaller_category(spark):
     ]
     got = apps.latest_snapshots(spark.createDataFrame(rows, cols)).collect()
     assert [(r["app"], r["category"], r["reviews"], r["installs"]) for r in got] == [("X", "ART", 9, "5,000+")]
+
+
+@pytest.mark.parametrize("needle,expected", [("a", list(range(3000))), ("aa", list(range(2999)))])
+def test_lines_with_very_many_occurrences(spark, needle, expected):
+    pages = pages_of(spark, "b" + "a" * 3000 + "\nx aa\n")
+    found = occurrences(page_lines(pages), needle).collect()
+    crowded = sorted(r["offset"] for r in found if r["line_no"] == 0)
+    assert crowded == [o + 1 for o in expected]
+    assert sorted(r["offset"] for r in found if r["line_no"] == 1) == ([2, 3] if needle == "a" else [2])
