@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .quantiles import exact_quantiles, large_domain_columns
+
 
 def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
@@ -35,26 +37,33 @@ def unpivot_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 
 
 def describe_numeric(
-    df: DataFrame, columns: Sequence[str], approx_rank_error: float | None = None
+    df: DataFrame,
+    columns: Sequence[str],
+    approx_rank_error: float | None = None,
+    max_map_distinct: int = 1_000_000,
 ) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each numeric column.
 
     Exact quartiles interpolate between order statistics at (count - 1) * p.
     Spark's ``percentile`` keeps a map of distinct values to counts and merges
-    it across tasks, so its memory follows the number of distinct values,
-    not rows.  For columns with unbounded domains pass
-    ``approx_rank_error``: quartiles then come from a mergeable quantile
+    it in one final task, so it is used for columns whose sketched distinct
+    count is at most ``max_map_distinct``; columns above that get their exact
+    quartiles from the distributed order-statistic job in ``quantiles``.
+    With ``approx_rank_error`` the quartiles come from a mergeable quantile
     sketch whose rank error is at most that fraction of the count.
     """
     probs = [0.25, 0.5, 0.75]
+    large = [] if approx_rank_error is not None else large_domain_columns(df, columns, max_map_distinct)
     structs = []
     for c in columns:
         col = F.col(c)
-        if approx_rank_error is None:
-            q = F.percentile(col.cast("double"), probs)
-        else:
+        if approx_rank_error is not None:
             accuracy = int(round(1.0 / approx_rank_error))
             q = F.percentile_approx(col.cast("double"), probs, accuracy)
+        elif c in large:
+            q = F.lit(None).cast("array<double>")
+        else:
+            q = F.percentile(col.cast("double"), probs)
         structs.append(
             F.struct(
                 F.lit(c).alias("column"),
@@ -68,11 +77,25 @@ def describe_numeric(
         )
     one_row = df.agg(*[s.alias(f"_s{i}") for i, s in enumerate(structs)])
     rows = one_row.select(F.explode(F.array(*[F.col(f"_s{i}") for i in range(len(structs))])).alias("s"))
-    return rows.select(
+    described = rows.select(
         "s.column", "s.count", "s.mean", "s.std", "s.min",
         F.col("s.q")[0].alias("q25"), F.col("s.q")[1].alias("q50"), F.col("s.q")[2].alias("q75"),
         "s.max",
     )
+    if not large:
+        return described
+    exact = [exact_quantiles(df, c, probs).select(F.lit(c).alias("column"), *[F.col(f"q{i}").alias(f"_x{i}") for i in range(3)])
+             for c in large]
+    table = exact[0]
+    for t in exact[1:]:
+        table = table.unionByName(t)
+    # One row per large column: bounded by the column list.
+    joined = described.join(F.broadcast(table), "column", "left")
+    return joined.select(
+        "column", "count", "mean", "std", "min",
+        *[F.coalesce(F.col(q), F.col(f"_x{i}")).alias(q) for i, q in enumerate(["q25", "q50", "q75"])],
+        "max",
+    )
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str], threshold: float = 0.99) -> DataFrame:

@@ -171,3 +171,17 @@ def test_market_step_counts_follow_the_steps(spark):
     assert steps["latest_snapshot"] == apps.app_latest_snapshot(spark, data_dir).count()
     assert steps["free"] == apps.market_apps(raw).count()
     assert steps["input"] >= steps["well_formed"] >= steps["latest_snapshot"] >= steps["mostly_ascii"] >= steps["free"]
+
+
+def test_distributed_quartiles_match_the_map_based_ones(spark):
+    df = spark.range(0, 20011).select(
+        ((F.col("id") * 7919) % 100003 / 7.0).alias("x"), (F.col("id") % 5).cast("int").alias("k")
+    ).union(spark.createDataFrame([(None, 1)], "x double, k int"))
+    from tablewright.operators.quantiles import exact_quantiles
+
+    want = df.select(F.percentile("x", [0.25, 0.5, 0.75])).first()[0]
+    got = exact_quantiles(df, "x", [0.25, 0.5, 0.75]).first()
+    assert all(abs(g - w) < 1e-9 for g, w in zip(got, want))
+    small = describe_numeric(df, ["x", "k"], max_map_distinct=100).collect()
+    base = describe_numeric(df, ["x", "k"]).collect()
+    assert sorted(map(tuple, small)) == sorted(map(tuple, base))
