@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, position: str | None = None) -> DataFrame:
     """The first k rows in ``order``; ``order`` must end with a unique key.
@@ -47,6 +49,7 @@ def both_ends(
     lineage.
     """
     if materialize:
+        checkpoint_root(df.sparkSession)
         df = df.checkpoint(eager=True)
     low = top_k(df, low_order, k, position).withColumn(label, F.lit(low_name))
     high = top_k(df, high_order, k, position).withColumn(label, F.lit(high_name))

@@ -19,6 +19,7 @@ from ..operators.basics import pivot_grid
 from ..operators.latest import latest_per_key
 from ..operators.ranking import both_ends, top_k, top_n_per_group
 from ..operators.sequence import running_totals
+from ..session import checkpoint_root
 from ..sources.keyed_csv import read_keyed_csv, write_keyed_csv
 from ..sources.tables import read_table, table_path
 
@@ -330,6 +331,7 @@ def return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_returns(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k best tickers by total and by annualised return, and their overlap."""
     # Both rankings read the per-ticker returns, checkpointed once.
+    checkpoint_root(spark)
     returns = holding_returns_of(bars(spark, data_dir)).checkpoint(eager=True)
     by_total = top_k(returns, [F.col("total_return").desc(), F.col("ticker")], k, "position").withColumn(
         "ranking", F.lit("total")

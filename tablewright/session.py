@@ -30,13 +30,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their durable intermediate tables, stream checkpoints and
-    loaded tables below it, so every executor sees the same files.
+    loaded tables below it, so every executor sees the same files.  When a
+    session has no checkpoint folder, one is set below the session's
+    warehouse folder (itself shared storage on a cluster), so ``checkpoint()``
+    works as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

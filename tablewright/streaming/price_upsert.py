@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.latest import latest_per_key
 from ..plans.prices import PRICE_SCHEMA
-from ..session import fresh_dir
+from ..session import checkpoint_root, fresh_dir
 from ..sources.tables import table_glob
 from .runner import file_stream, path_exists, run_until_drained, use_disk_backed_state
 
@@ -41,6 +41,7 @@ def upsert_into(table: str) -> Callable[[DataFrame, int], None]:
             stored = spark.read.schema(PRICE_SCHEMA).parquet(table).join(touched, "ticker", "left_semi")
             rows = latest_per_key(stored.select(*COLUMNS).unionByName(rows), KEYS, "captured_at")
         # Materialise the merged partitions before overwriting the files they were read from.
+        checkpoint_root(spark)
         merged = rows.checkpoint(eager=True)
         (
             merged.repartition("ticker").write.mode("overwrite")
