@@ -3,9 +3,11 @@
 Repeats of a post may arrive any time apart, so de-duplication keeps every
 seen ``post_id`` in state (disk-backed RocksDB state scales it), and no
 watermark is set: a late post, however late, still updates its hour.  The
-aggregation runs in update mode; each micro-batch's changed hours are
-written under their batch id, and the current table is, per hour, the row
-of the latest batch.
+aggregation runs in update mode; each micro-batch's changed hours carry
+their new totals and replace the stored rows of those hours in a table
+partitioned by day (the touched days are re-derived, checkpointed and
+overwritten), so the table holds one row per hour however long the stream
+runs, and a replayed batch rewrites the same days.
 """
 
 from __future__ import annotations
@@ -17,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import parse_us_timestamp
 from ..plans.forum import post_type
-from ..session import fresh_dir
+from ..session import checkpoint_root, fresh_dir
 from ..sources.tables import table_glob
-from .runner import epoch_writer, file_stream, read_batches, run_until_drained, use_disk_backed_state
+from .runner import file_stream, path_exists, run_until_drained, use_disk_backed_state
 
 POST_SCHEMA = T.StructType(
     [
@@ -65,19 +67,41 @@ def start_hourly_stream(
     use_disk_backed_state(spark)
     counts = hourly_counts(file_stream(spark, source, POST_SCHEMA, max_files_per_trigger))
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        epoch_writer(output)
+        upsert_hours(output)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_hourly(spark: SparkSession, output: str) -> DataFrame:
-    """The current per-hour table: for each hour, its row from the latest batch."""
-    log = read_batches(spark, output, HOURLY_SCHEMA)
-    latest = log.groupBy("window_start").agg(
-        F.max_by(F.struct("posts", "comments", "ask_posts"), F.col("batch_id")).alias("r")
-    )
-    return latest.select("window_start", "r.posts", "r.comments", "r.ask_posts")
+def upsert_hours(table: str):
+    """A foreachBatch sink replacing the rows of the hours a micro-batch changed."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch.isEmpty():
+            return
+        changed = batch.select(*HOURLY_SCHEMA.fieldNames()).withColumn("day", F.to_date("window_start"))
+        rows = changed
+        if path_exists(spark, table):
+            stored = spark.read.parquet(table).join(changed.select("day").distinct(), "day", "left_semi")
+            kept = stored.join(changed.select("window_start"), "window_start", "left_anti")
+            rows = kept.select(*changed.columns).unionByName(changed)
+        # Materialise before overwriting the day folders the stored rows came from.
+        checkpoint_root(spark)
+        merged = rows.checkpoint(eager=True)
+        (
+            merged.repartition("day").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
+        )
+
+    return merge
+
+
+def read_hourly(spark: SparkSession, table: str) -> DataFrame:
+    """The current per-hour table (no rows before the first batch)."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    return spark.read.parquet(table).select(*HOURLY_SCHEMA.fieldNames())
 
 
 def forum_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,19 +24,6 @@ def use_disk_backed_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch sink writing each micro-batch to ``path/batch_id=<id>``.
-
-    Rewriting the same batch after a restart overwrites that batch's folder,
-    so replays never duplicate rows.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
-
-
 def run_until_drained(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure."""
     query.awaitTermination()
@@ -52,10 +37,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
-
-
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Everything a ``epoch_writer`` sink wrote, or no rows if no batch has run yet."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())]))
-    return spark.read.parquet(path)

@@ -80,3 +80,17 @@ def test_replaying_an_upsert_batch_changes_nothing(spark):
     merge(prices.latest_bars(raw), 1)
     assert diff_rows(spark_rows(price_upsert.read_price_table(spark, table)), once) is None
     assert diff_rows(once, spark_rows(prices.latest_bars(raw))) is None
+
+
+def test_replaying_an_hourly_batch_changes_nothing(spark):
+    data_dir = os.path.join(data_root(), "odd")
+    posts = spark.read.parquet(os.path.join(data_dir, "forum_posts.parquet"))
+    table = os.path.join(tempfile.mkdtemp(prefix="run-"), "hours")
+    merge = hourly_stream.upsert_hours(table)
+    counts = hourly_stream.hourly_counts(posts)
+    merge(counts.where(F.hour("window_start") < 12), 0)
+    merge(counts, 1)
+    once = spark_rows(hourly_stream.read_hourly(spark, table))
+    merge(counts, 1)
+    assert diff_rows(spark_rows(hourly_stream.read_hourly(spark, table)), once) is None
+    assert diff_rows(once, spark_rows(counts)) is None
