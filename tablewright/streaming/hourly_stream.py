@@ -5,9 +5,9 @@ seen ``post_id`` in state (disk-backed RocksDB state scales it), and no
 watermark is set: a late post, however late, still updates its hour.  The
 aggregation runs in update mode; each micro-batch's changed hours carry
 their new totals and replace the stored rows of those hours in a table
-partitioned by day (the touched days are re-derived, checkpointed and
+partitioned by month (the touched months are re-derived, checkpointed and
 overwritten), so the table holds one row per hour however long the stream
-runs, and a replayed batch rewrites the same days.
+runs, and a replayed batch rewrites the same months.
 """
 
 from __future__ import annotations
@@ -80,18 +80,20 @@ def upsert_hours(table: str):
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        changed = batch.select(*HOURLY_SCHEMA.fieldNames()).withColumn("day", F.to_date("window_start"))
+        changed = batch.select(*HOURLY_SCHEMA.fieldNames()).withColumn(
+            "month", F.date_format("window_start", "yyyy-MM")
+        )
         rows = changed
         if path_exists(spark, table):
-            stored = spark.read.parquet(table).join(changed.select("day").distinct(), "day", "left_semi")
+            stored = spark.read.parquet(table).join(changed.select("month").distinct(), "month", "left_semi")
             kept = stored.join(changed.select("window_start"), "window_start", "left_anti")
             rows = kept.select(*changed.columns).unionByName(changed)
-        # Materialise before overwriting the day folders the stored rows came from.
+        # Materialise before overwriting the month folders the stored rows came from.
         checkpoint_root(spark)
         merged = rows.checkpoint(eager=True)
         (
-            merged.repartition("day").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
+            merged.repartition("month").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table)
         )
 
     return merge
