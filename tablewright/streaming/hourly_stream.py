@@ -85,7 +85,9 @@ def upsert_hours(table: str):
         )
         rows = changed
         if path_exists(spark, table):
-            stored = spark.read.parquet(table).join(changed.select("month").distinct(), "month", "left_semi")
+            # At most one entry per month: naming them lets the scan skip other months.
+            months = [r[0] for r in changed.select("month").distinct().collect()]
+            stored = spark.read.parquet(table).where(F.col("month").isin(months))
             kept = stored.join(changed.select("window_start"), "window_start", "left_anti")
             rows = kept.select(*changed.columns).unionByName(changed)
         # Materialise before overwriting the month folders the stored rows came from.

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.latest import latest_per_key
@@ -37,8 +38,10 @@ def upsert_into(table: str) -> Callable[[DataFrame, int], None]:
             return
         rows = batch.select(*COLUMNS)
         if path_exists(spark, table):
-            touched = rows.select("ticker").distinct()
-            stored = spark.read.schema(PRICE_SCHEMA).parquet(table).join(touched, "ticker", "left_semi")
+            # The tickers a batch touches are a bounded list; naming them lets the
+            # scan read only those partitions.
+            touched = [r[0] for r in rows.select("ticker").distinct().collect()]
+            stored = spark.read.schema(PRICE_SCHEMA).parquet(table).where(F.col("ticker").isin(touched))
             rows = latest_per_key(stored.select(*COLUMNS).unionByName(rows), KEYS, "captured_at")
         # Materialise the merged partitions before overwriting the files they were read from.
         checkpoint_root(spark)
