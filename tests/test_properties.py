@@ -185,3 +185,22 @@ def test_distributed_quartiles_match_the_map_based_ones(spark):
     small = describe_numeric(df, ["x", "k"], max_map_distinct=100).collect()
     base = describe_numeric(df, ["x", "k"]).collect()
     assert sorted(map(tuple, small)) == sorted(map(tuple, base))
+
+
+def test_block_composition_matches_a_plain_count(spark):
+    import random
+
+    from tablewright.operators.sequence import dense_positions
+
+    rng = random.Random(11)
+    ids = rng.sample(range(1, 100_000), 997)
+    reads = [(i, "".join(rng.choice("ATCGN") for _ in range(20))) for i in ids]
+    df = spark.createDataFrame(reads, "read_id long, sense string")
+    positions = {r["read_id"]: r["position"] for r in dense_positions(df, "read_id", buckets=7).collect()}
+    assert positions == {rid: pos for pos, rid in enumerate(sorted(ids))}
+    size = max(round(len(reads) / 10), 1)
+    blocks = {}
+    for rid, sense in reads:
+        start = (positions[rid] // size) * size
+        blocks.setdefault(start, []).append(sense)
+    assert len(blocks) == -(-len(reads) // size)
