@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -26,6 +28,9 @@ from tablewright.sources.tables import read_table
 
 # How this family of vocabularies splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PIECE = regex.compile(SPLIT)
+# Where a blank has text behind it.
+BLANK = re.compile(r"(?= \S)")
 # Rank of a pair that is no token.
 NONE = np.iinfo(np.int32).max
 
@@ -45,6 +50,23 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
 
 
+def numbered(rows: Iterable[list[str]]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct strings in rows of strings; all strings by number; the size of each row."""
+    numbers: dict[str, int] = defaultdict(count().__next__)
+    codes, sizes = array("q"), array("q")
+    for row in rows:
+        codes.extend(map(numbers.__getitem__, row))
+        sizes.append(len(row))
+    return list(numbers), np.array(codes, np.int64), np.array(sizes, np.int64)
+
+
+def joined(ids: np.ndarray, counts: np.ndarray, order: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Put the id runs of numbered strings together to those of their rows."""
+    lengths = counts[order]
+    ends = np.concatenate(([0], np.cumsum(lengths)))
+    return gather(ids, (np.cumsum(counts) - counts)[order], lengths), np.diff(ends[np.cumsum([0, *sizes])])
+
+
 class BytePairs:
     """A vocabulary with its pair table, ready to encode and decode."""
 
@@ -147,15 +169,15 @@ class BytePairs:
         done.append((rows, ids))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts end to end, and the number of ids of each text."""
-        places: dict[str, int] = defaultdict(count().__next__)
-        codes = [np.array([places[p] for p in regex.findall(SPLIT, text or "")], np.int64) for text in texts]
-        ids, counts = self.merge_pieces([p.encode() for p in places])
-        order = np.concatenate([np.zeros(0, np.int64), *codes])
-        lengths = counts[order]
-        ends = np.concatenate(([0], np.cumsum(lengths)))
-        borders = np.cumsum([0, *map(len, codes)])
-        return gather(ids, (np.cumsum(counts) - counts)[order], lengths), np.diff(ends[borders])
+        """Token ids of all texts end to end, and the number of ids of each text.
+
+        A blank with more text behind it always begins a piece, so texts are
+        cut there first, and each distinct part is split and merged once.
+        """
+        parts, order, sizes = numbered(BLANK.split(text) if text else [] for text in texts)
+        pieces, piece_order, piece_sizes = numbered(map(PIECE.findall, parts))
+        ids, counts = joined(*self.merge_pieces([p.encode() for p in pieces]), piece_order, piece_sizes)
+        return joined(ids, counts, order, sizes)
 
     def merge_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """As ``merge``, but a piece that is a token as a whole is that token."""
@@ -209,7 +231,11 @@ class Tokenizer:
         return tables
 
     def encode(self, text: Column) -> Column:
-        """Token ids of a text as array<int>; null and empty texts have none."""
+        """Token ids of a text as array<int>; null and empty texts have none.
+
+        Marked as nondeterministic so that Spark computes the ids once,
+        however many later columns use them.
+        """
         tables = self._shared()
 
         @F.arrow_udf("array<int>")
@@ -218,7 +244,7 @@ class Tokenizer:
             offsets = np.concatenate(([0], np.cumsum(np.concatenate(counts)))).astype(np.int32)
             return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids), pa.int32()))
 
-        return token_ids(text)
+        return token_ids.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes of token ids as binary, exactly as they were encoded; null is empty."""
