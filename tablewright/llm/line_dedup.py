@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.expressions import bind
+from tablewright.llm.expressions import bind, document_hash
 from tablewright.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -199,11 +199,6 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
 
 
-def document_hash(key: str, text: str) -> Column:
-    """Tells documents apart; rows with equal key and text are one document."""
-    return F.xxhash64(F.col(key), F.coalesce(F.col(text), F.lit("")))
-
-
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", removed: str = "removed_lines") -> DataFrame:
     """Drop from every text the lines that repeat an earlier line of the corpus.
 
