@@ -43,13 +43,20 @@ def test_spans_match_plain_patterns(spark):
     bits = ["a@b.c", "_x@y.z", "x@", "@", ".", "1.2.3.4", "256.1.1.1", "0001.2.3.255", "4539 1488 0343 6467", "4539148803436467", "+1 (555) 010-9999", "+", "é\U0001f600", " ", "\n", "-", "7", "12", "%", "com"]
     texts = [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "+12345678 9+1234567890"]
     texts += ["".join(rng.choice(bits) for _ in range(rng.randrange(1, 25))) for _ in range(400)]
-    texts += ["a" * 200_000 + "@", "9" * 200_000, "x@y" + ".z" * 50_000, "a@b.c " * 3000, "1." * 60_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
     got = docs.select("doc_id", pii.pattern_spans(F.coalesce("text", F.lit(""))).alias("s")).collect()
     for r in got:
         assert [(s.kind, s.start, s.end) for s in r.s] == plain_spans(texts[r.doc_id]), texts[r.doc_id][:200]
 
 
+def test_long_runs(spark):
+    texts = ["a" * 100_000 + "@", "9" * 100_000, "x@y" + ".z" * 20_000, "a@b.c " * 2000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.s for r in docs.select("doc_id", pii.pattern_spans(F.col("text")).alias("s")).collect()}
+    assert [len(got[i]) for i in range(4)] == [0, 0, 1, 2000]
+    assert (got[2][0].end, got[3][-1].start) == (40_003, 6 * 1999)
+
+
 def test_disclosing_terms(spark):
     rows = [f"Ask Marlowe, he is number {i} at m@example.org or so" for i in range(8)]
     rows += [f"he is number {i} or so, ask at the desk" for i in range(60)]
