@@ -136,7 +136,7 @@ def candidates(classes: DataFrame) -> DataFrame:
     shorter tail for the others, which must suffice for the threshold.
     """
     share, whole = SIMILAR
-    tokens = classes.select("set", "n", "first", F.posexplode("prefix").alias("at", "token"))
+    tokens = classes.select("set", "n", F.posexplode("prefix").alias("at", "token"))
     a, b = tokens.alias("a"), tokens.alias("b")
     size = F.col("a.n") + F.col("b.n")
     most = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
@@ -144,7 +144,7 @@ def candidates(classes: DataFrame) -> DataFrame:
         a.join(
             b,
             (F.col("a.token") == F.col("b.token"))
-            & (F.col("a.first") < F.col("b.first"))
+            & (F.col("a.set") < F.col("b.set"))
             & (whole * F.least("a.n", "b.n") >= share * F.greatest("a.n", "b.n"))
             & ((share + whole) * most >= share * size),
         )
@@ -161,10 +161,11 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
     def token_set(lines: pa.Array) -> pa.Array:
         return pa.array([np.unique(line_shingles([x.as_py().encode().lower()])[0]).view(np.int64) for x in lines])
 
+    pairs = pairs.checkpoint()
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
     places = classes.join(wanted, "set").select("set", "first.doc", "first.line")
     texts = docs.join(places, "doc").select("set", F.get(F.split("text", "\n", -1), F.col("line")).alias("line"))
-    sets = texts.dropDuplicates(["set"]).select("set", token_set(F.col("line")).alias("tokens"))
+    sets = texts.dropDuplicates(["set"]).select("set", token_set(F.col("line")).alias("tokens")).checkpoint()
     a, b = sets.toDF("a", "tokens_a"), sets.toDF("b", "tokens_b")
     both = F.size(F.array_intersect("tokens_a", "tokens_b"))
     union = F.size("tokens_a") + F.size("tokens_b") - both
@@ -182,12 +183,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     texts = docs.select(F.col(key).alias("key"), document_hash(key, text).alias("doc"), F.col(text).alias("text"))
     lines = prefixes(texts, bucket_counts(texts)).checkpoint()
-    classes = lines.groupBy("set", "n").agg(F.min(F.struct("key", "doc", "line")).alias("first"), F.any_value("prefix").alias("prefix"))
-    links = verified(candidates(classes), classes, texts.select("doc", "text")).checkpoint()
-    earliest = links.join(classes.select(F.col("set").alias("a"), "first"), "a").select(F.col("b").alias("set"), "first")
-    linked = earliest.union(links.select(F.col("a"), F.lit(None)))
-    near = linked.groupBy("set").agg(F.min("first").alias("near"), F.count("*").alias("n_links"))
-    known = classes.select("set", "first").join(near, "set", "left")
+    classes = lines.groupBy("set").agg(F.min(F.struct("key", "doc", "line")).alias("first"))
+    links = verified(candidates(lines.groupBy("set", "n").agg(F.any_value("prefix").alias("prefix"))), classes, texts.select("doc", "text"))
+    links = links.checkpoint()
+    both_ways = links.union(links.select("b", "a")).toDF("set", "other")
+    others = classes.select(F.col("set").alias("other"), F.col("first").alias("near"))
+    near = both_ways.join(others, "other").groupBy("set").agg(F.min("near").alias("near"), F.count("*").alias("n_links"))
+    known = classes.join(near, "set", "left")
     source = F.least("first", "near")
     here = F.struct("key", "doc", "line")
     return (
