@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # English month abbreviations, January first.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-_US_TIMESTAMP = r"^\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\s*$"
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_MONTH_YEAR = r"^([A-Za-z]{3})-([0-9]{4})$"
+_US_TIMESTAMP = r"^\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\s*\z"
+_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_MONTH_YEAR = r"^([A-Za-z]{3})-([0-9]{4})\z"
 
 
 def parse_us_timestamp(col: Column) -> Column:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.  Anything else is not a number, so values such
-# as 'NaN', 'Infinity' or '1d', which a plain cast would accept, are refused.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DIGITS_TEXT = r"^[0-9]+$"
+# as 'NaN', 'Infinity' or '1d', which a plain cast would accept, are refused,
+# and so is a line break at the end.
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DIGITS_TEXT = r"^[0-9]+\z"
 
 
 def parse_double(col: Column, trim: bool = True) -> Column:
@@ -79,7 +80,7 @@ def round_half_up(col: Column, places: int) -> Column:
 
 def clean_term(col: Column, unit: str = " months") -> Column:
     """' 36 months' to 36: trimmed, the unit removed, read as an integer; else NULL."""
-    return parse_long(F.replace(F.trim(col), F.lit(unit), F.lit(""))).cast("int")
+    return parse_long(F.replace(F.trim(col), F.lit(unit), F.lit(""))).try_cast("int")
 
 
 def clean_flag(col: Column) -> Column:

@@ -37,8 +37,7 @@ def chi_square_sf_3df(x: Column) -> Column:
 
 
 def chi_square_uniform(counts: list[Column]) -> Column:
-    """Pearson's statistic of the counts against equal expected counts."""
-    n = sum(counts[1:], counts[0])
-    expected = n / len(counts)
-    return sum(((c - expected) * (c - expected) / expected for c in counts[1:]),
-               (counts[0] - expected) * (counts[0] - expected) / expected)
+    """Pearson's statistic of the counts against equal expected counts; 0 without any count."""
+    expected = sum(counts[1:], counts[0]) / len(counts)
+    squares = [(c - expected) * (c - expected) for c in counts]
+    return F.coalesce(F.try_divide(sum(squares[1:], squares[0]), expected), F.lit(0.0))

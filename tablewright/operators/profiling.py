@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .quantiles import exact_quantiles, large_domain_columns
+from .quantiles import exact_quantiles
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -40,30 +40,24 @@ def describe_numeric(
     df: DataFrame,
     columns: Sequence[str],
     approx_rank_error: float | None = None,
-    max_map_distinct: int = 1_000_000,
 ) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each numeric column.
 
-    Exact quartiles interpolate between order statistics at (count - 1) * p.
-    Spark's ``percentile`` keeps a map of distinct values to counts and merges
-    it in one final task, so it is used for columns whose sketched distinct
-    count is at most ``max_map_distinct``; columns above that get their exact
-    quartiles from the distributed order-statistic job in ``quantiles``.
+    Exact quartiles interpolate between order statistics at (count - 1) * p
+    and come from the distributed order-statistic job in ``quantiles``.
     With ``approx_rank_error`` the quartiles come from a mergeable quantile
     sketch whose rank error is at most that fraction of the count.
     """
     probs = [0.25, 0.5, 0.75]
-    large = [] if approx_rank_error is not None else large_domain_columns(df, columns, max_map_distinct)
+    large = [] if approx_rank_error is not None else list(columns)
     structs = []
     for c in columns:
         col = F.col(c)
         if approx_rank_error is not None:
             accuracy = int(round(1.0 / approx_rank_error))
             q = F.percentile_approx(col.cast("double"), probs, accuracy)
-        elif c in large:
-            q = F.lit(None).cast("array<double>")
         else:
-            q = F.percentile(col.cast("double"), probs)
+            q = F.lit(None).cast("array<double>")
         structs.append(
             F.struct(
                 F.lit(c).alias("column"),

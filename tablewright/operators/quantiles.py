@@ -46,11 +46,3 @@ def _value_at_rank(rank: int):
     """The value whose run of equal values covers the 0-based ``rank``."""
     covers = (F.col("_before") <= rank) & (F.lit(rank) < F.col("_before") + F.col("_n"))
     return F.max(F.when(covers, F.col("_v")))
-
-
-def large_domain_columns(df: DataFrame, columns: Sequence[str], max_distinct: int) -> list[str]:
-    """Columns whose sketched distinct count exceeds ``max_distinct`` (one scan; metadata read back)."""
-    row = df.agg(
-        *[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("double").cast("string"), 12)).alias(f"_d{i}") for i, c in enumerate(columns)]
-    ).first()
-    return [c for i, c in enumerate(columns) if (row[f"_d{i}"] or 0) > max_distinct]

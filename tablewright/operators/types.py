@@ -130,25 +130,8 @@ def category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.select("column", "value", (F.row_number().over(w) - 1).cast("int").alias("code"), "rows")
 
 
-def encode_with_codes(df: DataFrame, codes: DataFrame, columns: Sequence[str], max_inline: int = 100_000) -> DataFrame:
-    """Replace each coded column's values by their codes.
-
-    A code table of at most ``max_inline`` entries (counted first) is
-    inlined as map literals, so coding is a plain projection; a larger one is
-    joined column by column instead.
-    """
-    size = codes.count()
-    if size <= max_inline:
-        rows = codes.select("column", "value", "code").collect()
-        maps = {c: {} for c in columns}
-        for r in rows:
-            maps[r["column"]][r["value"]] = r["code"]
-        out = df
-        for c in columns:
-            items = [x for k, v in maps[c].items() for x in (F.lit(k), F.lit(v))]
-            lookup = F.create_map(*items) if items else F.create_map().cast("map<string,int>")
-            out = out.withColumn(c, F.try_element_at(lookup, F.col(c)))
-        return out
+def encode_with_codes(df: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each coded column's values by their codes, joined from the code table."""
     out = df
     for c in columns:
         table = codes.where(F.col("column") == c).select(F.col("value").alias(c), F.col("code").alias(f"_{c}_code"))

@@ -17,7 +17,7 @@ from ..operators.ranking import top_n_per_group
 from ..operators.shares import frequency_table
 from ..sources.tables import read_table
 
-INSTALLS_TEXT = r"^[0-9,]+\+$"
+INSTALLS_TEXT = r"^[0-9,]+\+\z"
 INSTALLS_CAP = 100_000_000
 MAX_NON_ASCII = 3
 

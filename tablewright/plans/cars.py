@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numbers import INTEGER_TEXT, clean_number, strip_tokens
+from ..functions.numbers import clean_number
 from ..operators.distribution import histogram, pair_relationships
 from ..operators.profiling import describe_categorical, describe_numeric, string_columns
 from ..operators.shares import frequency_table
@@ -36,14 +36,12 @@ def ads(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_ads(raw: DataFrame) -> DataFrame:
     """Numeric price and odometer_km; unused columns dropped; nothing filtered.
 
-    A price that is not an integer after removing '$' and ',' becomes NULL
-    (and later fails the price range); an odometer reading that is not an
-    integer after removing ',' and 'km' stops the job.
+    A price or odometer reading that is not an integer after removing '$',
+    ',' and 'km' stops the job.
     """
-    price_text = strip_tokens(F.col("price"), [",", "$"])
     return (
         raw.drop(*DROPPED)
-        .withColumn("price", F.when(price_text.rlike(INTEGER_TEXT), price_text.try_cast("bigint")))
+        .withColumn("price", clean_number(F.col("price"), [",", "$"], "price"))
         .withColumn("odometer_km", clean_number(F.col("odometer"), [",", "km"], "odometer"))
         .drop("odometer")
         .select(*CLEAN_COLUMNS)

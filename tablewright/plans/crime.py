@@ -19,7 +19,7 @@ from ..sources.tables import read_table
 # The weekday domain, Monday first, spelled exactly.
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 MAX_DESCRIPTION = 100
-COORDINATE_TEXT = r"^[+-]?[0-9]{1,8}(\.[0-9]{1,10})?$"
+COORDINATE_TEXT = r"^[+-]?[0-9]{1,8}(\.[0-9]{1,10})?\z"
 RULES = ["duplicate_key", "bad_weekday", "too_long", "bad_date", "bad_coordinate"]
 TABLE_DDL = (
     "incident_number BIGINT, offense_code INT, description VARCHAR(100), occurred_on DATE, "

@@ -49,7 +49,10 @@ def hourly_counts(posts: DataFrame) -> DataFrame:
     """Distinct parsed posts per hour: posts, comments and ask posts."""
     parsed = posts.withColumn("created", parse_us_timestamp(F.col("created_at"))).where(F.col("created").isNotNull())
     unique = parsed.dropDuplicates(["post_id"])
-    return unique.groupBy(F.date_trunc("hour", "created").cast("timestamp_ntz").alias("window_start")).agg(
+    # From the timestamp's own parts: date_trunc would go through the session time zone.
+    parts = [part("created") for part in (F.year, F.month, F.dayofmonth, F.hour)]
+    hour = F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
+    return unique.groupBy(hour.alias("window_start")).agg(
         F.count(F.lit(1)).alias("posts"),
         F.sum("num_comments").cast("bigint").alias("comments"),
         F.count_if(post_type(F.col("title")) == "ask").alias("ask_posts"),
