@@ -165,8 +165,11 @@ def write_archive(
     digest = F.sha2(text.cast("binary"), 256)
     sized = pages.select(F.col(key).alias("key"), digest.alias("digest"), F.octet_length(text).alias("size"))
     copied = sized.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n"))
+    # Stored first, so that Spark knows its size and need not move all pages for a small table.
+    table = fresh_dir(pages.sparkSession, "copied-pages")
+    copied.where("n > 1").select("digest", "first").write.parquet(table)
     named = pages.select(F.col(key).alias("key"), F.col(uri).alias("uri"), text.alias("text"), digest.alias("digest"))
-    joined = named.join(copied.where("n > 1").select("digest", "first"), "digest", "left")
+    joined = named.join(pages.sparkSession.read.parquet(table), "digest", "left")
     name = F.concat(F.lit("urn:page:"), F.coalesce(F.col("key").cast("string"), F.concat(F.lit(":"), "digest")))
     first = F.when(F.col("first").isNotNull() & ~F.col("key").eqNullSafe(F.col("first")), F.concat(F.lit("urn:page:"), F.col("first").cast("string")))
     rows = joined.select(F.explode(records(name, F.col("uri"), F.col("text"), first)).alias("record"))
