@@ -1,39 +1,27 @@
-"""Statistical expressions evaluated natively on aggregated rows."""
+"""Statistical expressions for aggregated rows."""
 
 from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # Critical value of the chi-square distribution with 3 degrees of freedom at
 # the 5% level: reject uniformity when the statistic exceeds it.
 CHI2_3DF_CRITICAL_05 = 7.814727903251179
 
-# Chebyshev fit of the complementary error function (Numerical Recipes,
-# "erfcc"); fractional error below 1.2e-7 everywhere.
-_ERFC_COEFFS = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806, 0.27886807, -1.13520398,
-                1.48851587, -0.82215223, 0.17087277]
 
-
-def erfc(x: Column) -> Column:
-    """Complementary error function as a native expression."""
-    z = F.abs(x)
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * z)
-    poly = F.lit(_ERFC_COEFFS[-1])
-    for c in reversed(_ERFC_COEFFS[:-1]):
-        poly = F.lit(c) + t * poly
-    ans = t * F.exp(-z * z + poly)
-    return F.when(x >= 0, ans).otherwise(F.lit(2.0) - ans)
-
-
-def chi_square_sf_3df(x: Column) -> Column:
+@F.pandas_udf(DoubleType())
+def chi_square_sf_3df(x: pd.Series) -> pd.Series:
     """Upper-tail probability of the chi-square distribution with 3 degrees of freedom.
 
-    P(X > x) = erfc(sqrt(x / 2)) + sqrt(2x / pi) * exp(-x / 2).
+    P(X > x) = erfc(sqrt(x / 2)) + sqrt(2x / pi) * exp(-x / 2); meant for
+    aggregated rows.
     """
-    return erfc(F.sqrt(x / 2)) + F.sqrt(F.lit(2.0) * x / math.pi) * F.exp(-x / 2)
+    return x.map(lambda v: math.erfc(math.sqrt(v / 2)) + math.sqrt(2 * v / math.pi) * math.exp(-v / 2))
 
 
 def chi_square_uniform(counts: list[Column]) -> Column:

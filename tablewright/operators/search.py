@@ -10,9 +10,10 @@ offsets in the original line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.arrays import bind, totals_before
 from ..functions.text import fold_case, fold_case_text, quote_regex, split_lines
 
 
@@ -65,12 +66,6 @@ def grep_pages(
     )
 
 
-# Lines split into at most this many pieces get their offsets from an
-# in-row prefix sum (shuffle-free, quadratic in the piece count); lines with
-# more matches take a window running sum (linear, one shuffle of their pieces).
-IN_ROW_PIECES = 256
-
-
 def _split_at_needle(folded_line: Column, folded_needle: str) -> Column:
     """Split the folded line at the needle's first character where the rest of the needle follows.
 
@@ -82,52 +77,32 @@ def _split_at_needle(folded_line: Column, folded_needle: str) -> Column:
     return F.split(folded_line, pattern, -1)
 
 
-def in_row_offsets(pieces: Column) -> Column:
-    """Offsets of the split points: the length of everything before each one."""
-    start = F.struct(F.array().cast("array<int>").alias("offsets"), F.lit(0).alias("pos"))
-
-    def step(acc: Column, piece: Column) -> Column:
-        at = acc["pos"] + F.length(piece)
-        return F.struct(F.array_append(acc["offsets"], at).alias("offsets"), (at + 1).alias("pos"))
+def occurrence_offsets(folded_line: Column, folded_needle: str) -> Column:
+    """0-based offsets of every (overlapping) occurrence of the needle, computed in the row.
 
-    return F.aggregate(F.slice(pieces, 1, F.size(pieces) - 1), start, step, lambda acc: acc["offsets"])
+    An occurrence starts behind all pieces before it and the character that
+    each split between them took.
+    """
 
+    def starts(pieces: Column) -> Column:
+        before = totals_before(F.transform(pieces, lambda p: F.length(p) + 1))
+        return F.transform(F.slice(before, 2, F.size(pieces)), lambda x: (x - 1).cast("int"))
 
-def occurrence_offsets(folded_line: Column, folded_needle: str) -> Column:
-    """0-based offsets of every (overlapping) occurrence of the needle, computed in the row."""
-    return in_row_offsets(_split_at_needle(folded_line, folded_needle))
+    return bind(_split_at_needle(folded_line, folded_needle), starts)
 
 
 def occurrences(lines: DataFrame, needle: str) -> DataFrame:
     """(file, line_no, line, offset): every caseless occurrence, overlaps included.
 
-    Lines without the needle are dropped first.  Most matching lines hold a
-    few occurrences and are handled inside their own row; a line with very
-    many occurrences is exploded into its pieces and numbered with a running
-    sum over a window keyed by (file, line_no), so the work stays linear in
-    its length.
+    Lines without the needle are dropped first; the offsets of the others are
+    found inside their own row, so every page is read once and nothing is
+    shuffled.
     """
     _check_needle(needle)
     folded_needle = fold_case_text(needle)
     folded = fold_case(F.col("line"))
-    hits = lines.where(F.contains(folded, F.lit(folded_needle))).select(
-        "file", "line_no", "line", _split_at_needle(folded, folded_needle).alias("_pieces")
-    )
-    few = hits.where(F.size("_pieces") <= IN_ROW_PIECES).select(
-        "file", "line_no", "line", F.explode(in_row_offsets(F.col("_pieces"))).alias("offset")
-    )
-    crowded = hits.where(F.size("_pieces") > IN_ROW_PIECES)
-    pieces = crowded.select(
-        "file", "line_no", F.size("_pieces").alias("_n"), F.posexplode("_pieces").alias("_k", "_piece")
-    )
-    upto = Window.partitionBy("file", "line_no").orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
-    offsets = pieces.select(
-        "file", "line_no", "_k", "_n", (F.sum(F.length("_piece") + 1).over(upto) - 1).cast("int").alias("offset")
-    ).where(F.col("_k") < F.col("_n") - 1)
-    many = offsets.join(crowded.select("file", "line_no", "line"), ["file", "line_no"]).select(
-        "file", "line_no", "line", "offset"
-    )
-    return few.unionByName(many)
+    hits = lines.where(F.contains(folded, F.lit(folded_needle)))
+    return hits.select("file", "line_no", "line", F.explode(occurrence_offsets(folded, folded_needle)).alias("offset"))
 
 
 def keyword_in_context(lines: DataFrame, needle: str, width: int = 15) -> DataFrame:

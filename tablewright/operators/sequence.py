@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 
 def running_totals(
@@ -61,13 +62,23 @@ def running_totals(
     return out.drop(*helpers)
 
 
-def running_total(
-    df: DataFrame, key: str, weight: Column, out: str, buckets: int = 64, tiebreak: list[str] | None = None
-) -> DataFrame:
-    """One running sum; see ``running_totals``."""
-    return running_totals(df, key, {out: weight}, buckets, tiebreak)
+def dense_positions(df: DataFrame, key: str, out: str = "position", width: int = 1_000_000) -> DataFrame:
+    """0-based position of each row in the order of ``key``, a unique integer.
+
+    Rows are numbered inside stretches of ``width`` key values, so there are
+    as many tasks as the keys need and none numbers more than ``width`` rows.
+    Stretches start where those below them end, which is summed up in two
+    levels as sparse keys make many of them.
+    """
 
+    def below(rows: WindowSpec) -> Column:
+        return F.coalesce(F.sum("_n").over(rows.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-def dense_positions(df: DataFrame, key: str, out: str = "position", buckets: int = 64) -> DataFrame:
-    """0-based position of each row in ``key`` order; ``key`` must be unique."""
-    return running_total(df, key, F.lit(1), out, buckets)
+    placed = df.withColumn("_stretch", F.expr(f"`{key}` div {width}"))
+    sizes = placed.groupBy("_stretch").agg(F.count("*").alias("_n")).withColumn("_upper", F.expr(f"_stretch div {width}"))
+    uppers = sizes.groupBy("_upper").agg(F.sum("_n").alias("_n")).select("_upper", below(Window.orderBy("_upper")).alias("_below"))
+    inside = sizes.select("_stretch", "_upper", below(Window.partitionBy("_upper").orderBy("_stretch")).alias("_inside"))
+    starts = inside.join(uppers, "_upper").select("_stretch", (F.col("_below") + F.col("_inside")).alias("_start"))
+    number = F.row_number().over(Window.partitionBy("_stretch").orderBy(key)) - 1
+    numbered = placed.withColumn("_number", number).join(starts, "_stretch")
+    return numbered.select(*df.columns, (F.col("_start") + F.col("_number")).alias(out))

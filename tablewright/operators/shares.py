@@ -20,14 +20,16 @@ def frequency_table(
     count_name: str = "n",
     share_name: str = "share",
     scale: float = 1.0,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """Rows per key value (NULL is its own value) and their share of all rows.
 
     The share is ``scale * n / total``; use ``scale=100`` for percentages.
+    ``also`` holds further aggregates, taken in the same pass.
     The aggregation is partial on the map side, so a dominant value costs
     one counter per task, not one task for all its rows.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), *also)
     total = counts.select(F.sum(count_name)).scalar()
     return counts.withColumn(share_name, F.lit(scale) * F.col(count_name) / total)
 

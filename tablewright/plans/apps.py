@@ -113,9 +113,8 @@ def market_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free English-language apps per category: count, share and mean installs."""
     apps = market_apps(listing(spark, data_dir)).withColumn("installs_n", installs_number())
-    per = frequency_table(apps, ["category"], count_name="apps", share_name="share", scale=100.0)
-    means = apps.groupBy("category").agg(F.round(F.avg("installs_n"), 2).alias("avg_installs"))
-    return per.join(means, "category").select("category", "apps", "share", "avg_installs")
+    mean = F.round(F.avg("installs_n"), 2).alias("avg_installs")
+    return frequency_table(apps, ["category"], count_name="apps", scale=100.0, also=[mean]).select("category", "apps", "share", "avg_installs")
 
 
 def app_genre_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +123,21 @@ def app_genre_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency_table(apps, ["genres"], count_name="apps", share_name="share", scale=100.0)
 
 
+def app_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean number of ratings per genre among free English-language apps: which genres draw users."""
+    return market_apps(listing(spark, data_dir)).groupBy("genres").agg(
+        F.count(F.lit(1)).alias("apps"), F.round(F.avg("reviews"), 2).alias("avg_ratings")
+    )
+
+
+def top_install_tier_apps(
+    spark: SparkSession, data_dir: str, min_installs: int = INSTALLS_CAP, category: str | None = None
+) -> DataFrame:
+    """The few giants that distort their category's mean installs, of one category or all."""
+    apps = market_apps(listing(spark, data_dir)).where(installs_number() >= min_installs)
+    return (apps if category is None else apps.where(F.col("category") == category)).select("app", "category", "installs")
+
+
 def app_category_installs_capped(spark: SparkSession, data_dir: str, cap: int = INSTALLS_CAP) -> DataFrame:
     """Mean installs per category over apps below a popularity cap."""
     apps = market_apps(listing(spark, data_dir)).withColumn("installs_n", installs_number())
@@ -177,6 +191,13 @@ SELECT genres, count(*) AS apps, 100.0 * count(*) / (SELECT count(*) FROM kept)
 FROM kept GROUP BY genres
 """
 
+APP_GENRE_RATINGS_SQL = f"""
+WITH {_APPS_SQL}
+SELECT genres, count(*) AS apps, round(avg(reviews), 2) AS avg_ratings FROM kept GROUP BY genres
+"""
+
+TOP_INSTALL_TIER_APPS_SQL = f"WITH {_APPS_SQL} SELECT app, category, installs FROM kept WHERE installs_n >= 100000000"
+
 APP_CATEGORY_INSTALLS_CAPPED_SQL = f"""
 WITH {_APPS_SQL}
 SELECT category, count(*) AS apps, count(*) FILTER (WHERE installs_n < 100000000) AS capped_apps,

@@ -14,6 +14,7 @@ from ..functions.numbers import clean_number
 from ..operators.distribution import histogram, pair_relationships
 from ..operators.profiling import describe_categorical, describe_numeric, string_columns
 from ..operators.shares import frequency_table
+from ..session import fresh_dir
 from ..sources.tables import read_table
 
 DROPPED = ["num_photos", "seller", "offer_type"]
@@ -67,13 +68,15 @@ def clean_ads(raw: DataFrame) -> DataFrame:
     return typed_ads(raw).where(in_price_range()).where(in_year_range()).where(not_after_cutoff())
 
 
-def car_ads_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned ads table (repeated ads stay repeated)."""
-    return clean_ads(ads(spark, data_dir))
+def write_clean_ads(spark: SparkSession, data_dir: str, path: str) -> None:
+    clean_ads(ads(spark, data_dir)).write.mode("errorifexists").parquet(path)
 
 
-def write_clean_ads(spark: SparkSession, data_dir: str, path: str) -> None:
-    car_ads_clean(spark, data_dir).write.mode("errorifexists").parquet(path)
+def car_ads_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned ads table (repeated ads stay repeated) and return it as stored."""
+    path = fresh_dir(spark, "clean-ads")
+    write_clean_ads(spark, data_dir, path)
+    return spark.read.parquet(path)
 
 
 def clean_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,23 +97,19 @@ def brand_shares(clean: DataFrame) -> DataFrame:
 
 def car_brand_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of cleaned ads for every brand, before the dominance threshold."""
-    return brand_shares(car_ads_clean(spark, data_dir))
+    return brand_shares(clean_ads(ads(spark, data_dir)))
 
 
 def vehicle_brand_report(spark: SparkSession, data_dir: str, min_share: float = 0.05) -> DataFrame:
     """Mean price and mileage (truncated) of brands holding more than ``min_share``."""
-    clean = car_ads_clean(spark, data_dir)
-    shares = brand_shares(clean).where(F.col("share") > min_share)
-    means = clean.groupBy("brand").agg(
-        F.avg("price").cast("bigint").alias("mean_price"),
-        F.avg("odometer_km").cast("bigint").alias("mean_mileage"),
-    )
-    return shares.join(means, "brand").select("brand", "share", "mean_price", "mean_mileage")
+    means = [F.avg("price").cast("bigint").alias("mean_price"), F.avg("odometer_km").cast("bigint").alias("mean_mileage")]
+    brands = frequency_table(clean_ads(ads(spark, data_dir)), ["brand"], also=means)
+    return brands.where(F.col("share") > min_share).select("brand", "share", "mean_price", "mean_mileage")
 
 
 def car_registration_year_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of cleaned ads per registration year."""
-    return frequency_table(car_ads_clean(spark, data_dir), ["registration_year"], count_name="ads")
+    return frequency_table(clean_ads(ads(spark, data_dir)), ["registration_year"], count_name="ads")
 
 
 def car_crawl_day_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +120,12 @@ def car_crawl_day_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def car_numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of every numeric column of the cleaned ads."""
-    return describe_numeric(car_ads_clean(spark, data_dir), NUMERIC_COLUMNS)
+    return describe_numeric(clean_ads(ads(spark, data_dir)), NUMERIC_COLUMNS)
 
 
 def car_numeric_describe_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.01) -> DataFrame:
     """The same summary with sketched quartiles (rank error at most ``rank_error``)."""
-    return describe_numeric(car_ads_clean(spark, data_dir), NUMERIC_COLUMNS, approx_rank_error=rank_error)
+    return describe_numeric(clean_ads(ads(spark, data_dir)), NUMERIC_COLUMNS, approx_rank_error=rank_error)
 
 
 def car_categorical_describe(spark: SparkSession, data_dir: str, threshold: float = 0.99) -> DataFrame:
@@ -139,12 +138,12 @@ def car_price_histogram(
     spark: SparkSession, data_dir: str, bins: int = 10, lo: float = 0.0, hi: float = 50_000.0
 ) -> DataFrame:
     """Equal-width histogram of cleaned prices; empty bins kept."""
-    return histogram(car_ads_clean(spark, data_dir), "price", bins, lo, hi)
+    return histogram(clean_ads(ads(spark, data_dir)), "price", bins, lo, hi)
 
 
 def car_pair_relationships(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Joint bin counts and correlation of each pair of numeric ad columns."""
-    return pair_relationships(car_ads_clean(spark, data_dir), PAIR_COLUMNS, bins).select(
+    return pair_relationships(clean_ads(ads(spark, data_dir)), PAIR_COLUMNS, bins).select(
         "col_a", "col_b", "bin_a", "bin_b", "n", "corr"
     )
 

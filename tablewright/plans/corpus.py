@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import count_lines, split_lines
 from ..operators.search import grep_pages, keyword_in_context, matching_line_count, occurrences, page_lines
-from ..sources.reports import write_report_csv
+from ..session import fresh_dir
+from ..sources.reports import read_report_csv, write_report_csv
 from ..sources.tables import read_table
 
 DEFAULT_NEEDLE = "data"
@@ -79,18 +80,20 @@ def caseless_extra_matches(spark: SparkSession, data_dir: str, needle: str = DEF
     )
 
 
-def corpus_keyword_context(
-    spark: SparkSession, data_dir: str, needle: str = DEFAULT_NEEDLE, width: int = 15
-) -> DataFrame:
-    """Every caseless occurrence with the text around it."""
-    return keyword_in_context(corpus_lines(spark, data_dir), needle, width)
-
-
 def write_keyword_report(report: DataFrame, path: str) -> None:
     """Write a keyword-in-context result as CSV under File,Line,Index,Context."""
     write_report_csv(report.select("file", "line", "index", "context"), path, REPORT_HEADER)
 
 
+def corpus_keyword_context(
+    spark: SparkSession, data_dir: str, needle: str = DEFAULT_NEEDLE, width: int = 15
+) -> DataFrame:
+    """Write every caseless occurrence with the text around it as a CSV report, and return the report's rows."""
+    path = fresh_dir(spark, "keyword-report")
+    write_keyword_report(keyword_in_context(corpus_lines(spark, data_dir), needle, width), path)
+    return read_report_csv(spark, path, "file string, line int, index int, context string")
+
+
 # --------------------------------------------------------------------------
 # SQL stating the same results (DuckDB dialect)
 

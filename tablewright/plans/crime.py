@@ -75,8 +75,9 @@ def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crime_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows the typed incidents table holds: each incident number at most once."""
-    return typed_incidents(checked_rows(incidents(spark, data_dir)))
+    """Load the typed incidents table and return it as stored: each incident number at most once."""
+    table, _ = load_incidents_table(spark, data_dir)
+    return spark.table(table)
 
 
 def crime_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,14 +90,17 @@ def crime_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_incidents_table(spark: SparkSession, data_dir: str, strict: bool = False) -> tuple[str, int]:
     """Create a fresh typed incidents table, check, load and read back its row count.
 
-    Rows breaking a rule are left out (see ``crime_constraint_violations``);
-    with ``strict`` any such row fails the load and nothing is written.
+    Rows breaking a rule go to a second table, named like the first with
+    ``_quarantine`` behind it; with ``strict`` any such row fails the load and
+    nothing is written.
     """
     checked = checked_rows(incidents(spark, data_dir))
-    return typed_table_load(
+    table, count = typed_table_load(
         spark, typed_incidents(checked), quarantined_incidents(checked),
         fresh_table_name("crime_incidents"), TABLE_DDL, strict=strict,
     )
+    quarantined_incidents(checked).write.saveAsTable(f"{table}_quarantine")
+    return table, count
 
 
 def crime_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

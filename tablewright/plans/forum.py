@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import parse_us_timestamp
 from ..operators.ranking import top_k
 from ..operators.shares import frequency_table
+from ..session import fresh_dir
 from ..sources.tables import read_table
 
 POST_COLUMNS = ["post_id", "title", "url", "num_points", "num_comments", "author", "created_at"]
@@ -51,7 +52,7 @@ def posts(spark: SparkSession, data_dir: str, columns: list[str] | None = None)
     return typed_posts(read_table(spark, data_dir, "forum_posts"), columns)
 
 
-def forum_posts_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def dated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts whose creation time parses, with the time as a timestamp."""
     typed = posts(spark, data_dir).where(F.col("created").isNotNull())
     return typed.select(
@@ -67,10 +68,17 @@ def forum_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_posts_table(spark: SparkSession, data_dir: str, path: str, quarantine_path: str) -> None:
     """Write the typed posts and the quarantined raw rows as two Parquet tables."""
-    forum_posts_load(spark, data_dir).write.mode("errorifexists").parquet(path)
+    dated_posts(spark, data_dir).write.mode("errorifexists").parquet(path)
     forum_quarantine(spark, data_dir).write.mode("errorifexists").parquet(quarantine_path)
 
 
+def forum_posts_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed posts, and those without a readable time beside them; return the typed ones as stored."""
+    path = fresh_dir(spark, "posts")
+    write_posts_table(spark, data_dir, f"{path}/typed", f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/typed")
+
+
 def post_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts, comments and comments per post for each post type."""
     return posts(spark, data_dir, ["title", "num_comments"]).groupBy("post_type").agg(

@@ -25,6 +25,7 @@ from ..operators.types import (
     type_census,
     type_drift,
 )
+from ..session import fresh_dir
 from ..sources.tables import read_table
 
 TEXT_COLUMNS = [
@@ -77,13 +78,18 @@ def loan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loan_records")
 
 
-def loans_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed loan table; every non-spacer row, repeats kept."""
-    return typed_loans(loan_records(spark, data_dir))
+def write_typed_loans(spark: SparkSession, data_dir: str, path: str, quarantine_path: str) -> None:
+    """Write the typed loans and the raw spacer rows as two Parquet tables."""
+    raw = loan_records(spark, data_dir)
+    typed_loans(raw).write.mode("errorifexists").parquet(path)
+    raw.where(is_spacer()).write.mode("errorifexists").parquet(quarantine_path)
 
 
-def write_typed_loans(spark: SparkSession, data_dir: str, path: str) -> None:
-    loans_typed_load(spark, data_dir).write.mode("errorifexists").parquet(path)
+def loans_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed loan table, spacer rows beside it, and return it as stored; repeats are kept."""
+    path = fresh_dir(spark, "loans")
+    write_typed_loans(spark, data_dir, f"{path}/typed", f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/typed")
 
 
 def loan_spacer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +139,7 @@ def loan_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_type_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrowest type able to hold each converted numeric column."""
-    return narrowest_type(numeric_profile(loans_typed_load(spark, data_dir), PLAN_COLUMNS))
+    return narrowest_type(numeric_profile(typed_loans(loan_records(spark, data_dir)), PLAN_COLUMNS))
 
 
 def apply_loan_type_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +148,7 @@ def apply_loan_type_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     The plan has one row per column, so collecting it is metadata only.
     """
     plan = {r["column"]: r["planned_type"] for r in loan_type_plan(spark, data_dir).collect()}
-    return apply_type_plan(loans_typed_load(spark, data_dir), plan)
+    return apply_type_plan(typed_loans(loan_records(spark, data_dir)), plan)
 
 
 def loan_column_footprint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from ..operators.basics import pivot_grid
 from ..operators.latest import latest_per_key
 from ..operators.ranking import both_ends, top_k, top_n_per_group
 from ..operators.sequence import running_totals
-from ..session import checkpoint_root
+from ..session import checkpoint_root, fresh_dir
 from ..sources.keyed_csv import read_keyed_csv, write_keyed_csv
 from ..sources.tables import read_table, table_path
 
@@ -76,6 +76,11 @@ def write_price_table(bar_rows: DataFrame, path: str) -> None:
     bar_rows.repartition("ticker").write.mode("overwrite").partitionBy("ticker").parquet(path)
 
 
+def read_price_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table that ``write_price_table`` wrote, columns in the declared order."""
+    return spark.read.schema(PRICE_SCHEMA).parquet(path).select(*PRICE_SCHEMA.fieldNames())
+
+
 # --------------------------------------------------------------------------
 # Per-ticker statistics
 
@@ -168,8 +173,10 @@ def holding_returns_of(bar_rows: DataFrame) -> DataFrame:
 
 
 def price_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed price table: one row per ticker and date, latest capture wins."""
-    return bars(spark, data_dir)
+    """Write the typed price table, one row per ticker and date, latest capture wins; return it as stored."""
+    path = fresh_dir(spark, "price-table")
+    write_price_table(bars(spark, data_dir), path)
+    return read_price_table(spark, path)
 
 
 def returns_of(bar_rows: DataFrame) -> DataFrame:
@@ -245,7 +252,7 @@ def nearest_trading_day(spark: SparkSession, data_dir: str) -> DataFrame:
     day then generates the calendar days up to the next one, so probes are
     produced in parallel and never compared pairwise.
     """
-    days = bars(spark, data_dir).select("trade_date").distinct().withColumn(
+    days = read_price_bars(spark, data_dir).select("trade_date").distinct().withColumn(
         "_day_no", F.datediff("trade_date", F.lit("1970-01-01").cast("date"))
     )
     ranked = running_totals(days, "_day_no", {"_rank": F.lit(1)})
@@ -403,8 +410,11 @@ def export_records(bar_rows: DataFrame) -> DataFrame:
 
 
 def price_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records written by ``sources.keyed_csv.write_keyed_csv``, one per bar."""
-    return export_records(bars(spark, data_dir))
+    """Write one capture file per ticker and return the records that the files hold."""
+    path = fresh_dir(spark, "price-files")
+    write_capture_files(bars(spark, data_dir), path)
+    as_written = T.StructType([T.StructField("date", T.StringType()), *CAPTURE_SCHEMA.fields[1:]])
+    return read_keyed_csv(spark, path, as_written, "ticker")
 
 
 def screen_listing(listing: DataFrame, common_only: bool = True) -> DataFrame:

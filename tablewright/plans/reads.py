@@ -54,16 +54,16 @@ def _proportions(a: Column, t: Column, c: Column, g: Column) -> list[Column]:
     return [F.try_divide(x.cast("double"), F.when(n > 0, n)).alias(name) for x, name in zip([a, t, c, g], "atcg")]
 
 
-def read_block_composition(spark: SparkSession, data_dir: str, blocks: int = 10, buckets: int = 64) -> DataFrame:
+def read_block_composition(spark: SparkSession, data_dir: str, blocks: int = 10, stretch: int = 1_000_000) -> DataFrame:
     """Base proportions in consecutive blocks of reads (in read_id order).
 
-    Global positions come from the bucketed running count, so no single task
-    numbers the whole table.
+    Reads are numbered inside stretches of ids, so no single task numbers the
+    whole table.
     """
     reads = with_base_counts(reads_table(spark, data_dir).select("read_id", "sense"))
     n = reads.select(F.count(F.lit(1))).scalar()
     size = F.greatest(F.bround(n / F.lit(blocks), 0), F.lit(1)).cast("bigint")
-    positioned = dense_positions(reads.select("read_id", "a", "t", "c", "g"), "read_id", "position", buckets)
+    positioned = dense_positions(reads.select("read_id", "a", "t", "c", "g"), "read_id", "position", stretch)
     per_block = positioned.groupBy((F.floor(F.col("position") / size) * size).cast("bigint").alias("block_start")).agg(
         F.count(F.lit(1)).alias("reads"), *[F.sum(b).alias(b) for b in "atcg"]
     )
@@ -180,33 +180,6 @@ SELECT block_start, reads,
 FROM b
 """
 
-_ERFC_SQL = (
-    "(CASE WHEN {x} >= 0 THEN {ans} ELSE 2 - {ans} END)"
-)
-
-
-def _erfc_sql(x: str) -> str:
-    z = f"abs({x})"
-    t = f"(1.0 / (1.0 + 0.5 * {z}))"
-    poly = "0.17087277"
-    for coef in reversed([-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806, 0.27886807, -1.13520398,
-                          1.48851587, -0.82215223]):
-        poly = f"({coef} + {t} * {poly})"
-    ans = f"({t} * exp(-{z} * {z} + {poly}))"
-    return _ERFC_SQL.format(x=x, ans=ans)
-
-
-READ_OVERALL_COMPOSITION_SQL = f"""
-WITH s AS (SELECT sum(a) AS a, sum(t) AS t, sum(c) AS c, sum(g) AS g FROM (SELECT {_COUNTS} FROM seq_reads)),
-x AS (SELECT CAST(a AS BIGINT) AS a, CAST(t AS BIGINT) AS t, CAST(c AS BIGINT) AS c, CAST(g AS BIGINT) AS g,
-             CAST(a + t + c + g AS DOUBLE) AS n FROM s),
-y AS (SELECT a, t, c, g, {_CHI} AS chi_square FROM x)
-SELECT a, t, c, g, chi_square,
-       {_erfc_sql('sqrt(chi_square / 2)')} + sqrt(2 * chi_square / pi()) * exp(-chi_square / 2) AS p_value,
-       {_erfc_sql('sqrt(chi_square / 2)')} + sqrt(2 * chi_square / pi()) * exp(-chi_square / 2) < 0.05 AS reject
-FROM y
-"""
-
 _RATES_SQL = f"""
 tr AS (SELECT trial_id, count(*) AS depth, any_value(gc_level) AS gc_level, sum(a) AS a, sum(t) AS t,
               sum(c) AS c, sum(g) AS g, CAST(sum(a) + sum(t) + sum(c) + sum(g) AS DOUBLE) AS n

@@ -3,15 +3,14 @@
 Repeats of a post may arrive any time apart, so de-duplication keeps every
 seen ``post_id`` in state (disk-backed RocksDB state scales it), and no
 watermark is set: a late post, however late, still updates its hour.  The
-aggregation runs in update mode; each micro-batch's changed hours carry
-their new totals and replace the stored rows of those hours in a table
-partitioned by month (the touched months are re-derived, checkpointed and
-overwritten), so the table holds one row per hour however long the stream
-runs, and a replayed batch rewrites the same months.
+aggregation runs in update mode: each micro-batch carries the new totals of
+the hours it changed, which replace those hours' rows in a monthly table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,9 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import parse_us_timestamp
 from ..plans.forum import post_type
-from ..session import checkpoint_root, fresh_dir
+from ..session import fresh_dir
 from ..sources.tables import table_glob
-from .runner import file_stream, path_exists, run_until_drained, use_disk_backed_state
+from .month_table import merge_into_months, read_months
+from .runner import file_stream, run_until_drained, use_disk_backed_state
 
 POST_SCHEMA = T.StructType(
     [
@@ -76,39 +76,18 @@ def start_hourly_stream(
     return writer.start()
 
 
-def upsert_hours(table: str):
+def upsert_hours(table: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch sink replacing the rows of the hours a micro-batch changed."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch.isEmpty():
-            return
-        changed = batch.select(*HOURLY_SCHEMA.fieldNames()).withColumn(
-            "month", F.date_format("window_start", "yyyy-MM")
-        )
-        rows = changed
-        if path_exists(spark, table):
-            # At most one entry per month: naming them lets the scan skip other months.
-            months = [r[0] for r in changed.select("month").distinct().collect()]
-            stored = spark.read.parquet(table).where(F.col("month").isin(months))
-            kept = stored.join(changed.select("window_start"), "window_start", "left_anti")
-            rows = kept.select(*changed.columns).unionByName(changed)
-        # Materialise before overwriting the month folders the stored rows came from.
-        checkpoint_root(spark)
-        merged = rows.checkpoint(eager=True)
-        (
-            merged.repartition("month").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table)
-        )
-
-    return merge
+    def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return stored.join(changed, stored["window_start"].eqNullSafe(changed["window_start"]), "left_anti").unionByName(changed)
+
+    return merge_into_months(table, HOURLY_SCHEMA, "window_start", merge)
 
 
 def read_hourly(spark: SparkSession, table: str) -> DataFrame:
     """The current per-hour table (no rows before the first batch)."""
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], HOURLY_SCHEMA)
-    return spark.read.parquet(table).select(*HOURLY_SCHEMA.fieldNames())
+    return read_months(spark, table, HOURLY_SCHEMA)
 
 
 def forum_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,84 @@
+"""A table in monthly parts that micro-batches bring up to date.
+
+Every batch writes the months it touches to a folder of its own and then a
+small manifest that names, for each month, the folder with its current rows.
+Readers follow the newest manifest.  A batch that stops half-way leaves the
+previous state in place, and replaying it starts from that state again, so no
+row is lost or counted twice.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..session import checkpoint_root
+from .runner import path_exists
+
+
+def manifest(spark: SparkSession, table: str, before: int | None = None) -> dict[str, str]:
+    """Folder of each month's rows in the newest state, or the newest one older than a batch."""
+    if not path_exists(spark, f"{table}/manifests"):
+        return {}
+    found = spark.read.schema("month string, folder string, batch bigint").parquet(f"{table}/manifests")
+    if before is not None:
+        found = found.where(F.col("batch") < before)
+    newest = found.select(F.max("batch")).scalar()
+    # One row per month.
+    return {r["month"]: r["folder"] for r in found.where(F.col("batch") == newest).collect()}
+
+
+def read_months(spark: SparkSession, table: str, schema: T.StructType, folders: dict[str, str] | None = None) -> DataFrame:
+    """Rows of the months in a manifest, by default those of the newest state."""
+    folders = manifest(spark, table) if folders is None else folders
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table}/rows/{folder}/month={month}" for month, folder in folders.items()])
+
+
+def merge_into_months(
+    table: str, schema: T.StructType, date: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch sink; ``merge(stored, batch)`` gives the new rows of the touched months.
+
+    Folders and manifests that this sink wrote go once the two newest states
+    no longer need them.
+    """
+    folders, states = set(), set()
+
+    def remove(spark: SparkSession, path: str) -> None:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+    def month(of: Column) -> Column:
+        return F.coalesce(F.date_format(of, "yyyy-MM"), F.lit("none"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        checkpoint_root(spark)
+        rows = batch.select(*schema.fieldNames()).checkpoint()
+        touched = [r[0] for r in rows.select(month(F.col(date))).distinct().collect()]
+        if not touched:
+            return
+        old = manifest(spark, table, before=batch_id)
+        stored = read_months(spark, table, schema, {m: old[m] for m in touched if m in old})
+        folder = f"{batch_id}-{uuid.uuid4().hex}"
+        merged = merge(stored, rows).withColumn("month", month(F.col(date)))
+        merged.hint("rebalance", "month").write.partitionBy("month").parquet(f"{table}/rows/{folder}")
+        new = old | dict.fromkeys(touched, folder)
+        state = f"{table}/manifests/batch={batch_id}"
+        spark.createDataFrame(list(new.items()), "month string, folder string").coalesce(1).write.mode("overwrite").parquet(state)
+        folders.add(folder)
+        states.add(batch_id)
+        for past in folders - {*old.values(), *new.values()}:
+            remove(spark, f"{table}/rows/{past}")
+            folders.remove(past)
+        for past in sorted(states)[:-2]:
+            remove(spark, f"{table}/manifests/batch={past}")
+            states.remove(past)
+
+    return write

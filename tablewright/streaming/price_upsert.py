@@ -1,14 +1,9 @@
 """Price table kept current as capture rows arrive, late corrections merged.
 
-A streaming aggregation keyed by (ticker, trade_date) keeps, in state, the
-capture with the greatest ``captured_at`` seen so far; no watermark is set,
-so a row is never dropped for arriving late.  In update mode each
-micro-batch emits only the keys it changed, with their latest values, and
-those rows are upserted into a Parquet table partitioned by ticker: the
-partitions of the touched tickers are re-derived (stored rows plus the
-batch, latest capture per key), checkpointed, and overwritten partition by
-partition.  Replaying a batch after a restart re-derives the same
-partitions, so the table never loses or duplicates a row.
+Each micro-batch is merged into a monthly table: per ticker and date the
+stored row and the new ones compete, and the greatest ``captured_at`` wins.
+The table itself remembers what was seen, so the stream keeps no state and a
+row may arrive any time late.
 """
 
 from __future__ import annotations
@@ -16,42 +11,23 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.latest import latest_per_key
 from ..plans.prices import PRICE_SCHEMA
-from ..session import checkpoint_root, fresh_dir
+from ..session import fresh_dir
 from ..sources.tables import table_glob
-from .runner import file_stream, path_exists, run_until_drained, use_disk_backed_state
+from .month_table import merge_into_months, read_months
+from .runner import file_stream, run_until_drained
 
 KEYS = ["ticker", "trade_date"]
-COLUMNS = [f.name for f in PRICE_SCHEMA.fields]
 
 
 def upsert_into(table: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch sink that merges each micro-batch into ``table`` by (ticker, trade_date)."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch.isEmpty():
-            return
-        rows = batch.select(*COLUMNS)
-        if path_exists(spark, table):
-            # The tickers a batch touches are a bounded list; naming them lets the
-            # scan read only those partitions.
-            touched = [r[0] for r in rows.select("ticker").distinct().collect()]
-            stored = spark.read.schema(PRICE_SCHEMA).parquet(table).where(F.col("ticker").isin(touched))
-            rows = latest_per_key(stored.select(*COLUMNS).unionByName(rows), KEYS, "captured_at")
-        # Materialise the merged partitions before overwriting the files they were read from.
-        checkpoint_root(spark)
-        merged = rows.checkpoint(eager=True)
-        (
-            merged.repartition("ticker").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("ticker").parquet(table)
-        )
-
-    return merge
+    return merge_into_months(
+        table, PRICE_SCHEMA, "trade_date", lambda stored, batch: latest_per_key(stored.unionByName(batch), KEYS, "captured_at")
+    )
 
 
 def start_price_upsert(
@@ -62,20 +38,15 @@ def start_price_upsert(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    use_disk_backed_state(spark)
-    latest = latest_per_key(file_stream(spark, source, PRICE_SCHEMA, max_files_per_trigger), KEYS, "captured_at")
-    writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        upsert_into(table)
-    )
+    captures = file_stream(spark, source, PRICE_SCHEMA, max_files_per_trigger)
+    writer = captures.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert_into(table))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_price_table(spark: SparkSession, table: str) -> DataFrame:
     """The upserted table (no rows before the first batch)."""
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], PRICE_SCHEMA)
-    return spark.read.schema(PRICE_SCHEMA).parquet(table).select(*COLUMNS)
+    return read_months(spark, table, PRICE_SCHEMA)
 
 
 def price_bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

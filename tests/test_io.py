@@ -108,7 +108,7 @@ def test_written_tables_keep_their_types(spark):
     assert dict(posts.dtypes)["created_at"] == "timestamp_ntz"
     bad = spark.read.parquet(os.path.join(base, "posts_bad"))
     assert bad.count() > 0 and dict(bad.dtypes)["created_at"] == "string"
-    loans.write_typed_loans(spark, data_dir, os.path.join(base, "loans"))
+    loans.write_typed_loans(spark, data_dir, os.path.join(base, "loans"), os.path.join(base, "loans_bad"))
     types = dict(spark.read.parquet(os.path.join(base, "loans")).dtypes)
     assert (types["id"], types["term"], types["int_rate"], types["pymnt_plan"], types["issue_d"]) == (
         "bigint", "int", "double", "boolean", "date"

@@ -59,7 +59,7 @@ def test_running_total_is_exact_across_many_buckets(spark):
     from tablewright.operators.sequence import dense_positions
 
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5003).alias("k"))
-    got = sorted((r["k"], r["position"]) for r in dense_positions(df, "k", buckets=16).collect())
+    got = sorted((r["k"], r["position"]) for r in dense_positions(df, "k", width=50).collect())
     assert [p for _, p in got] == list(range(5000))
 
 
@@ -188,18 +188,19 @@ def test_distributed_quartiles_match_the_map_based_ones(spark):
 
 def test_block_composition_matches_a_plain_count(spark):
     import random
+    import tempfile
 
-    from tablewright.operators.sequence import dense_positions
+    from tablewright.plans.reads import read_block_composition
 
     rng = random.Random(11)
-    ids = rng.sample(range(1, 100_000), 997)
-    reads = [(i, "".join(rng.choice("ATCGN") for _ in range(20))) for i in ids]
-    df = spark.createDataFrame(reads, "read_id long, sense string")
-    positions = {r["read_id"]: r["position"] for r in dense_positions(df, "read_id", buckets=7).collect()}
-    assert positions == {rid: pos for pos, rid in enumerate(sorted(ids))}
-    size = max(round(len(reads) / 10), 1)
-    blocks = {}
-    for rid, sense in reads:
-        start = (positions[rid] // size) * size
-        blocks.setdefault(start, []).append(sense)
-    assert len(blocks) == -(-len(reads) // size)
+    made_up = {i: "".join(rng.choice("ATCGN") for _ in range(20)) for i in rng.sample(range(1, 100_000), 997)}
+    folder = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame(list(made_up.items()), "read_id long, sense string").write.parquet(f"{folder}/seq_reads.parquet")
+    got = {r["block_start"]: r for r in read_block_composition(spark, folder, blocks=10, stretch=500).collect()}
+    strands = [made_up[i] for i in sorted(made_up)]
+    assert sorted(got) == list(range(0, 997, 100))
+    for start, row in got.items():
+        block = "".join(strands[start : start + 100])
+        bases = len(block) - block.count("N")
+        assert row["reads"] == len(strands[start : start + 100])
+        assert all(abs(row[b.lower()] - block.count(b) / bases) < 1e-12 for b in "ATCG")

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -94,3 +95,27 @@ def test_replaying_an_hourly_batch_changes_nothing(spark):
     merge(counts, 1)
     assert diff_rows(spark_rows(hourly_stream.read_hourly(spark, table)), once) is None
     assert diff_rows(once, spark_rows(counts)) is None
+
+
+def test_a_batch_that_stopped_before_its_manifest_is_replayed_in_full(spark, monkeypatch):
+    raw = prices.read_price_bars(spark, os.path.join(data_root(), "odd"))
+    table = os.path.join(tempfile.mkdtemp(prefix="run-"), "table")
+    price_upsert.upsert_into(table)(raw.where(F.col("ticker") < "M"), 0)
+    before = spark_rows(price_upsert.read_price_table(spark, table))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(type(spark), "createDataFrame", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            price_upsert.upsert_into(table)(raw.where(F.col("ticker") >= "M"), 1)
+    assert diff_rows(spark_rows(price_upsert.read_price_table(spark, table)), before) is None
+    price_upsert.upsert_into(table)(raw.where(F.col("ticker") >= "M"), 1)
+    assert diff_rows(spark_rows(price_upsert.read_price_table(spark, table)), spark_rows(prices.latest_bars(raw))) is None
+
+
+def test_folders_that_no_state_needs_are_removed(spark):
+    raw = prices.read_price_bars(spark, os.path.join(data_root(), "odd"))
+    table = os.path.join(tempfile.mkdtemp(prefix="run-"), "table")
+    merge = price_upsert.upsert_into(table)
+    for batch_id in range(4):
+        merge(raw, batch_id)
+    assert len(os.listdir(f"{table}/rows")) == 2 and len(os.listdir(f"{table}/manifests")) == 2
+    assert diff_rows(spark_rows(price_upsert.read_price_table(spark, table)), spark_rows(prices.latest_bars(raw))) is None
