@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.expressions import bind, document_hash
+from tablewright.functions.arrays import bind
+from tablewright.llm.expressions import document_hash
 from tablewright.sources.tables import read_table
 
 SHINGLE_WORDS = 5

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.expressions import bind, document_hash, matches
+from tablewright.functions.arrays import bind
+from tablewright.llm.expressions import document_hash, matches
 from tablewright.sources.tables import read_table
 
 # Patterns, with possessive steps and a guard against starting inside a run

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.expressions import bind, words
+from tablewright.functions.arrays import bind
+from tablewright.llm.expressions import words
 from tablewright.sources.tables import read_table
 
 SYMBOLS = "[#*$%&|<>]"
