@@ -29,6 +29,8 @@ SIMILAR = (4, 5)
 BUCKET_BITS = 18
 # Characters of text hashed at a time, which bounds memory.
 GROUP_CHARS = 4_000_000
+# Columns of 64 bits each that hold a token set's odd counts.
+ODD = ["odd_0", "odd_1", "odd_2", "odd_3"]
 
 BYTE_VALUES = np.random.default_rng(1).integers(1 << 62, size=256, dtype=np.uint64)
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -94,7 +96,11 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """One row per comparable line: its place, a hash of its token set, the set's size and its prefix."""
+    """One row per comparable line: its place, and a hash of its token set with the set's size and prefix.
+
+    Bit i of the ``ODD`` columns is set if an odd number of tokens end in i, so
+    two sets differ by at least as many tokens as these bits do.
+    """
     order = docs.sparkSession.sparkContext.broadcast(counts)
     key_type = docs.schema["key"].dataType.simpleString()
     share, whole = SIMILAR
@@ -110,6 +116,8 @@ def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             tokens, line = tokens[new], line[new]
             used, begin, n = np.unique(line, return_index=True, return_counts=True)
             sets = np.add.reduceat(mixed(tokens ^ BASE), begin) if len(used) else np.zeros(0, np.uint64)
+            bits, word = np.uint64(1) << (tokens & np.uint64(63)), tokens >> np.uint64(6) & np.uint64(len(ODD) - 1)
+            odd = [np.bitwise_xor.reduceat(np.where(word == w, bits, 0), begin) if len(used) else bits for w in range(len(ODD))]
             kept = n - (share * n + whole - 1) // whole + 1
             inside = np.arange(len(tokens)) - np.repeat(begin, n) < np.repeat(kept, n)
             doc = np.repeat(np.arange(len(sizes)), sizes)[used]
@@ -122,24 +130,29 @@ def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                     pa.array(place.astype(np.int32)),
                     pa.array(sets.view(np.int64)),
                     pa.array(n.astype(np.int32)),
+                    *(pa.array(x.astype(np.uint64).view(np.int64)) for x in odd),
                     pa.ListArray.from_arrays(offsets, pa.array(tokens[inside].view(np.int64))),
                 ],
-                ["key", "doc", "line", "set", "n", "prefix"],
+                ["key", "doc", "line", "set", "n", *ODD, "prefix"],
             )
 
-    return docs.mapInArrow(lines_of, f"key {key_type}, doc long, line int, set long, n int, prefix array<long>")
+    return docs.mapInArrow(lines_of, f"key {key_type}, doc long, line int, set long, n int, {' long, '.join(ODD)} long, prefix array<long>")
 
 
 def candidates(classes: DataFrame) -> DataFrame:
-    """Pairs of token sets that share a prefix token and pass the length and position filters.
+    """Pairs of token sets that share a prefix token and pass the length, position and difference filters.
 
     The first token that two sets share leaves at most the rest of the
-    shorter tail for the others, which must suffice for the threshold.
+    shorter tail for the others, which must suffice for the threshold.  Sets
+    that share one of the two tokens before it have met there.
     """
     share, whole = SIMILAR
-    tokens = classes.select("set", "n", F.posexplode("prefix").alias("at", "token"))
+    steps = F.transform("prefix", lambda t, i: F.struct(t.alias("token"), F.get("prefix", i - 1).alias("last"), F.get("prefix", i - 2).alias("before")))
+    tokens = classes.select("set", "n", *ODD, F.posexplode(steps).alias("at", "step")).select("set", "n", *ODD, "at", "step.*")
     a, b = tokens.alias("a"), tokens.alias("b")
     size = F.col("a.n") + F.col("b.n")
+    differ = sum((F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in ODD), F.lit(0))
+    met = [F.coalesce(F.col(f"a.{x}") == F.col(f"b.{y}"), F.lit(False)) for x in ("last", "before") for y in ("last", "before")]
     most = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
     return (
         a.join(
@@ -147,7 +160,9 @@ def candidates(classes: DataFrame) -> DataFrame:
             (F.col("a.token") == F.col("b.token"))
             & (F.col("a.set") < F.col("b.set"))
             & (whole * F.least("a.n", "b.n") >= share * F.greatest("a.n", "b.n"))
-            & ((share + whole) * most >= share * size),
+            & ((share + whole) * most >= share * size)
+            & ((share + whole) * differ <= (whole - share) * size)
+            & ~(met[0] | met[1] | met[2] | met[3]),
         )
         .select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
         .distinct()
@@ -185,7 +200,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.col(key).alias("key"), document_hash(key, text).alias("doc"), F.col(text).alias("text"))
     lines = prefixes(texts, bucket_counts(texts)).checkpoint()
     classes = lines.groupBy("set").agg(F.min(F.struct("key", "doc", "line")).alias("first"))
-    links = verified(candidates(lines.groupBy("set", "n").agg(F.any_value("prefix").alias("prefix"))), classes, texts.select("doc", "text"))
+    links = verified(candidates(lines.groupBy("set", "n", *ODD).agg(F.any_value("prefix").alias("prefix"))), classes, texts.select("doc", "text"))
     links = links.checkpoint()
     both_ways = links.union(links.select("b", "a")).toDF("set", "other")
     others = classes.select(F.col("set").alias("other"), F.col("first").alias("near"))
