@@ -1,7 +1,7 @@
 """Remove lines that repeat, exactly or nearly, an earlier line of the corpus.
 
 An exact set-similarity join.  The tokens of a line are its five-word
-shingles, so lines of fewer words are never compared.  Tokens are ordered by
+shingles; a line of fewer words is a single token.  Tokens are ordered by
 rarity; two lines whose Jaccard similarity reaches the threshold must then
 share one of the first few tokens of each (the prefix), at places that leave
 enough tokens behind them, and must be of similar length.  Pairs that pass
@@ -47,7 +47,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def line_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all five-word shingles of the lines, and the line of each.
 
-    A shingle's hash is that of its words joined by single blanks, taken as
+    A line of one to four words is one shingle, and a blank line has none.  A shingle's hash is that of its words joined by single blanks, taken as
     the difference of two running sums over the text.
     """
     data = np.frombuffer(b"\n".join(b" ".join(line.split()) for line in lines) + b"\n", np.uint8)
@@ -58,10 +58,12 @@ def line_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     ends = np.flatnonzero(gap & ~np.concatenate(([True], gap[:-1])))
     starts = np.flatnonzero(~gap & np.concatenate(([True], gap[:-1])))
     line = np.cumsum(data == 10)[starts]
-    first, last = starts[: 1 - SHINGLE_WORDS], ends[SHINGLE_WORDS - 1 :]
-    whole = line[: 1 - SHINGLE_WORDS] == line[SHINGLE_WORDS - 1 :]
-    first, last = first[whole], last[whole]
-    return mixed((sums[last] - sums[first]) * inverses[first]), line[: 1 - SHINGLE_WORDS][whole]
+    begin = np.flatnonzero(np.diff(line, prepend=-1))
+    n = np.diff(begin, append=len(line))
+    word, final = np.arange(len(line)), np.repeat(begin + n - 1, n)
+    used = (word + SHINGLE_WORDS - 1 <= final) | (word == np.repeat(begin, n))
+    first, last = starts[used], ends[np.minimum(word + SHINGLE_WORDS - 1, final)[used]]
+    return mixed((sums[last] - sums[first]) * inverses[first]), line[used]
 
 
 def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes], np.ndarray]]:
@@ -144,9 +146,11 @@ def candidates(classes: DataFrame) -> DataFrame:
 
     The first token that two sets share leaves at most the rest of the
     shorter tail for the others, which must suffice for the threshold.  Sets
-    that share one of the two tokens before it have met there.
+    that share one of the two tokens before it have met there.  Different sets
+    are never similar if one is so small that a single other token is too much.
     """
     share, whole = SIMILAR
+    classes = classes.where((whole - share) * F.col("n") >= share)
     steps = F.transform("prefix", lambda t, i: F.struct(t.alias("token"), F.get("prefix", i - 1).alias("last"), F.get("prefix", i - 2).alias("before")))
     tokens = classes.select("set", "n", *ODD, F.posexplode(steps).alias("at", "step")).select("set", "n", *ODD, "at", "step.*")
     a, b = tokens.alias("a"), tokens.alias("b")
@@ -224,7 +228,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     lists the dropped lines by their old place, with the key and place of the
     earlier line and the number of different similar lines.  Null texts stay
     null, a text may end up empty, and rows that repeat key and text are
-    edited alike.  Lines of fewer than five words always stay.
+    edited alike.  Blank lines always stay.
     """
     found = repeated_lines(docs, key, text).groupBy("doc")
     by_doc = found.agg(F.sort_array(F.collect_list(F.struct("line", "of_key", "of_line", "n_links"))).alias("found"))

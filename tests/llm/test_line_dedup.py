@@ -7,7 +7,7 @@ from tablewright.llm import line_dedup
 
 def tokens(line):
     words = line.encode().lower().split()
-    return frozenset(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+    return frozenset(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1))))
 
 
 def plain_repeats(docs):
@@ -57,3 +57,10 @@ def test_repeated_rows_and_no_rows(spark):
     got = sorted((r.doc_id or 0, r.text) for r in line_dedup.remove_repeated_lines(table).collect())
     assert got == [(0, "x y"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "")]
     assert line_dedup.remove_repeated_lines(table.limit(0)).collect() == []
+
+
+def test_copies_lose_their_short_lines_too(spark):
+    text = "Rain\n\nfalls on the hills\nand it falls on the sea as well"
+    table = spark.createDataFrame([(1, text), (2, text.upper()), (3, "Rain falls\nrain\non the hills")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(table).collect()}
+    assert got == {1: text, 2: "", 3: "Rain falls\non the hills"}
