@@ -1,12 +1,12 @@
 """Find personal data, and the terms that would still give it away.
 
 Addresses and numbers are found by pattern.  Removing them is not enough when
-the words around them name the same person: a term that rarely occurs without
+the words around them name the same person: a term that rarely occurs away from
 a protected value carries nearly all the information that the value does.
-How much is estimated from the corpus, line by line: the pointwise mutual
-information of term and value, as a share of the value's own information.
-Terms above one threshold are replaced by a general label, and above a higher
-one removed.
+How much is estimated from the corpus, by lines and their neighbours: the
+value's own information less what stays open once the term is known, as a share
+of the former.  Terms above one threshold are replaced by a general label, and
+above a higher one removed, wherever they stand.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.arrays import bind
 from tablewright.llm.expressions import document_hash, matches
+from tablewright.session import fresh_dir
 from tablewright.sources.tables import read_table
 
 # Patterns, with possessive steps and a guard against starting inside a run
@@ -27,8 +28,6 @@ PHONE = "\\+[0-9][\\x20().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 
 TERM = "[\\p{L}\\p{N}]+"
-# Different lines in which a term must accompany a protected value before it is judged.
-SUPPORT = 5
 # Shares of a value's information from which a term is generalised or removed.
 GENERALISE, REMOVE = 0.8, 0.95
 
@@ -62,36 +61,23 @@ def pattern_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*[spans_of(text, rank) for rank in range(len(KINDS))]))
 
 
-def protected_lines(texts: DataFrame) -> DataFrame:
-    """Lines that hold personal data: their document, offset, text, and hashes of the values."""
-    placed = texts.where(F.size("spans") > 0).select("doc", F.explode(matches(F.col("text"), "[^\n]+")).alias("line"))
-    found = placed.select("doc", F.col("line.start").alias("offset"), F.col("line.value").alias("line"), pattern_spans(F.col("line.value")).alias("spans"))
-    return found.where(F.size("spans") > 0)
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with a blank for every character of its spans, so that all places stay."""
+    start = F.struct(F.lit("").alias("out"), F.lit(0).cast("bigint").alias("at"))
+    part = lambda begin, end: F.substring(text, (begin + 1).cast("int"), (end - begin).cast("int"))
 
+    def step(done: Column, s: Column) -> Column:
+        begin, end = F.greatest(done["at"], s["start"]), F.greatest(done["at"], s["end"])
+        blanks = F.repeat(F.lit(" "), (end - begin).cast("int"))
+        return F.struct(F.concat(done["out"], part(done["at"], begin), blanks).alias("out"), end.alias("at"))
 
-def term_risks(texts: DataFrame, protected: DataFrame) -> DataFrame:
-    """Pairs of protected value and term with the share of the value's information that the term gives away.
+    rest = lambda done: F.concat(done["out"], part(done["at"], F.char_length(text)))
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, rest))
 
-    Probabilities are shares of lines.  Only pairs that stand together in
-    SUPPORT different lines are judged, so copies of one text prove nothing.
-    """
-    values = protected.select("line", F.explode(F.array_distinct(F.transform("spans", lambda s: value_hash(s)))).alias("value"))
-    known = values.groupBy("value").agg(F.count("*").alias("n_value"), F.count_distinct("line").alias("lines")).where(F.col("lines") >= SUPPORT)
-    terms = F.array_distinct(F.transform(F.regexp_extract_all(F.lower("line"), F.lit(TERM), F.lit(0)), lambda t: F.xxhash64(t)))
-    together = (
-        values.join(known.select("value", "n_value"), "value")
-        .select("value", "n_value", F.xxhash64("line").alias("line"), F.explode(terms).alias("term"))
-        .groupBy("value", "n_value", "term")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("line").alias("lines"))
-        .where(F.col("lines") >= SUPPORT)
-    )
-    lines = texts.select(F.explode(F.split("text", "\n", -1)).alias("line"))
-    counts = lines.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    size = lines.agg(F.count("*").alias("n"))
-    judged = together.join(counts, "term").join(F.broadcast(size))
-    information = F.log2(F.col("n") / F.col("n_value"))
-    mutual = F.log2(F.col("n") * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
-    return judged.where(information > 0).select("value", "term", (mutual / information).alias("share"))
+
+def term_hashes(text: Column) -> Column:
+    """The different terms of a text, without regard to case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), lambda t: F.xxhash64(F.lower(t))))
 
 
 def value_hash(span: Column) -> Column:
@@ -99,24 +85,81 @@ def value_hash(span: Column) -> Column:
     return F.xxhash64(span["kind"], F.lower(span["value"]))
 
 
-def term_spans(protected: DataFrame, risks: DataFrame) -> DataFrame:
-    """Spans of disclosing terms per document, outside the values themselves."""
-    risky = risks.where(F.col("share") >= GENERALISE)
-    values = protected.select("doc", "offset", "line", "spans", F.explode(F.array_distinct(F.transform("spans", lambda s: value_hash(s)))).alias("value"))
-    near = values.join(risky.select("value").distinct(), "value", "left_semi")
-    terms = near.select("doc", "offset", "spans", "value", F.explode(matches(F.col("line"), TERM)).alias("t"))
-    free = ~F.exists("spans", lambda s: (s["start"] < F.col("t.end")) & (F.col("t.start") < s["end"]))
-    found = terms.where(free).withColumn("term", F.xxhash64(F.lower("t.value"))).join(risky, ["value", "term"])
-    worst = found.groupBy("doc", (F.col("offset") + F.col("t.start")).alias("start"), (F.col("offset") + F.col("t.end")).alias("end"), F.col("t.value").alias("value")).agg(F.max("share").alias("share"))
-    removed = F.col("share") >= REMOVE
-    span = F.struct(
-        "start",
-        F.when(removed, len(KINDS) + 1).otherwise(len(KINDS)).alias("rank"),
-        F.when(removed, "removed").otherwise("generalised").alias("kind"),
-        "end",
-        "value",
+def lines_in_context(values: Column | None = None) -> Column:
+    """The lines of a text without its values, each with a hash of itself and its neighbours.
+
+    With ``values``, an array of value hashes for every line, a line also gets
+    its ``own`` values and those ``near`` it: its own and its neighbours'.
+    """
+    parts = {"lines": F.split("text", "\n", -1), "bare": F.split(blanked(F.col("text"), F.col("spans")), "\n", -1)}
+    if values is not None:
+        parts["values"] = values
+
+    def placed(text: Column) -> Column:
+        around = lambda of, i: [F.get(text[of], i + step) for step in (-1, 0, 1)]
+
+        def line(bare: Column, i: Column) -> Column:
+            fields = [F.xxhash64(*[F.coalesce(x, F.lit("\n")) for x in around("lines", i)]).alias("context"), bare.alias("line")]
+            if values is not None:
+                near = F.concat(*[F.coalesce(x, F.array().cast("array<bigint>")) for x in around("values", i)])
+                fields += [F.get(text["values"], i).alias("own"), F.array_distinct(near).alias("near")]
+            return F.struct(*fields)
+
+        return F.transform(text["bare"], line)
+
+    return bind(F.struct(*[v.alias(k) for k, v in parts.items()]), placed)
+
+
+def least_share(part: Column, whole: Column) -> Column:
+    """The lower end of the Wilson interval of one standard error for the share ``part / whole``."""
+    spread = F.sqrt(part * (whole - part) / whole + 0.25)
+    return (part + 0.5 - spread) / (whole + 1)
+
+
+def term_risks(texts: DataFrame) -> DataFrame:
+    """Disclosing terms with the largest share of a protected value's information that each gives away.
+
+    A term meets a value that stands in the same line or a neighbouring one.
+    How often it does is estimated from below, from the different contexts of
+    the term in all texts, so neither a chance meeting of a common term nor
+    copies of one text prove much.
+    """
+    of_line = lambda line: F.array_distinct(F.transform(pattern_spans(line), value_hash))
+    values = F.transform(F.split("text", "\n", -1), of_line)
+    protected = texts.where(F.size("spans") > 0).select(F.explode(lines_in_context(values)).alias("l")).select("l.*").where(F.size("near") > 0).checkpoint()
+    known = protected.select(F.explode("own").alias("value")).groupBy("value").agg(F.count("*").alias("n_value"))
+    together = (
+        protected.select("context", "line", "near")
+        .distinct()
+        .select(F.explode("near").alias("value"), term_hashes(F.col("line")).alias("terms"))
+        .select("value", F.explode("terms").alias("term"))
+        .groupBy("value", "term")
+        .agg(F.count("*").alias("n_both"))
     )
-    return worst.groupBy("doc").agg(F.collect_set(span).alias("terms"))
+    contexts = texts.select(F.explode(lines_in_context()).alias("l")).select("l.*").distinct()
+    counts = contexts.select(F.explode(term_hashes(F.col("line"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    size = texts.agg(F.sum(F.size(F.split("text", "\n", -1))).alias("n"))
+    judged = together.join(counts, "term").join(known, "value").join(F.broadcast(size))
+    information = F.log2(F.col("n") / F.col("n_value"))
+    share = 1 + F.log2(least_share(F.col("n_both"), F.col("n_term"))) / information
+    return judged.where(information > 0).select("term", share.alias("share")).where(F.col("share") >= GENERALISE).groupBy("term").agg(F.max("share").alias("share"))
+
+
+def term_spans(text: Column, risks: Column) -> Column:
+    """Every place of the disclosing terms in a text; ``risks`` maps their hashes to shares."""
+    known = F.transform(matches(text, TERM), lambda m: F.struct(m.alias("m"), F.try_element_at(risks, F.xxhash64(F.lower(m["value"]))).alias("share")))
+
+    def span(t: Column) -> Column:
+        removed = t["share"] >= REMOVE
+        return F.struct(
+            t["m"]["start"].alias("start"),
+            F.when(removed, len(KINDS) + 1).otherwise(len(KINDS)).alias("rank"),
+            F.when(removed, "removed").otherwise("generalised").alias("kind"),
+            t["m"]["end"].alias("end"),
+            t["m"]["value"].alias("value"),
+        )
+
+    return F.transform(F.filter(known, lambda t: t["share"].isNotNull()), span)
 
 
 def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", spans: str = "spans") -> DataFrame:
@@ -124,18 +167,22 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", span
 
     A span has start and end (code points, end exclusive), kind and value:
     ``email``, ``ip``, ``card`` and ``phone`` by pattern, ``generalised`` and
-    ``removed`` for terms that disclose such a value in the same line.  All
-    rows and columns are kept; a column already named like ``spans`` is
-    replaced.  Null and empty texts have no spans; rows that repeat key and
-    text count as often as they occur and get the same spans.
+    ``removed`` for terms that disclose such a value of any text.  All rows
+    and columns are kept; a column already named like ``spans`` is replaced.
+    Null and empty texts have no spans; rows that repeat key and text get the
+    same spans.
     """
     rows = docs.select(F.struct("*").alias("row"), document_hash(key, text).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     texts = rows.withColumn("spans", pattern_spans(F.col("text")))
-    protected = protected_lines(texts).checkpoint()
-    terms = term_spans(protected, term_risks(rows, protected))
+    # Stored first, so that Spark knows its size and need not move the terms of all texts for a small table.
+    table = fresh_dir(docs.sparkSession, "disclosing-terms")
+    term_risks(texts).write.parquet(table)
+    bare = blanked(F.col("text"), F.col("spans"))
+    held = texts.select("doc", F.explode(term_hashes(bare)).alias("term")).join(docs.sparkSession.read.parquet(table), "term")
+    risks = held.groupBy("doc").agg(F.map_from_entries(F.collect_set(F.struct("term", "share"))).alias("risks"))
     others = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != spans]
-    every = F.sort_array(F.concat("spans", F.coalesce("terms", F.array().cast(SPANS))))
-    return texts.join(terms, "doc", "left").select(*others, every.alias(spans))
+    every = F.when(F.col("risks").isNull(), F.col("spans")).otherwise(F.sort_array(F.concat("spans", term_spans(bare, F.col("risks")))))
+    return texts.join(risks, "doc", "left").select(*others, every.alias(spans))
 
 
 def sanitised(text: Column, spans: Column) -> Column:

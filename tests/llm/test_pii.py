@@ -70,5 +70,17 @@ def test_disclosing_terms(spark):
     assert [s.kind for s in found[70].spans] == ["email"]
 
 
+def test_names_of_rare_values_go_everywhere(spark):
+    rows = [f"the desk has number {i % 40} and is open on day {i % 7}" for i in range(400)]
+    for i in (5, 6, 7):
+        rows[i] = f"open on day {i}\nHavisham\nh@example.org\nthe desk"
+    rows[9] = "the desk is open\nand number 9\nand day 3\nask havisham"
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in pii.personal_data(docs).collect()}
+    assert [found[i] for i in (5, 6, 7)] == [[("generalised", "Havisham"), ("email", "h@example.org")]] * 3
+    assert found[9] == [("generalised", "havisham")]
+    assert not any(v in ("the", "desk") for spans in found.values() for _, v in spans)
+
+
 def test_no_documents(spark):
     assert pii.personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
