@@ -10,10 +10,11 @@ from __future__ import annotations
 import json
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 REFERENCE = "$result"
+KEY = ["conv_id", "call_id"]
 TYPES = {
     "string": lambda v: isinstance(v, str),
     "integer": lambda v: isinstance(v, int) and not isinstance(v, bool) or isinstance(v, float) and v.is_integer(),
@@ -85,6 +86,25 @@ def checked_call(name: str | None, arguments: str | None, schemas: dict[str, dic
     return {"arguments": text, "uses": sorted(set(references(value))), "problems": wrong}
 
 
+def used_calls(calls: DataFrame) -> DataFrame:
+    """Rows (call, source) for every result that a call uses; ``source`` is null if no call has its identifier.
+
+    Of several calls with the identifier, the last one before the using call
+    counts, or else the first one.
+    """
+    at = F.struct("turn", F.lit(0).alias("behind"), F.col("n").alias("n"), F.lit(1).alias("made"))
+    made = calls.dropna(subset=KEY).select("conv_id", F.col("call_id").alias("named"), at.alias("at"), F.col("call").alias("source"), F.lit(None).cast("long").alias("call"))
+    uses = calls.select("conv_id", "call_id", "turn", "n", "call", F.explode("uses").alias("named"))
+    behind = F.when(F.col("named").eqNullSafe(F.col("call_id")), 0).otherwise(1)
+    at = F.struct("turn", behind.alias("behind"), F.col("n").alias("n"), F.lit(0).alias("made"))
+    used = uses.select("conv_id", "named", at.alias("at"), F.lit(None).cast("long").alias("source"), "call")
+    same = Window.partitionBy("conv_id", "named").orderBy("at")
+    before = F.last("source", ignorenulls=True).over(same.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    first = F.first("source", ignorenulls=True).over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    source = F.when(F.col("conv_id").isNotNull(), F.coalesce(before, first))
+    return made.union(used).select("call", source.alias("source")).where("call is not null")
+
+
 def call_levels(calls: DataFrame, uses: DataFrame) -> DataFrame:
     """Each call's place in the order of use: 0 if it uses none, else one more than the highest it uses.
 
@@ -92,28 +112,28 @@ def call_levels(calls: DataFrame, uses: DataFrame) -> DataFrame:
     many rounds as the longest chain.  Calls in or behind a circle, or that use
     an identifier without a call, have no level.
     """
-    key = ["conv_id", "call_id"]
     open_ = uses.checkpoint()
-    levels = calls.select(*key).distinct().join(open_, key, "left_anti").withColumn("level", F.lit(0)).checkpoint()
+    levels = calls.select("call").join(open_, "call", "left_anti").withColumn("level", F.lit(0)).checkpoint()
     placed = levels
     while not open_.isEmpty() and not placed.isEmpty():
-        source = levels.select("conv_id", F.col("call_id").alias("source"), F.col("level").alias("below"))
-        ready = open_.join(source, ["conv_id", "source"], "left").groupBy(*key).agg(F.max("below").alias("below"), F.bool_and(F.col("below").isNotNull()).alias("all"))
-        placed = ready.where("all").select(*key, (F.col("below") + 1).alias("level")).checkpoint()
+        source = levels.select(F.col("call").alias("source"), F.col("level").alias("below"))
+        ready = open_.join(source, "source", "left").groupBy("call").agg(F.max("below").alias("below"), F.bool_and(F.col("below").isNotNull()).alias("all"))
+        placed = ready.where("all").select("call", (F.col("below") + 1).alias("level")).checkpoint()
         levels = levels.union(placed).checkpoint()
-        open_ = open_.join(placed, key, "left_anti").checkpoint()
+        open_ = open_.join(placed, "call", "left_anti").checkpoint()
     return levels
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per tool call, with its result, level, problems and canonical JSON.
+    """One row per different tool call, with its result, level, problems and canonical JSON.
 
     ``calls`` has conv_id, turn, call_id, name and arguments (JSON text);
-    ``results`` has conv_id, call_id and content.  Of repeated calls or results
-    with one identifier, the earliest turn and the smallest content count; a
-    call without a result has a null one, and results without a call are left
-    out.  Rows without conversation or identifier are left out as well.  Sorting
-    by conv_id, level, turn and call_id puts every call behind those it uses.
+    ``results`` has conv_id, call_id, content and, if known, turn.  Different
+    calls and results with one identifier are paired in order of turn, results
+    without turns in order of content.  A call without a result has a null one,
+    and results without a call are left out.  A missing conversation or
+    identifier and a repeated identifier are listed as problems.  Sorting by
+    conv_id, level, turn and call_id puts every call behind those it uses.
     """
 
     @F.arrow_udf("struct<arguments: string, uses: array<string>, problems: array<string>>")
@@ -126,10 +146,23 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
         rows = zip(ids.to_pylist(), names.to_pylist(), arguments.to_pylist(), contents.to_pylist(), strict=True)
         return pa.array([canonical({"id": i, "name": n, "arguments": a and json.loads(a), "result": c}) for i, n, a, c in rows], pa.string())
 
-    key = ["conv_id", "call_id"]
-    first = calls.dropna(subset=key).groupBy(*key).agg(F.min(F.struct("turn", "name", "arguments")).alias("c")).select(*key, "c.*")
-    checked = first.withColumn("checked", check("name", "arguments")).select(*key, "turn", "name", "checked.*").checkpoint()
-    uses = checked.select(*key, F.explode("uses").alias("source"))
-    answers = results.dropna(subset=key).groupBy(*key).agg(F.min("content").alias("result"))
-    linked = checked.join(answers, key, "left").join(call_levels(checked, uses), key, "left")
+    row = F.xxhash64(F.to_json(F.struct("conv_id", "turn", "call_id", "name", "arguments")))
+    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    # Calls without a key are not numbered, and so need not meet in one place.
+    order = Window.partitionBy(*KEY, F.when(~named, F.col("call"))).orderBy("turn", "name", "arguments")
+    different = calls.select("conv_id", "turn", "call_id", "name", "arguments").distinct().withColumn("call", row)
+    numbered = different.withColumn("n", F.row_number().over(order)).withColumn("checked", check("name", "arguments"))
+    of_key = F.array_compact(
+        F.array(
+            F.when(F.col("conv_id").isNull(), "no conversation"),
+            F.when(F.col("call_id").isNull(), "no identifier"),
+            F.when(named & (F.col("n") > 1), "repeated identifier"),
+        )
+    )
+    wrong = F.concat(of_key, "checked.problems").alias("problems")
+    checked = numbered.select(*KEY, "turn", "name", "checked.arguments", "checked.uses", wrong, "n", "call").checkpoint()
+    given = [c for c in ("turn", "content") if c in results.columns]
+    replies = results.dropna(subset=KEY).select(*KEY, *given).distinct()
+    answers = replies.select(*KEY, F.row_number().over(Window.partitionBy(*KEY).orderBy(*given)).alias("n"), F.col("content").alias("result"))
+    linked = checked.join(answers, [*KEY, "n"], "left").join(call_levels(checked, used_calls(checked)), "call", "left").drop("n", "call")
     return linked.withColumn("json", as_json("call_id", "name", "arguments", "result"))

@@ -24,7 +24,11 @@ def test_calls_are_linked_ordered_and_checked(spark):
         spark.createDataFrame(results, "conv_id long, call_id string, content string"),
         SCHEMAS,
     )
-    got = {(r.conv_id, r.call_id): r for r in linked.collect()}
+    rows = linked.collect()
+    assert len(rows) == len(calls)
+    odd = {(r.conv_id, r.turn, r.call_id): (r.problems[0], r.result) for r in rows if r.conv_id is None or r.call_id is None or r.turn == 5}
+    assert odd == {(1, 5, "a"): ("repeated identifier", "two"), (None, 0, "a"): ("no conversation", None), (2, 1, None): ("no identifier", None)}
+    got = {(r.conv_id, r.call_id): r for r in rows if (r.conv_id, r.turn, r.call_id) not in odd}
     assert {k: r.level for k, r in got.items()} == {
         (1, "a"): 0, (1, "b"): 1, (1, "c"): 2, (1, "d"): None, (1, "e"): None, (1, "f"): 0, (1, "g"): 0, (1, "h"): 0, (2, "a"): 0, (2, "i"): None,
     }
@@ -39,3 +43,13 @@ def test_no_calls(spark):
     calls = spark.createDataFrame([], "conv_id long, turn int, call_id string, name string, arguments string")
     results = spark.createDataFrame([], "conv_id long, call_id string, content string")
     assert tool_calls.link_tool_calls(calls, results, SCHEMAS).collect() == []
+
+
+def test_reused_identifiers_form_a_chain(spark):
+    calls = [(1, t, "call_0", "sum", json.dumps({"of": [{"$result": "call_0"}] if t else []})) for t in range(4)]
+    linked = tool_calls.link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, turn int, call_id string, name string, arguments string"),
+        spark.createDataFrame([(1, t, "call_0", str(9 - t)) for t in range(4)], "conv_id long, turn int, call_id string, content string"),
+        SCHEMAS,
+    )
+    assert sorted((r.turn, r.level, r.result) for r in linked.collect()) == [(0, 0, "9"), (1, 1, "8"), (2, 2, "7"), (3, 3, "6")]
