@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.byte_pairs import Tokenizer
 from tablewright.llm.decontamination import find_passages
+from tablewright.llm.expressions import document_hash
 from tablewright.llm.line_dedup import remove_repeated_lines
 from tablewright.llm.quality import passes, rule_ledger
 from tablewright.llm.simhash import near_duplicates
@@ -34,9 +35,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Of each group of near copies, the document with the smallest id.
+
+    Documents are told apart by id and text, so different ones that share an
+    id, or have none, stay; a document without an id gives way to one with it.
+    """
+    doc = document_hash("doc_id", "text")
+    rows = docs.select(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", doc.alias("doc")).alias("row"), "text")
+    kept = near_duplicates(rows, key="row").where(F.col("row").eqNullSafe(F.col("component_id"))).select(F.col("row.doc").alias("_doc")).distinct()
+    return docs.withColumn("_doc", doc).join(kept, "_doc", "left_semi").dropDuplicates(["_doc"]).select(*docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -32,3 +32,11 @@ def test_stages_without_documents(spark, small_dir):
         out = stage(spark, docs.limit(0), small_dir)
         assert out.collect() == [], name
         assert out.columns[: len(docs.columns)] == docs.columns, name
+
+
+def test_different_documents_stay_whatever_their_ids(spark):
+    rows = [(None, 1), (None, 2), (7, 3), (7, 4), (7, 4), (3, 4), (None, 3)]
+    docs = spark.createDataFrame([(i, prose(n)) for i, n in rows], "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in got} == {(None, prose(1)), (None, prose(2)), (7, prose(3)), (3, prose(4))}
+    assert len(got) == 4
