@@ -38,10 +38,15 @@ NONE = np.iinfo(np.int32).max
 GROUP_CHARS = 2_000_000
 
 
+def parse_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
+    """Tokens and their ranks from lines that hold a token in base64 and a number."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
-    """Tokens and their ranks from a file of base64 tokens and numbers, one per line."""
+    """Tokens and their ranks from a file of such lines."""
     with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
+        return parse_ranks(lines)
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
