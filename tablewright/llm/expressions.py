@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,3 +47,11 @@ def matches(text: Column, pattern: str) -> Column:
         )
 
     return bind(F.struct(gaps.alias("gaps"), values.alias("values")), placed)
+
+
+def in_groups(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose column ``text`` has about ``size`` bytes each."""
+    group = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)) // size
+    edges = [0, *(np.flatnonzero(np.diff(group)) + 1), len(batch)]
+    for a, b in zip(edges, edges[1:]):
+        yield batch.slice(a, b - a)

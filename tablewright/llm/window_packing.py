@@ -15,13 +15,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.byte_pairs import SPLIT, parse_ranks
+from tablewright.llm.expressions import in_groups
 from tablewright.sources.tables import read_table
 
 LENGTH = 2048
@@ -29,6 +29,8 @@ LENGTH = 2048
 END_ID = 1
 # Tokens packed together, which bounds memory; windows never span groups.
 GROUP_TOKENS = 4_000_000
+# Bytes of text encoded at a time.
+GROUP_BYTES = 2_000_000
 
 
 @lru_cache(maxsize=1)
@@ -153,7 +155,7 @@ def packed_pieces(
         encode, sequences = encoding(ranks.value).encode_ordinary, TaskContext.get().partitionId() << 33
         keys, tokens, held = [], [], 0
         for batch in batches:
-            for part in in_groups(batch):
+            for part in in_groups(batch, GROUP_BYTES):
                 keys.append(part["key"])
                 tokens += [np.array([*encode(t or ""), end_id], "<u4").tobytes() for t in part["text"].to_pylist()]
                 held += sum(map(len, tokens[-len(part) :])) // 4
@@ -169,14 +171,6 @@ def packed_pieces(
     return found.withColumnRenamed("key", key)
 
 
-def in_groups(batch: pa.RecordBatch, chars: int = 2_000_000) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about so many bytes of text each."""
-    group = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)) // chars
-    edges = [0, *(np.flatnonzero(np.diff(group)) + 1), len(batch)]
-    for a, b in zip(edges, edges[1:]):
-        yield batch.slice(a, b - a)
-
-
 def packed_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the packed sequences, with a checksum of its ids.
 
