@@ -80,9 +80,20 @@ def counted_terms(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
     return docs.mapInArrow(counted, "lang string, digest long, term string, sources array<struct<source: string, n: long, docs: long>>")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows written to the shared folder, which later passes read column by column."""
+    path = fresh_dir(rows.sparkSession, "source-terms")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def frequent_terms(counted: DataFrame, min_docs: int, *by: str) -> DataFrame:
-    """Terms in enough documents of their language: (lang, digest, ``by``, counts), the last by source."""
-    rows = counted.select("lang", "digest", *by, F.inline("sources"))
+    """Terms in enough documents of their language: (lang, digest, ``by``, counts), the last by source.
+
+    Rows are counted before they get here, one per group of documents and
+    source, so even the commonest term has few, and one shuffle serves both sums.
+    """
+    rows = counted.select("lang", "digest", *by, F.inline("sources")).repartition("lang", "digest", *by)
     sums = rows.groupBy("lang", "digest", *by, "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     terms = sums.groupBy("lang", "digest", *by).agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("counts"))
     return terms.where(F.col("docs") >= min_docs).drop("docs")
@@ -90,13 +101,13 @@ def frequent_terms(counted: DataFrame, min_docs: int, *by: str) -> DataFrame:
 
 def kept_terms(counted: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """The frequent terms, with ``term`` only where a digest stands for several, and the text of the other digests."""
-    by_digest = frequent_terms(counted, min_docs).checkpoint()
+    by_digest = stored(frequent_terms(counted, min_docs))
     texts = counted.select("digest", "term").join(by_digest.select("digest").distinct(), "digest", "left_semi")
-    texts = texts.groupBy("digest").agg(F.min("term").alias("text"), F.max("term").alias("last")).checkpoint()
+    texts = stored(texts.groupBy("digest").agg(F.min("term").alias("text"), F.max("term").alias("last")))
     shared = texts.where(F.col("text") < F.col("last")).select("digest")
     alone = by_digest.join(shared, "digest", "left_anti").withColumn("term", F.lit(None).cast("string"))
     split = frequent_terms(counted.join(shared, "digest", "left_semi"), min_docs, "term")
-    return alone.unionByName(split).checkpoint(), texts.select("digest", "text")
+    return stored(alone.unionByName(split)), texts.select("digest", "text")
 
 
 def shares(n: np.ndarray, total: np.ndarray | int) -> np.ndarray:
@@ -168,11 +179,8 @@ def source_divergence(
     source like any other, a source without terms is compared as well, and
     repeated rows count each time.  Other columns of ``docs`` take no part.
     """
-    spark = docs.sparkSession
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(a) for a, c in (("lang", lang), ("source", source), ("text", text))])
-    path = fresh_dir(spark, "source-terms")
-    counted_terms(docs, digest_bits).write.parquet(path)
-    terms, texts = kept_terms(spark.read.parquet(path), min_docs)
+    terms, texts = kept_terms(stored(counted_terms(docs, digest_bits)), min_docs)
 
     used = terms.select("lang", F.inline("counts")).groupBy("lang", "source").agg(F.sum("n").alias("n"))
     sizes = terms.groupBy("lang").agg(F.count("*").alias("terms"))
