@@ -4,24 +4,22 @@ Repeats of a post may arrive any time apart, so de-duplication keeps every
 seen ``post_id`` in state (disk-backed RocksDB state scales it), and no
 watermark is set: a late post, however late, still updates its hour.  The
 aggregation runs in update mode: each micro-batch carries the new totals of
-the hours it changed, which replace those hours' rows in a monthly table.
+the hours it changed, and readers take each hour's newest totals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import parse_us_timestamp
+from ..operators.latest import latest_per_key
 from ..plans.forum import post_type
 from ..session import fresh_dir
 from ..sources.tables import table_glob
-from .month_table import merge_into_months, read_months
-from .runner import file_stream, run_until_drained, use_disk_backed_state
+from .runner import file_stream, read_batches, run_until_drained, use_disk_backed_state, write_batches
 
 POST_SCHEMA = T.StructType(
     [
@@ -70,24 +68,15 @@ def start_hourly_stream(
     use_disk_backed_state(spark)
     counts = hourly_counts(file_stream(spark, source, POST_SCHEMA, max_files_per_trigger))
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        upsert_hours(output)
+        write_batches(output)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def upsert_hours(table: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch sink replacing the rows of the hours a micro-batch changed."""
-
-    def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, stored["window_start"].eqNullSafe(changed["window_start"]), "left_anti").unionByName(changed)
-
-    return merge_into_months(table, HOURLY_SCHEMA, "window_start", merge)
-
-
 def read_hourly(spark: SparkSession, table: str) -> DataFrame:
-    """The current per-hour table (no rows before the first batch)."""
-    return read_months(spark, table, HOURLY_SCHEMA)
+    """The current per-hour table: of every hour, the totals of the last batch that changed it."""
+    return latest_per_key(read_batches(spark, table, HOURLY_SCHEMA), ["window_start"], "batch").drop("batch")
 
 
 def forum_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:

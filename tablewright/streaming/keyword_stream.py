@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.search import keyword_in_context, page_lines
 from ..session import fresh_dir
 from ..sources.tables import table_glob
-from .runner import file_stream, path_exists, run_until_drained
+from .runner import file_stream, read_batches, run_until_drained, write_batches
 
 PAGE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("html", T.StringType())])
 
@@ -33,11 +33,8 @@ def start_keyword_stream(
 ) -> StreamingQuery:
     pages = file_stream(spark, source, PAGE_SCHEMA, max_files_per_trigger)
 
-    def append_matches(batch: DataFrame, batch_id: int) -> None:
-        report = keyword_in_context(page_lines(batch), needle, width)
-        report.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-
-    writer = pages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_matches)
+    sink = write_batches(output, lambda batch: keyword_in_context(page_lines(batch), needle, width))
+    writer = pages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -54,9 +51,7 @@ REPORT_SCHEMA = T.StructType(
 
 def read_report(spark: SparkSession, output: str) -> DataFrame:
     """The report written so far (no rows before the first batch)."""
-    if not path_exists(spark, output):
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    return spark.read.parquet(output).select(*REPORT_SCHEMA.fieldNames())
+    return read_batches(spark, output, REPORT_SCHEMA).drop("batch")
 
 
 def corpus_keyword_stream(spark: SparkSession, data_dir: str, needle: str = "data", width: int = 15) -> DataFrame:

@@ -1,15 +1,13 @@
 """Price table kept current as capture rows arrive, late corrections merged.
 
-Each micro-batch is merged into a monthly table: per ticker and date the
-stored row and the new ones compete, and the greatest ``captured_at`` wins.
-The table itself remembers what was seen, so the stream keeps no state and a
-row may arrive any time late.
+Each micro-batch keeps the latest capture per ticker and date of its own rows,
+and readers let the batches compete in the same way: the greatest
+``captured_at`` wins.  The stream keeps no state, and a row may arrive any time
+late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,17 +15,13 @@ from ..operators.latest import latest_per_key
 from ..plans.prices import PRICE_SCHEMA
 from ..session import fresh_dir
 from ..sources.tables import table_glob
-from .month_table import merge_into_months, read_months
-from .runner import file_stream, run_until_drained
+from .runner import file_stream, read_batches, run_until_drained, write_batches
 
 KEYS = ["ticker", "trade_date"]
 
 
-def upsert_into(table: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch sink that merges each micro-batch into ``table`` by (ticker, trade_date)."""
-    return merge_into_months(
-        table, PRICE_SCHEMA, "trade_date", lambda stored, batch: latest_per_key(stored.unionByName(batch), KEYS, "captured_at")
-    )
+def latest_captures(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, KEYS, "captured_at")
 
 
 def start_price_upsert(
@@ -39,14 +33,16 @@ def start_price_upsert(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     captures = file_stream(spark, source, PRICE_SCHEMA, max_files_per_trigger)
-    writer = captures.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert_into(table))
+    writer = captures.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        write_batches(table, latest_captures)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_price_table(spark: SparkSession, table: str) -> DataFrame:
     """The upserted table (no rows before the first batch)."""
-    return read_months(spark, table, PRICE_SCHEMA)
+    return latest_captures(read_batches(spark, table, PRICE_SCHEMA).drop("batch"))
 
 
 def price_bars_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

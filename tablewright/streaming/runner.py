@@ -1,7 +1,14 @@
-"""Starting, draining and reading back streaming jobs."""
+"""Starting, draining and reading back streaming jobs.
+
+A job writes each micro-batch to a folder of its own, ``batch=N``.  A batch
+that is replayed after a failure overwrites its folder, so its rows count
+once, and readers put the batches together.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -37,3 +44,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+def write_batches(table: str, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch sink that writes what ``prepare`` makes of each micro-batch."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        prepare(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    return write
+
+
+def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batches with their ``batch`` (no rows before the first one)."""
+    numbered = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], numbered)
+    return spark.read.schema(numbered).parquet(table)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.plans import corpus, forum, prices
 from tablewright.streaming import hourly_stream, keyword_stream, price_upsert
-from tablewright.streaming.runner import run_until_drained
+from tablewright.streaming.runner import run_until_drained, write_batches
 
 from .conftest import data_root
 from .oracle import diff_rows, spark_rows
@@ -70,52 +70,39 @@ def test_price_upsert_merges_late_corrections(spark):
 
 
 def test_replaying_an_upsert_batch_changes_nothing(spark):
-    data_dir = os.path.join(data_root(), "odd")
-    raw = prices.read_price_bars(spark, data_dir)
+    raw = prices.read_price_bars(spark, os.path.join(data_root(), "odd"))
     table = os.path.join(tempfile.mkdtemp(prefix="run-"), "table")
-    merge = price_upsert.upsert_into(table)
-    first = raw.where(F.col("captured_at") < F.lit("2027-01-01").cast("timestamp_ntz"))
-    merge(prices.latest_bars(first), 0)
-    merge(prices.latest_bars(raw), 1)
+    write = write_batches(table, price_upsert.latest_captures)
+    write(raw.where(F.col("volume") % 2 == 0), 0)
+    write(raw, 1)
     once = spark_rows(price_upsert.read_price_table(spark, table))
-    merge(prices.latest_bars(raw), 1)
+    write(raw, 1)
     assert diff_rows(spark_rows(price_upsert.read_price_table(spark, table)), once) is None
     assert diff_rows(once, spark_rows(prices.latest_bars(raw))) is None
 
 
 def test_replaying_an_hourly_batch_changes_nothing(spark):
-    data_dir = os.path.join(data_root(), "odd")
-    posts = spark.read.parquet(os.path.join(data_dir, "forum_posts.parquet"))
+    posts = spark.read.parquet(os.path.join(data_root(), "odd", "forum_posts.parquet"))
     table = os.path.join(tempfile.mkdtemp(prefix="run-"), "hours")
-    merge = hourly_stream.upsert_hours(table)
+    write = write_batches(table)
     counts = hourly_stream.hourly_counts(posts)
-    merge(counts.where(F.hour("window_start") < 12), 0)
-    merge(counts, 1)
+    write(counts.where(F.hour("window_start") < 12).withColumn("posts", F.lit(0).cast("bigint")), 0)
+    write(counts, 1)
     once = spark_rows(hourly_stream.read_hourly(spark, table))
-    merge(counts, 1)
+    write(counts, 1)
     assert diff_rows(spark_rows(hourly_stream.read_hourly(spark, table)), once) is None
     assert diff_rows(once, spark_rows(counts)) is None
 
 
-def test_a_batch_that_stopped_before_its_manifest_is_replayed_in_full(spark, monkeypatch):
+def test_a_batch_that_stops_half_way_is_replayed_in_full(spark):
     raw = prices.read_price_bars(spark, os.path.join(data_root(), "odd"))
     table = os.path.join(tempfile.mkdtemp(prefix="run-"), "table")
-    price_upsert.upsert_into(table)(raw.where(F.col("ticker") < "M"), 0)
+    write = write_batches(table, price_upsert.latest_captures)
+    write(raw.where(F.col("ticker") < "M"), 0)
     before = spark_rows(price_upsert.read_price_table(spark, table))
-    with monkeypatch.context() as stopped:
-        stopped.setattr(type(spark), "createDataFrame", lambda *_: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            price_upsert.upsert_into(table)(raw.where(F.col("ticker") >= "M"), 1)
+    late = raw.where(F.col("ticker") >= "M")
+    with pytest.raises(Exception, match="made to fail"):
+        write(late.withColumn("volume", F.when(F.col("ticker") > "S", F.raise_error("made to fail")).otherwise(F.col("volume"))), 1)
     assert diff_rows(spark_rows(price_upsert.read_price_table(spark, table)), before) is None
-    price_upsert.upsert_into(table)(raw.where(F.col("ticker") >= "M"), 1)
-    assert diff_rows(spark_rows(price_upsert.read_price_table(spark, table)), spark_rows(prices.latest_bars(raw))) is None
-
-
-def test_folders_that_no_state_needs_are_removed(spark):
-    raw = prices.read_price_bars(spark, os.path.join(data_root(), "odd"))
-    table = os.path.join(tempfile.mkdtemp(prefix="run-"), "table")
-    merge = price_upsert.upsert_into(table)
-    for batch_id in range(4):
-        merge(raw, batch_id)
-    assert len(os.listdir(f"{table}/rows")) == 2 and len(os.listdir(f"{table}/manifests")) == 2
+    write(late, 1)
     assert diff_rows(spark_rows(price_upsert.read_price_table(spark, table)), spark_rows(prices.latest_bars(raw))) is None
