@@ -29,26 +29,6 @@ def quarantine_non_numeric(df: DataFrame, column: str) -> tuple[DataFrame, DataF
     return df.where(numeric), df.where(~numeric)
 
 
-def pivot_grid(
-    df: DataFrame, row: str, column: str, value: str, values: Sequence | None = None, drop_empty_rows: bool = False
-) -> DataFrame:
-    """Long to wide: one row per ``row`` value, one column per ``column`` value.
-
-    Pass ``values`` when the column values are known; otherwise Spark first
-    finds them (a small distinct query), which must stay a bounded set.
-    Cells hold the largest value; with ``drop_empty_rows`` rows whose cells
-    are all NULL are left out.
-    """
-    wide = df.groupBy(row).pivot(column, list(values) if values is not None else None).agg(F.max(value))
-    if drop_empty_rows:
-        cells = [c for c in wide.columns if c != row]
-        any_cell = F.lit(False)
-        for c in cells:
-            any_cell = any_cell | F.col(f"`{c}`").isNotNull()
-        wide = wide.where(any_cell)
-    return wide
-
-
 def prune_columns(df: DataFrame, drop: Sequence[str] = (), keep: Sequence[str] | None = None) -> DataFrame:
     """Keep only ``keep`` (when given), then drop ``drop``; unknown names are ignored."""
     out = df.select(*[c for c in keep if c in df.columns]) if keep is not None else df
@@ -129,31 +109,6 @@ def align_metrics(left: DataFrame, right: DataFrame, key: Sequence[str] | str) -
     return left.join(right, key, "left")
 
 
-def sort_rows(df: DataFrame, keys: Sequence[str | object]) -> DataFrame:
-    """Rows in the given order (column names or ordering expressions)."""
-    return df.orderBy(*keys)
-
-
-def slice_rows(df: DataFrame, order: Sequence[str], start: int = 0, end: int | None = None) -> DataFrame:
-    """Rows ``start`` (inclusive) to ``end`` (exclusive) in ``order``.
-
-    An ``orderBy`` with ``offset`` and ``limit`` keeps only start + limit rows
-    per task before the final merge.
-    """
-    ordered = df.orderBy(*order)
-    if start:
-        ordered = ordered.offset(start)
-    return ordered.limit(end - start) if end is not None else ordered
-
-
-def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
-    """Concatenate by column name, keeping duplicates and filling missing columns with NULL."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """The set of a column's values (NULL included once)."""
     return df.select(column).distinct()
@@ -182,6 +137,6 @@ def with_group_mean(df: DataFrame, group: Sequence[str], value: str, out: str) -
 __all__ = [
     "prune_columns", "drop_nulls", "filter_values", "filter_range", "filter_not_after", "dedupe_keep_max",
     "first_n_per_group", "group_mean", "capped_group_mean", "dominant_group_means", "duplicate_census",
-    "align_metrics", "slice_rows", "union_batches", "distinct_values", "ranking_overlap", "extremes",
+    "align_metrics", "distinct_values", "ranking_overlap", "extremes",
     "with_group_mean",
 ]

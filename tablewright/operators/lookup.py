@@ -8,7 +8,7 @@ set of targets.  Nothing joins items to items:
   be the cheaper half of, and equi-joins on ``target - price``;
 * next-price-above expands each distinct price into the targets that fall
   in the gap below it, so every target is produced exactly once;
-* positions come from the bucketed running count, never a single-task window.
+* positions come from running totals over the sorted prices, never a single-task window.
 """
 
 from __future__ import annotations
@@ -90,10 +90,9 @@ def exact_spend(items: DataFrame, spark: SparkSession, lo: int, hi: int, step: i
     )
 
 
-def ranked_prices(items: DataFrame, buckets: int = 64) -> DataFrame:
+def ranked_prices(items: DataFrame) -> DataFrame:
     """Distinct prices with ``below`` (items priced lower) and ``rank`` (0-based)."""
-    prices = distinct_prices(items)
-    return running_totals(prices, "price_cents", {"below": F.col("items"), "rank": F.lit(1)}, buckets)
+    return running_totals(distinct_prices(items), ["price_cents"], {"below": F.col("items"), "rank": F.lit(1)})
 
 
 def price_positions(items: DataFrame, spark: SparkSession, lo: int, hi: int, step: int) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,53 +43,31 @@ def describe_numeric(
 ) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each numeric column.
 
-    Exact quartiles interpolate between order statistics at (count - 1) * p
-    and come from the distributed order-statistic job in ``quantiles``.
+    One scan gives the plain statistics of all columns and a second one their
+    exact quartiles, interpolated between order statistics at (count - 1) * p.
     With ``approx_rank_error`` the quartiles come from a mergeable quantile
-    sketch whose rank error is at most that fraction of the count.
+    sketch in the first scan, whose rank error is at most that fraction of the count.
     """
-    probs = [0.25, 0.5, 0.75]
-    large = [] if approx_rank_error is not None else list(columns)
-    structs = []
-    for c in columns:
-        col = F.col(c)
+    probs, names = [0.25, 0.5, 0.75], ["q25", "q50", "q75"]
+
+    def statistics(c: str) -> Column:
+        value = F.col(c)
+        plain = [
+            F.lit(c).alias("column"), F.count(value).alias("count"), F.avg(value).cast("double").alias("mean"),
+            F.stddev_samp(value).cast("double").alias("std"), F.min(value).cast("double").alias("min"), F.max(value).cast("double").alias("max"),
+        ]
         if approx_rank_error is not None:
-            accuracy = int(round(1.0 / approx_rank_error))
-            q = F.percentile_approx(col.cast("double"), probs, accuracy)
-        else:
-            q = F.lit(None).cast("array<double>")
-        structs.append(
-            F.struct(
-                F.lit(c).alias("column"),
-                F.count(col).alias("count"),
-                F.avg(col).cast("double").alias("mean"),
-                F.stddev_samp(col).cast("double").alias("std"),
-                F.min(col).cast("double").alias("min"),
-                q.cast("array<double>").alias("q"),
-                F.max(col).cast("double").alias("max"),
-            )
-        )
-    one_row = df.agg(*[s.alias(f"_s{i}") for i, s in enumerate(structs)])
-    rows = one_row.select(F.explode(F.array(*[F.col(f"_s{i}") for i in range(len(structs))])).alias("s"))
-    described = rows.select(
-        "s.column", "s.count", "s.mean", "s.std", "s.min",
-        F.col("s.q")[0].alias("q25"), F.col("s.q")[1].alias("q50"), F.col("s.q")[2].alias("q75"),
-        "s.max",
-    )
-    if not large:
-        return described
-    exact = [exact_quantiles(df, c, probs).select(F.lit(c).alias("column"), *[F.col(f"q{i}").alias(f"_x{i}") for i in range(3)])
-             for c in large]
-    table = exact[0]
-    for t in exact[1:]:
-        table = table.unionByName(t)
-    # One row per large column: bounded by the column list.
-    joined = described.join(F.broadcast(table), "column", "left")
-    return joined.select(
-        "column", "count", "mean", "std", "min",
-        *[F.coalesce(F.col(q), F.col(f"_x{i}")).alias(q) for i, q in enumerate(["q25", "q50", "q75"])],
-        "max",
-    )
+            plain.append(F.percentile_approx(value.cast("double"), probs, round(1 / approx_rank_error)).alias("q"))
+        return F.struct(*plain)
+
+    one_row = df.agg(F.array(*map(statistics, columns)).alias("columns"))
+    described = one_row.select(F.inline("columns"))
+    if approx_rank_error is None:
+        # One row per column.
+        described = described.join(F.broadcast(exact_quantiles(df, columns, probs).toDF("column", *names)), "column", "left")
+    else:
+        described = described.select("*", *[F.get("q", F.lit(i)).alias(q) for i, q in enumerate(names)])
+    return described.select("column", "count", "mean", "std", "min", *names, "max")
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str], threshold: float = 0.99) -> DataFrame:

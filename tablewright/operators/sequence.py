@@ -1,65 +1,86 @@
-"""Global positions and running totals without a single-task window.
-
-An unpartitioned window sends every row to one task.  Here the ordering key
-is cut into ``buckets`` ranges at approximate quantiles (a cheap one-pass
-sketch whose few cut points are read back), each range is numbered by its
-own window in parallel, and a tiny table of per-range totals supplies the
-offset of each range.  The result is exact; the sketch only affects how
-evenly the work is spread.
-
-Rows with equal keys share a range, so when keys repeat, pass one row per
-key with its count as the weight (as the catalogue does with its distinct
-prices): no range can then hold more than its share of distinct keys.
+"""Global positions, slices and running totals without a single-task window.
+
+An unpartitioned window sends every row to one task.  Here Spark's distributed
+sort deals the rows out in ranges of the order, each range counts its own rows,
+and a small table with one row per range says where each of them starts.  More
+rows make more ranges, so no task grows with the table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from ..session import checkpoint_root
+
+# A row's number is that of its range and, in the lower bits, its place there.
+PLACE_BITS = 33
+
+
+def sorted_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows in order over the whole table, with ``_range`` and the ``_place`` in it.
+
+    They are written down so that all later steps see the same ranges.  Rows
+    that tie are told apart by where they were read, so that many equal rows
+    still spread over several ranges.
+    """
+    checkpoint_root(df.sparkSession)
+    number = F.monotonically_increasing_id()
+    rows = df.withColumn("_copy", number).orderBy(*order, "_copy").withColumn("_row", number)
+    place = F.col("_row").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return rows.select(*df.columns, F.shiftright("_row", PLACE_BITS).alias("_range"), place.alias("_place")).checkpoint()
+
+
+def _before(rows: WindowSpec) -> WindowSpec:
+    return rows.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def positions(df: DataFrame, order: Sequence[Column | str], out: str = "position") -> DataFrame:
+    """Add the 0-based position of each row in ``order`` over the whole table."""
+    rows = sorted_rows(df, order)
+    sizes = rows.groupBy("_range").agg(F.count("*").alias("_n"))
+    starts = sizes.select("_range", F.coalesce(F.sum("_n").over(_before(Window.orderBy("_range"))), F.lit(0)).alias("_start"))
+    # One row per range of the sort, which the session's number of partitions bounds.
+    return rows.join(F.broadcast(starts), "_range").select((F.col("_start") + F.col("_place")).alias(out), *df.columns)
+
+
+def slice_rows(df: DataFrame, order: Sequence[Column | str], start: int = 0, end: int | None = None, out: str = "position") -> DataFrame:
+    """The rows from position ``start`` up to, not including, ``end``, with their positions.
+
+    Negative numbers count back from the end; places outside the table give no rows.
+    """
+    placed = positions(df, order, out)
+    if start < 0 or (end is not None and end < 0):
+        start, end, _ = slice(start, end).indices(placed.count())
+    rows = placed.where(F.col(out) >= start)
+    return rows if end is None else rows.where(F.col(out) < end)
+
 
-def running_totals(
-    df: DataFrame,
-    key: str,
-    weights: dict[str, Column],
-    buckets: int = 64,
-    tiebreak: list[str] | None = None,
-) -> DataFrame:
-    """Add, for each ``out: weight``, the sum of ``weight`` over all rows strictly before each row.
+def running_totals(df: DataFrame, order: Sequence[Column | str], weights: dict[str, Column], within: Sequence[str] = ()) -> DataFrame:
+    """Add, for each ``out: weight``, the sum of ``weight`` over all rows before each row.
 
-    Rows are ordered by ``key`` (numeric), then by ``tiebreak`` columns.  Rows
-    with equal key stay in one range, so ties are ordered by the tiebreak.
-    All running sums share one sketch, one window pass and one offset table.
+    With ``within``, sums start anew for each combination of these columns,
+    which must not be NULL; such a group may be as large as the table.
+    ``<out>_total`` holds the sum over the whole group.
     """
-    order = [F.col(key)] + [F.col(c) for c in (tiebreak or [])]
-    probs = [i / buckets for i in range(1, buckets)]
-    # The cut points are ``buckets - 1`` numbers: collecting them is metadata.
-    cuts = df.select(F.percentile_approx(F.col(key), probs, 10000)).first()[0] if probs else None
-    if cuts:
-        bounds = F.array(*[F.lit(c) for c in sorted(set(cuts))])
-        bucket = F.size(F.filter(bounds, lambda b: b <= F.col(key)))
-    else:
-        bucket = F.lit(0)
     names = list(weights)
-    tagged = df.withColumn("_bucket", bucket.cast("int"))
-    for i, name in enumerate(names):
-        tagged = tagged.withColumn(f"_w{i}", weights[name].cast("bigint"))
-    inside = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = tagged
-    for i in range(len(names)):
-        local = local.withColumn(f"_before{i}", F.coalesce(F.sum(f"_w{i}").over(inside), F.lit(0)))
-    # One row per bucket: at most ``buckets`` rows, safe to broadcast.
-    totals = tagged.groupBy("_bucket").agg(*[F.sum(f"_w{i}").alias(f"_t{i}") for i in range(len(names))])
-    preceding = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_bucket", *[F.coalesce(F.sum(f"_t{i}").over(preceding), F.lit(0)).alias(f"_off{i}") for i in range(len(names))]
+    rows = sorted_rows(df.withColumns({f"_w{i}": weights[n].cast("bigint") for i, n in enumerate(names)}), [*within, *order])
+    inside = _before(Window.partitionBy("_range", *within).orderBy("_place"))
+    group = Window.partitionBy(*within)
+    sums = rows.groupBy("_range", *within).agg(*[F.sum(f"_w{i}").alias(f"_s{i}") for i in range(len(names))])
+    starts = sums.select(
+        "_range", *within,
+        *[F.coalesce(F.sum(f"_s{i}").over(_before(group.orderBy("_range"))), F.lit(0)).alias(f"_before{i}") for i in range(len(names))],
+        *[F.sum(f"_s{i}").over(group).alias(f"{n}_total") for i, n in enumerate(names)],
     )
-    out = local.join(F.broadcast(offsets), "_bucket")
-    for i, name in enumerate(names):
-        out = out.withColumn(name, (F.col(f"_off{i}") + F.col(f"_before{i}")).cast("bigint"))
-    helpers = ["_bucket"] + [f"{p}{i}" for i in range(len(names)) for p in ("_w", "_before", "_off")]
-    return out.drop(*helpers)
+    for i, n in enumerate(names):
+        rows = rows.withColumn(n, F.coalesce(F.sum(f"_w{i}").over(inside), F.lit(0)))
+    joined = rows.join(starts, ["_range", *within])
+    totals = [(F.col(n) + F.col(f"_before{i}")).alias(n) for i, n in enumerate(names)]
+    return joined.select(*df.columns, *totals, *[f"{n}_total" for n in names])
 
 
 def dense_positions(df: DataFrame, key: str, out: str = "position", width: int = 1_000_000) -> DataFrame:
@@ -72,7 +93,7 @@ def dense_positions(df: DataFrame, key: str, out: str = "position", width: int =
     """
 
     def below(rows: WindowSpec) -> Column:
-        return F.coalesce(F.sum("_n").over(rows.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        return F.coalesce(F.sum("_n").over(_before(rows)), F.lit(0))
 
     placed = df.withColumn("_stretch", F.expr(f"`{key}` div {width}"))
     sizes = placed.groupBy("_stretch").agg(F.count("*").alias("_n")).withColumn("_upper", F.expr(f"_stretch div {width}"))

@@ -1,30 +1,20 @@
-"""CSV inputs: header files with quoted fields, ragged rows, other charsets, listings."""
+"""CSV and list inputs: header files with quoted fields, ragged rows, other charsets, texts that hold CSV."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import whitespace_trim
-
 # Spark's charset names for common aliases of Latin-1.
 CHARSET_ALIASES = {"latin-1": "ISO-8859-1", "latin1": "ISO-8859-1", "iso-8859-1": "ISO-8859-1"}
 
 
-def _reader(spark: SparkSession, schema, sep: str, encoding: str | None, null_values: Sequence[str]):
+def _reader(spark: SparkSession, sep: str, encoding: str | None):
     reader = spark.read.option("header", True).option("escape", '"').option("sep", sep)
-    if encoding:
-        reader = reader.option("encoding", CHARSET_ALIASES.get(encoding.lower(), encoding))
-    for marker in null_values:
-        reader = reader.option("nullValue", marker)
-    if schema is None:
-        reader = reader.option("inferSchema", False)
-    else:
-        reader = reader.schema(schema)
-    return reader
+    return reader.option("encoding", CHARSET_ALIASES.get(encoding.lower(), encoding)) if encoding else reader
 
 
 def csv_scan(
@@ -40,15 +30,27 @@ def csv_scan(
     """Header CSV with quoted fields (doubled quotes escape a quote).
 
     Without a schema every column is a string, to be profiled and cast
-    later; with one, values are typed on read.  ``columns`` selects a subset
-    (the parser skips the others) and ``limit`` keeps the first rows.
+    later; with one, values are typed, and those that don't fit are NULL.
+    Fields equal to any of ``null_values`` are NULL.  ``columns`` selects a
+    subset (the parser skips the others) and ``limit`` keeps the first rows.
     """
-    df = _reader(spark, schema, sep, encoding, null_values).csv(path)
-    if columns:
-        df = df.select(*columns)
-    if limit is not None:
-        df = df.limit(limit)
-    return df
+    reader = _reader(spark, sep, encoding)
+    if schema is None:
+        df = reader.csv(path)
+        types = {}
+    else:
+        fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+        df = reader.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in fields])).csv(path)
+        types = {f.name: f.dataType for f in fields}
+    df = df.select(*columns) if columns else df
+
+    def value(name: str) -> Column:
+        text = F.col(f"`{name}`")
+        text = F.when(~text.isin(*null_values), text) if null_values else text
+        return text.try_cast(types.get(name, T.StringType())).alias(name)
+
+    df = df.select(*map(value, df.columns))
+    return df if limit is None else df.limit(limit)
 
 
 def drop_ragged_rows(spark: SparkSession, path: str, sep: str = ",", encoding: str | None = None) -> DataFrame:
@@ -58,33 +60,35 @@ def drop_ragged_rows(spark: SparkSession, path: str, sep: str = ",", encoding: s
     too few or too many fields.  Parser column pruning is turned off so that
     every row is checked whatever columns a query later selects.
     """
-    header = spark.read.option("sep", sep).option("header", True).csv(path).columns
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    reader = (
-        spark.read.schema(schema).option("header", True).option("escape", '"').option("sep", sep)
-        .option("mode", "DROPMALFORMED").option("columnPruning", False)
-    )
-    if encoding:
-        reader = reader.option("encoding", CHARSET_ALIASES.get(encoding.lower(), encoding))
-    return reader.csv(path)
-
-
-def listing_scan(spark: SparkSession, path: str) -> DataFrame:
-    """A pipe-delimited exchange listing with a header, as all-string columns.
-
-    Symbols are trimmed and upper-cased; blank symbols and the trailing
-    'File Creation Time' footer are dropped.
+    header = _reader(spark, sep, encoding).csv(path).columns
+    reader = _reader(spark, sep, encoding).schema(T.StructType([T.StructField(c, T.StringType()) for c in header]))
+    return reader.option("mode", "DROPMALFORMED").option("columnPruning", False).csv(path)
+
+
+def listed_key(line: Column) -> Column:
+    """The key on one line of a plain list, trimmed and upper-cased by Unicode rules.
+
+    NULL for a blank line and for a comment, whose very first character is '#'.
     """
-    rows = spark.read.option("header", True).option("sep", "|").csv(path)
-    symbol = F.upper(whitespace_trim(F.col("Symbol")))
-    return rows.withColumn("Symbol", symbol).where(
-        symbol.isNotNull() & (symbol != "") & ~symbol.startswith("FILE CREATION")
-    )
+    key = F.upper(F.regexp_replace(line, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", ""))
+    return F.when(~line.startswith("#") & (key != ""), key)
 
 
 def key_list_scan(spark: SparkSession, path: str) -> DataFrame:
-    """One key per line: trimmed, upper-cased; blank lines and '#' lines skipped."""
-    lines = spark.read.text(path)
-    return lines.where(~F.col("value").startswith("#")).select(
-        F.upper(whitespace_trim(F.col("value"))).alias("key")
-    ).where(F.col("key") != "")
+    """The keys of a text file with one per line."""
+    return spark.read.text(path).select(listed_key(F.col("value")).alias("key")).where(F.col("key").isNotNull())
+
+
+def csv_records(text: Column) -> Column:
+    """The records of a CSV text as an array; empty lines are none.
+
+    A quoted part may hold line breaks; a doubled quote is two quoted parts side by side.
+    """
+    return F.regexp_extract_all(text, F.lit(r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+")++'), F.lit(0))
+
+
+def csv_fields(record: Column) -> Column:
+    """The fields of a CSV record as an array, without their quotes."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(r',((?:[^",]++|"[^"]*+")*+)'), F.lit(1))
+    inside = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(fields, lambda f: F.when(F.startswith(f, F.lit('"')), inside(f)).otherwise(f))

@@ -1,41 +1,45 @@
-"""Guessing the text encoding of raw files, to choose how to read them.
+"""Text of raw files whose encoding nobody wrote down.
 
-Each file is read once as bytes.  A byte-order mark or a high share of NUL
-bytes marks UTF-16; bytes that form valid UTF-8 mark UTF-8; anything else
-falls back to Latin-1, which can decode every byte.
+Files come as rows with their whole content, as Spark's ``binaryFile`` source
+reads a folder.  A byte-order mark means UTF-16, valid UTF-8 is taken as such,
+and everything else is read as Latin-1, which can decode any byte.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Charset names Spark's readers accept for each label.
-READ_CHARSET = {"UTF-16": "UTF-16", "UTF-8": "UTF-8", "Latin-1": "ISO-8859-1"}
-
-
-def encoding_audit(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """(path, bytes, nul_share, encoding) for every file below ``path``."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(path)
-    head = F.hex(F.substring("content", 1, 3))
-    text = F.col("content").cast("string")
-    nuls = F.length(text) - F.length(F.replace(text, F.lit("\u0000"), F.lit("")))
-    nul_share = F.try_divide(nuls.cast("double"), F.when(F.length(text) > 0, F.length(text)))
-    label = (
-        F.when(head.startswith("FFFE") | head.startswith("FEFF"), F.lit("UTF-16"))
-        .when(F.coalesce(nul_share, F.lit(0.0)) > 0.2, F.lit("UTF-16"))
-        .when(F.is_valid_utf8(text), F.lit("UTF-8"))
+
+def encoding_of(content: Column) -> Column:
+    """'UTF-16', 'UTF-8' or 'Latin-1'."""
+    mark = F.hex(F.substring(content, 1, 2))
+    return (
+        F.when(mark.isin("FFFE", "FEFF"), F.lit("UTF-16"))
+        .when(F.is_valid_utf8(content.cast("string")), F.lit("UTF-8"))
         .otherwise(F.lit("Latin-1"))
     )
-    return files.select("path", F.col("length").alias("bytes"), nul_share.alias("nul_share"), label.alias("encoding"))
 
 
-def read_csv_as(spark: SparkSession, path: str, encoding: str, schema=None) -> DataFrame:
-    """Read CSV files with a header in the charset for an audit label."""
-    reader = spark.read.option("header", True).option("escape", '"').option("encoding", READ_CHARSET[encoding])
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+def text_of(content: Column, encoding: Column) -> Column:
+    """The content decoded by its label, without a leading byte-order mark."""
+    text = (
+        F.when(encoding == "UTF-16", F.decode(content, "UTF-16"))
+        .when(encoding == "UTF-8", content.cast("string"))
+        .otherwise(F.decode(content, "ISO-8859-1"))
+    )
+    return F.regexp_replace(text, "^\\x{FEFF}", "")
+
+
+def encoding_audit(files: DataFrame, name: str = "file_name", content: str = "content") -> DataFrame:
+    """(name, bytes, nul_share, encoding) of every file.
+
+    Many NUL bytes in a file that is not labelled UTF-16 suggest that its
+    byte-order mark is missing.
+    """
+    size, text = F.octet_length(content), F.col(content).cast("string")
+    nuls = size - F.octet_length(F.replace(text, F.lit("\u0000"), F.lit("")))
+    return files.select(
+        name, size.cast("bigint").alias("bytes"), F.try_divide(nuls, F.nullif(size, F.lit(0))).alias("nul_share"),
+        encoding_of(F.col(content)).alias("encoding"),
+    )

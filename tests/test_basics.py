@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.formatting import as_currency, as_multiple, as_percent, caseless_capture, first_field, full_name
 from tablewright.operators import basics
-from tablewright.sources.csv import csv_scan, drop_ragged_rows, key_list_scan, listing_scan
+from tablewright.sources.csv import csv_scan, drop_ragged_rows, key_list_scan
 
 
 def write_text(name: str, text: str, encoding: str = "utf-8") -> str:
@@ -34,14 +34,16 @@ def test_quoted_fields_and_latin1(spark):
     assert [r["price"] for r in typed.collect()] == [5]
 
 
-def test_listing_and_key_list(spark):
-    # Made-up listing rows for the test.
-    listing = write_text(
-        "l.txt", "Symbol|Security Name|Test Issue|ETF\n aapl |Apple|N|N\n|blank|N|N\nFile Creation Time: 0101|||\n"
-    )
-    assert [r["Symbol"] for r in listing_scan(spark, listing).collect()] == ["AAPL"]
-    keys = write_text("k.txt", "msft\n# comment\n\n  ibm  \n")
-    assert [r["key"] for r in key_list_scan(spark, keys).collect()] == ["MSFT", "IBM"]
+def test_all_null_markers_and_an_encoded_header(spark):
+    path = write_text("n.csv", "name,größe\nn/a,1\n-,x\nok,\n?,n/a\n", encoding="latin-1")
+    rows = csv_scan(spark, path, schema="name string, `größe` int", encoding="latin-1", null_values=["n/a", "-", "?"]).collect()
+    assert [tuple(r) for r in rows] == [(None, 1), (None, None), ("ok", None), (None, None)]
+    assert drop_ragged_rows(spark, path, encoding="latin-1").columns == ["name", "größe"]
+
+
+def test_key_list(spark):
+    keys = write_text("k.txt", "msft\n# comment\n\n  ibm  \n # note\n\u2003stra\u00dfe\t\r\n")
+    assert [r["key"] for r in key_list_scan(spark, keys).collect()] == ["MSFT", "IBM", "# NOTE", "STRASSE"]
 
 
 def test_dedupe_keep_max_takes_earliest_tie(spark):
@@ -59,11 +61,8 @@ def test_filters(spark):
     assert basics.drop_nulls(df).count() == 3
 
 
-def test_slices_unions_and_censuses(spark):
+def test_censuses(spark):
     df = spark.createDataFrame([(i, i % 3) for i in range(10)], "id int, g int")
-    assert [r["id"] for r in basics.slice_rows(df, ["id"], 2, 5).collect()] == [2, 3, 4]
-    both = basics.union_batches([df, df.select("id")])
-    assert both.count() == 20 and both.where(F.col("g").isNull()).count() == 10
     census = basics.duplicate_census(df, "g").collect()[0]
     assert (census["distinct_keys"], census["surplus_rows"]) == (3, 7)
     dominant = basics.dominant_group_means(df, "g", ["id"], 0.3).collect()
@@ -118,12 +117,7 @@ def test_term_and_flag_cleaning(spark):
     assert got == [(36, True), (60, False), (None, None), (None, None)]
 
 
-def test_pivot_grid_and_numeric_quarantine(spark):
-    df = spark.createDataFrame(
-        [("d1", "A", 1.0), ("d1", "B", 2.0), ("d2", "A", None), ("d3", "B", 5.0)], "d string, t string, v double"
-    )
-    wide = basics.pivot_grid(df, "d", "t", "v", ["A", "B"], drop_empty_rows=True)
-    assert sorted(tuple(r) for r in wide.collect()) == [("d1", 1.0, 2.0), ("d3", None, 5.0)]
+def test_numeric_quarantine(spark):
     ids = spark.createDataFrame([("12",), (" 7 ",), ("x1",), (None,)], "id string")
     kept, bad = basics.quarantine_non_numeric(ids, "id")
     assert (kept.count(), bad.count()) == (2, 2)
