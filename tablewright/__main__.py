@@ -18,8 +18,9 @@ import sys
 from pyspark.sql import SparkSession
 
 PLAN_MODULES = [
-    "plans.apps", "plans.cars", "plans.catalogue", "plans.census", "plans.corpus", "plans.crime", "plans.deals",
-    "plans.forum", "plans.loans", "plans.prices", "plans.reads", "plans.sessions", "plans.stores",
+    "plans.apps", "plans.captures", "plans.cars", "plans.catalogue", "plans.catalogue_files", "plans.census", "plans.corpus",
+    "plans.crime", "plans.deals", "plans.degrees", "plans.forum", "plans.loans", "plans.prices", "plans.reads", "plans.risk",
+    "plans.sessions", "plans.stores",
     "streaming.keyword_stream", "streaming.hourly_stream", "streaming.price_upsert",
 ]
 

@@ -38,15 +38,13 @@ def typed_ads(raw: DataFrame) -> DataFrame:
     """Numeric price and odometer_km; unused columns dropped; nothing filtered.
 
     A price or odometer reading that is not an integer after removing '$',
-    ',' and 'km' stops the job.
+    ',' and 'km' stops the job.  The price depends on the odometer's check, so
+    that a filter on prices cannot skip it.
     """
-    return (
-        raw.drop(*DROPPED)
-        .withColumn("price", clean_number(F.col("price"), [",", "$"], "price"))
-        .withColumn("odometer_km", clean_number(F.col("odometer"), [",", "km"], "odometer"))
-        .drop("odometer")
-        .select(*CLEAN_COLUMNS)
-    )
+    odometer = clean_number(F.col("odometer"), [",", "km"], "odometer")
+    price = clean_number(F.col("price"), [",", "$"], "price")
+    checked = F.when(F.col("odometer").isNull() | odometer.isNotNull(), price)
+    return raw.drop(*DROPPED).withColumns({"price": checked, "odometer_km": odometer}).select(*CLEAN_COLUMNS)
 
 
 def in_price_range() -> Column:
@@ -65,7 +63,8 @@ def not_after_cutoff() -> Column:
 
 
 def clean_ads(raw: DataFrame) -> DataFrame:
-    return typed_ads(raw).where(in_price_range()).where(in_year_range()).where(not_after_cutoff())
+    """Plausible ads.  The price comes first in one condition, so no other filter spares an ad the checks."""
+    return typed_ads(raw).where(F.when(in_price_range(), in_year_range() & not_after_cutoff()))
 
 
 def write_clean_ads(spark: SparkSession, data_dir: str, path: str) -> None:

@@ -8,10 +8,10 @@ have been dropped on the JVM side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import count_lines, split_lines
+from ..functions.text import count_lines, fold_case, split_lines
 from ..operators.search import grep_pages, keyword_in_context, matching_line_count, occurrences, page_lines
 from ..session import fresh_dir
 from ..sources.reports import read_report_csv, write_report_csv
@@ -52,6 +52,41 @@ def corpus_size_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_totals(corpus_size(spark, data_dir))
 
 
+def page_words(html: Column) -> Column:
+    """All words of a page as an array: runs of letters, marks and digits outside tags, in lower case.
+
+    A tag reaches from '<' to the next '>'; a '<' without one is text.
+    """
+    words = F.regexp_extract_all(F.regexp_replace(html, "<[^>]*+>", " "), F.lit(r"[\p{L}\p{M}\p{N}]++"), F.lit(0))
+    return F.transform(words, fold_case)
+
+
+def word_index(page_rows: DataFrame) -> DataFrame:
+    """(word, file, occurrences, pages, weight) for every word of every page.
+
+    The weight is high for words that stand often in the page and on few others.
+    """
+    total = page_rows.select(F.count("*")).scalar()
+    counts = page_rows.select(F.explode(page_words(F.col("html"))).alias("word"), F.col("file_name").alias("file"))
+    counts = counts.groupBy("word", "file").agg(F.count("*").alias("occurrences"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("pages"))
+    return counts.join(spread, "word").select(
+        "word", "file", "occurrences", "pages", (F.col("occurrences") * F.log(total / F.col("pages"))).alias("weight")
+    )
+
+
+def write_word_index(index: DataFrame, path: str) -> None:
+    """Write the index sorted by word, so that a search for a few words reads little of it."""
+    index.repartitionByRange("word", "file").sortWithinPartitions("word", "file").write.parquet(path)
+
+
+def corpus_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the weighted word index of the corpus, and return it as searches read it."""
+    path = fresh_dir(spark, "word-index")
+    write_word_index(word_index(pages(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
 def grep_lines(spark: SparkSession, data_dir: str, needle: str = DEFAULT_NEEDLE) -> DataFrame:
     """Per page, the numbers of lines containing ``needle`` exactly."""
     return grep_pages(pages(spark, data_dir), needle, caseless=False)

@@ -1,40 +1,91 @@
-"""Degree shares by field of study: women's share, men's complement, field group.
+"""Women's share of degrees by field of study: yearly shares and how they changed.
 
-The input is a wide table: one row per year, one column per field holding
-women's percentage of that field's degrees.
+The input is a wide table with one row per school and year and one column per
+field, holding women's percentage of that field's degrees.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Fields of study grouped as in the degree-share study: STEM, liberal arts, other.
-DEGREE_GROUPS = {
-    "stem": ["Psychology", "Biology", "Math and Statistics", "Physical Sciences", "Computer Science", "Engineering"],
-    "liberal_arts": ["Foreign Languages", "English", "Communications and Journalism", "Art and Performance",
-                     "Social Sciences and History"],
-    "other": ["Health Professions", "Public Administration", "Education", "Agriculture", "Business", "Architecture"],
+from ..sources.tables import read_table
+
+# Fields of study by group; all others are in the group 'other'.
+FIELD_GROUPS = {
+    "STEM": ["psychology", "biology", "math_and_statistics", "physical_sciences", "computer_science", "engineering"],
+    "liberal arts": ["foreign_languages", "english", "communications_and_journalism", "art_and_performance", "social_sciences_and_history"],
 }
 
 
-def field_groups(groups: dict[str, list[str]]) -> dict[str, str]:
-    return {field: group for group, fields in groups.items() for field in fields}
+def field_group(field: Column) -> Column:
+    group = F.lit("other")
+    for name, fields in FIELD_GROUPS.items():
+        group = F.when(field.isin(fields), F.lit(name)).otherwise(group)
+    return group
 
 
-def complement_shares(wide: DataFrame, id_col: str = "year", groups: dict[str, list[str]] | None = None) -> DataFrame:
-    """Long form (id, field, women, men, field_group) with men = 100 - women.
+def yearly_shares(schools: DataFrame) -> DataFrame:
+    """(field, year, share): the mean percentage of all schools, to 6 places; years without any are left out.
 
-    Fields without a value in a row are left out.  The group lookup is a literal map built from the (fixed, small) field
-    list, so no join is needed; fields outside every group get NULL.
+    Repeated rows of a school and year are copies and count once.
     """
-    lookup = field_groups(groups or DEGREE_GROUPS)
-    fields = [c for c in wide.columns if c != id_col]
-    long = wide.select(
-        id_col, *[F.col(c).cast("double").alias(c) for c in fields]
-    ).unpivot([id_col], fields, "field", "women").where(F.col("women").isNotNull())
-    mapping = F.create_map(*[x for k, v in lookup.items() for x in (F.lit(k), F.lit(v))])
-    return long.select(
-        id_col, "field", "women", (F.lit(100.0) - F.col("women")).alias("men"),
-        F.try_element_at(mapping, F.col("field")).alias("field_group"),
+    fields = [c for c in schools.columns if c not in ("school_id", "year")]
+    long = schools.dropDuplicates(["school_id", "year"]).unpivot(["year"], fields, "field", "share")
+    return long.where(F.col("share").isNotNull()).groupBy("field", "year").agg(F.round(F.avg("share"), 6).alias("share"))
+
+
+def degree_share_complement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and field: women's share, men's share, and the field's group."""
+    shares = yearly_shares(read_table(spark, data_dir, "degree_shares"))
+    men = F.round(100 - F.col("share"), 6).alias("men")
+    return shares.select("year", "field", F.col("share").alias("women"), men, field_group(F.col("field")).alias("field_group"))
+
+
+def gap_trends(shares: DataFrame) -> DataFrame:
+    """Per field: its first and last share, and the year since when it has been 50 or more throughout."""
+    low = F.max(F.when(F.col("share") < 50, F.col("year"))).over(Window.partitionBy("field"))
+    return shares.withColumn("last_low", low).groupBy("field").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.min_by("share", "year").alias("first_share"), F.max_by("share", "year").alias("last_share"),
+        F.min(F.when(F.col("last_low").isNull() | (F.col("year") > F.col("last_low")), F.col("year"))).alias("half_since"),
+    )
+
+
+def degree_gap_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How women's share changed in each field, and since when they have earned at least half."""
+    trends = gap_trends(yearly_shares(read_table(spark, data_dir, "degree_shares")))
+    return trends.select(
+        "field", field_group(F.col("field")).alias("field_group"), "first_year", "last_year", "first_share", "last_share", "half_since"
     )
+
+
+# --------------------------------------------------------------------------
+# SQL stating the same results (DuckDB dialect)
+
+_SHARES_SQL = """
+shares AS (
+  SELECT field, year, round(avg(share), 6) AS share
+  FROM (UNPIVOT (SELECT DISTINCT * FROM degree_shares) ON COLUMNS(* EXCLUDE (school_id, year)) INTO NAME field VALUE share)
+  GROUP BY field, year),
+grouped AS (
+  SELECT *, CASE WHEN field IN ('psychology', 'biology', 'math_and_statistics', 'physical_sciences', 'computer_science',
+                                'engineering') THEN 'STEM'
+                 WHEN field IN ('foreign_languages', 'english', 'communications_and_journalism', 'art_and_performance',
+                                'social_sciences_and_history') THEN 'liberal arts'
+                 ELSE 'other' END AS field_group
+  FROM shares)
+"""
+
+DEGREE_SHARE_COMPLEMENT_SQL = f"""
+WITH {_SHARES_SQL} SELECT year, field, share AS women, round(100 - share, 6) AS men, field_group FROM grouped
+"""
+
+DEGREE_GAP_TRENDS_SQL = f"""
+WITH {_SHARES_SQL}
+SELECT field, field_group, min(year) AS first_year, max(year) AS last_year, arg_min(share, year) AS first_share,
+       arg_max(share, year) AS last_share,
+       (SELECT min(g.year) FROM grouped g WHERE g.field = grouped.field
+          AND NOT EXISTS (SELECT 1 FROM grouped l WHERE l.field = g.field AND l.year >= g.year AND l.share < 50)) AS half_since
+FROM grouped GROUP BY field, field_group
+"""

@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_us_timestamp
+from ..operators import sequence
 from ..operators.ranking import top_k
 from ..operators.shares import frequency_table
 from ..session import fresh_dir
 from ..sources.tables import read_table
 
 POST_COLUMNS = ["post_id", "title", "url", "num_points", "num_comments", "author", "created_at"]
+# The posts with the most comments first.
+MOST_DISCUSSED = {"num_comments": "desc", "post_id": "asc"}
 
 
 def post_type(title: Column) -> Column:
@@ -66,6 +69,17 @@ def forum_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts(spark, data_dir).where(F.col("created").isNull()).select(*POST_COLUMNS)
 
 
+def slice_rows(
+    spark: SparkSession, data_dir: str, order: dict[str, str] = MOST_DISCUSSED, start: int = 0, end: int | None = None
+) -> DataFrame:
+    """Raw posts from position ``start`` up to ``end``, to look at the head, the tail or a stretch.
+
+    ``order`` maps columns to 'asc' or 'desc'; NULL comes last either way.
+    """
+    by = [F.col(c).desc_nulls_last() if way == "desc" else F.col(c).asc_nulls_last() for c, way in order.items()]
+    return sequence.slice_rows(read_table(spark, data_dir, "forum_posts").select(*POST_COLUMNS), by, start, end)
+
+
 def write_posts_table(spark: SparkSession, data_dir: str, path: str, quarantine_path: str) -> None:
     """Write the typed posts and the quarantined raw rows as two Parquet tables."""
     dated_posts(spark, data_dir).write.mode("errorifexists").parquet(path)
@@ -164,3 +178,9 @@ WITH {_POSTS_SQL}
 SELECT CAST(created AS DATE) AS day, count(*) AS posts, count(*) * 1.0 / (SELECT count(*) FROM p) AS share
 FROM p GROUP BY 1
 """
+
+SLICE_ROWS_SQL = """
+SELECT row_number() OVER (ORDER BY num_comments DESC NULLS LAST, post_id ASC NULLS LAST) - 1 AS position,
+       post_id, title, url, num_points, num_comments, author, created_at
+FROM forum_posts
+"""

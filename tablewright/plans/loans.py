@@ -190,6 +190,21 @@ def coded_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_with_codes(rows, category_codes(rows, CATEGORY_COLUMNS), CATEGORY_COLUMNS)
 
 
+def vintages(typed: DataFrame) -> DataFrame:
+    """Per issue year and grade: volume, mean rate, and the share charged off among the loans that have ended."""
+    repaid, lost = F.col("repaid"), F.col("charged_off")
+    return typed.groupBy(F.year("issue_d").alias("issue_year"), "grade").agg(
+        F.count("*").alias("loans"), F.sum("loan_amnt").alias("amount"), F.avg("int_rate").alias("mean_int_rate"),
+        F.count_if(F.col("loan_status") == "Fully Paid").alias("repaid"),
+        F.count_if(F.col("loan_status") == "Charged Off").alias("charged_off"),
+    ).withColumn("charge_off_rate", F.try_divide(lost, repaid + lost))
+
+
+def loan_vintage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the loans of each issue year and grade turned out."""
+    return vintages(typed_loans(read_table(spark, data_dir, "loan_records")))
+
+
 # --------------------------------------------------------------------------
 # SQL stating the same results (DuckDB dialect)
 
@@ -316,3 +331,12 @@ LOAN_CATEGORY_CODES_SQL = " UNION ALL ".join(
               WHERE NOT ({_SPACER}) AND {c} IS NOT NULL GROUP BY {c})"""
     for c in CATEGORY_COLUMNS
 )
+
+LOAN_VINTAGE_REPORT_SQL = f"""
+WITH {_TYPED_SQL}
+SELECT CAST(year(issue_d) AS INTEGER) AS issue_year, grade, count(*) AS loans, sum(loan_amnt) AS amount, avg(int_rate) AS mean_int_rate,
+       count(*) FILTER (WHERE loan_status = 'Fully Paid') AS repaid, count(*) FILTER (WHERE loan_status = 'Charged Off') AS charged_off,
+       count(*) FILTER (WHERE loan_status = 'Charged Off')
+         / nullif(count(*) FILTER (WHERE loan_status IN ('Fully Paid', 'Charged Off')), 0) AS charge_off_rate
+FROM typed GROUP BY 1, 2
+"""

@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import whitespace_trim
-from ..operators.basics import pivot_grid
 from ..operators.latest import latest_per_key
 from ..operators.ranking import both_ends, top_k, top_n_per_group
-from ..operators.sequence import running_totals
 from ..session import checkpoint_root, fresh_dir
 from ..sources.keyed_csv import read_keyed_csv, write_keyed_csv
 from ..sources.tables import read_table, table_path
@@ -67,6 +65,11 @@ def bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_bars(read_price_bars(spark, data_dir))
 
 
+def bars_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same bars dealt out by ticker first, which later steps per ticker reuse: one shuffle in all."""
+    return latest_bars(read_price_bars(spark, data_dir).repartition("ticker"))
+
+
 def write_price_table(bar_rows: DataFrame, path: str) -> None:
     """Write bars as a Parquet table partitioned by ticker.
 
@@ -179,19 +182,19 @@ def price_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_price_table(spark, path)
 
 
-def returns_of(bar_rows: DataFrame) -> DataFrame:
-    """Day-over-day return of adj_close within each ticker's own bars."""
+def returns_of(bar_rows: DataFrame, *also: Column | str) -> DataFrame:
+    """Day-over-day return of adj_close within each ticker's own bars, and the columns ``also``."""
     w = Window.partitionBy("ticker").orderBy("trade_date")
     prev = F.lag("adj_close").over(w)
     return bar_rows.select(
         "ticker", "trade_date",
-        (F.try_divide(F.col("adj_close"), F.when(prev != 0, prev)) - 1).alias("daily_return"),
+        (F.try_divide(F.col("adj_close"), F.when(prev != 0, prev)) - 1).alias("daily_return"), *also,
     )
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """adj_close over the previous bar's adj_close, minus 1, per ticker."""
-    return returns_of(bars(spark, data_dir))
+    return returns_of(bars_by_ticker(spark, data_dir))
 
 
 def volume_leaders(bar_rows: DataFrame, n: int = 1) -> DataFrame:
@@ -247,17 +250,11 @@ def nearest_trading_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar day from the first to the last trading day, mapped to the
     nearest trading day (the earlier on ties).
 
-    Distinct trading days are numbered with the bucketed running count, and
-    each day finds the next one by an equi-join on number + 1; each trading
-    day then generates the calendar days up to the next one, so probes are
-    produced in parallel and never compared pairwise.
+    Each trading day, of which there are about 250 a year, finds the next one
+    and generates the calendar days up to it, so no days are compared pairwise.
     """
-    days = read_price_bars(spark, data_dir).select("trade_date").distinct().withColumn(
-        "_day_no", F.datediff("trade_date", F.lit("1970-01-01").cast("date"))
-    )
-    ranked = running_totals(days, "_day_no", {"_rank": F.lit(1)})
-    following = ranked.select((F.col("_rank") - 1).alias("_rank"), F.col("trade_date").alias("next_day"))
-    nxt = ranked.join(following, "_rank", "left")
+    days = read_price_bars(spark, data_dir).select("trade_date").distinct()
+    nxt = days.withColumn("next_day", F.lead("trade_date").over(Window.orderBy("trade_date")))
     span_end = F.coalesce(F.date_sub(F.col("next_day"), 1), F.col("trade_date"))
     probes = nxt.select("trade_date", "next_day", F.explode(F.sequence("trade_date", span_end)).alias("probe_date"))
     to_prev = F.datediff("probe_date", "trade_date")
@@ -388,14 +385,13 @@ def split_factor_check(spark: SparkSession, data_dir: str, k: int = 3, max_span:
 
 
 def close_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per trading date, one close column per ticker (tickers sorted).
+    """One row per trading date with all closes of the day, by ticker in alphabetical order.
 
-    The distinct tickers are collected to name the columns; that list is
-    metadata, bounded by the number of listed securities.
+    ``closes`` is a map, so ``closes['ABCDE']`` is that ticker's column, and a
+    new ticker changes neither the schema nor the plan.
     """
-    bar_rows = bars(spark, data_dir)
-    tickers = [r[0] for r in bar_rows.select("ticker").distinct().orderBy("ticker").collect()]
-    return pivot_grid(bar_rows, "trade_date", "ticker", "close", tickers)
+    day = F.sort_array(F.collect_list(F.struct("ticker", "close")))
+    return bars(spark, data_dir).groupBy("trade_date").agg(F.map_from_entries(day).alias("closes"))
 
 
 def export_records(bar_rows: DataFrame) -> DataFrame:

@@ -84,6 +84,22 @@ def read_overall_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     return tested.withColumn("reject", F.col("p_value") < 0.05)
 
 
+def cycle_counts(strands: DataFrame, strand: str = "sense") -> DataFrame:
+    """How often each base stands at each cycle, a place in the strand from 1 on."""
+    letters = F.posexplode(F.split(strand, "")).alias("place", "letter")
+    placed = strands.select(letters).where(F.col("letter").isin(BASES))
+    counts = [F.count_if(F.col("letter") == b).alias(b.lower()) for b in BASES]
+    return placed.groupBy((F.col("place") + 1).alias("cycle")).agg(*counts)
+
+
+def read_cycle_composition(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Share of each base at every cycle of the run, with the test for equal shares."""
+    tested = composition_test(cycle_counts(reads_table(spark, data_dir).select("sense")))
+    n = F.col("a") + F.col("t") + F.col("c") + F.col("g")
+    tested = tested.select("cycle", n.alias("n"), *[(F.col(b) / n).alias(b) for b in "atcg"], "chi_square", chi_square_sf_3df(F.col("chi_square")).alias("p_value"))
+    return tested.withColumn("reject", F.col("p_value") < alpha)
+
+
 def trial_counts(reads: DataFrame) -> DataFrame:
     counted = with_base_counts(reads.select("trial_id", "gc_level", "sense"))
     return counted.groupBy("trial_id").agg(

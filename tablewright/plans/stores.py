@@ -14,7 +14,7 @@ travel through the big shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import year_month
@@ -161,10 +161,8 @@ def new_customer_share_by_month(payments: DataFrame) -> DataFrame:
     per_customer_month = payments.groupBy("o_custkey", "year_month").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")
     )
-    first = first_period(payments)
-    flagged = per_customer_month.join(first, "o_custkey").withColumn(
-        "is_new", F.col("year_month") == F.col("first_month")
-    )
+    first = F.min("year_month").over(Window.partitionBy("o_custkey"))
+    flagged = per_customer_month.withColumn("is_new", F.col("year_month") == first)
     monthly = flagged.groupBy("year_month").agg(
         F.sum("n").alias("payments"),
         F.sum("amount").alias("total"),
@@ -181,6 +179,27 @@ def new_customer_share_by_month(payments: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(payments: DataFrame) -> DataFrame:
+    """Customers by the month of their first payment, and how many of them pay in later months.
+
+    Payments shrink to one row per customer and month before a window over
+    those few rows finds the customer's first month.
+    """
+    months = payments.groupBy("o_custkey", "year_month").agg(F.sum("amount").alias("amount"))
+    months = months.withColumn("cohort", F.min("year_month").over(Window.partitionBy("o_custkey")))
+
+    def number(month: str) -> Column:
+        return F.expr(f"{month} div 100 * 12 + {month} % 100")
+
+    cohorts = months.groupBy("cohort", (number("year_month") - number("cohort")).cast("int").alias("months_since")).agg(
+        F.count("*").alias("customers"), F.sum("amount").cast("decimal(38,2)").alias("amount")
+    )
+    won = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return cohorts.withColumn("cohort_size", won).select(
+        "cohort", "months_since", "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention"), "amount"
+    )
+
+
 # --------------------------------------------------------------------------
 # Queries over the named tables
 
@@ -241,6 +260,11 @@ def first_month_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_period_rows(payments_from_orders(read_table(spark, data_dir, "orders")))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What winning a customer is worth: who still pays in the months after the first, and how much."""
+    return cohort_retention(payments_from_orders(read_table(spark, data_dir, "orders")))
+
+
 def new_customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly share of payments and amounts coming from first-time payers."""
     return new_customer_share_by_month(payments_from_orders(read_table(spark, data_dir, "orders")))
@@ -336,3 +360,14 @@ SELECT year_month,
          AS new_total_pct
 FROM m WHERE new_customers > 0
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH p AS (SELECT o_custkey AS c, year(o_orderdate) * 12 + month(o_orderdate) AS m,
+                  year(o_orderdate) * 100 + month(o_orderdate) AS ym, CAST(o_totalprice AS DECIMAL(18, 2)) AS amount
+           FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
+f AS (SELECT c, min(m) AS first_m, min(ym) AS cohort FROM p GROUP BY c),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY cohort)
+SELECT cohort, CAST(m - first_m AS INTEGER) AS months_since, count(DISTINCT c) AS customers, cohort_size,
+       count(DISTINCT c) / cohort_size AS retention, sum(amount) AS amount
+FROM p JOIN f USING (c) JOIN sizes USING (cohort) GROUP BY cohort, months_since, cohort_size
+"""

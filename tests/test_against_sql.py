@@ -5,13 +5,18 @@ import os
 
 import pytest
 
-from tablewright.plans import apps, cars, catalogue, census, corpus, crime, deals, forum, loans, prices, reads, sessions, stores
+from tablewright.plans import (
+    apps, captures, cars, catalogue, census, corpus, crime, deals, degrees, forum, loans, prices, reads, risk, sessions, stores,
+)
 from tablewright.streaming import hourly_stream, keyword_stream, price_upsert
 
 from .conftest import data_root
 from .oracle import diff_rows, duckdb_connection, spark_rows, sql_rows
 
-MODULES = [apps, cars, catalogue, census, corpus, crime, deals, forum, loans, prices, reads, sessions, stores, hourly_stream]
+MODULES = [
+    apps, captures, cars, catalogue, census, corpus, crime, deals, degrees, forum, loans, prices, reads, risk, sessions, stores,
+    hourly_stream,
+]
 
 
 def _pairs():

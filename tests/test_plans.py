@@ -7,11 +7,17 @@ import os
 
 import pytest
 
-from tablewright.plans import apps, cars, catalogue, census, corpus, crime, forum, loans, prices, reads, sessions, stores
+from tablewright.plans import (
+    apps, captures, cars, catalogue, catalogue_files, census, corpus, crime, deals, degrees, forum, loans, prices, reads, risk, sessions,
+    stores,
+)
 
 from .conftest import data_root
 
-MODULES = [apps, cars, catalogue, census, corpus, crime, forum, loans, prices, reads, sessions, stores]
+MODULES = [
+    apps, captures, cars, catalogue, catalogue_files, census, corpus, crime, deals, degrees, forum, loans, prices, reads, risk, sessions,
+    stores,
+]
 
 
 def plan_text(df) -> str:
