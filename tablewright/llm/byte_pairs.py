@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding with numpy.
 
-Texts are split into pieces by a pattern, and the distinct pieces of a batch
-are merged together: pieces of similar length form one padded matrix of
-token ids, and in each round every row merges its leftmost pair of minimum
-rank.  Ranks of pairs come from a hash table, and finished rows leave the
-matrix.
+Texts are split into pieces by a pattern, and the pieces not met before are
+merged together: pieces of similar length form one padded matrix of token ids,
+and in each round every row merges its leftmost pair of minimum rank.  Ranks of
+pairs come from a hash table, and finished rows leave the matrix.  A very long
+piece has a row of its own, in which a round merges all equal pairs that would
+come next one after the other.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -29,13 +31,19 @@ from tablewright.sources.tables import read_table
 # How this family of vocabularies splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = regex.compile(SPLIT)
-# Where a blank has text behind it.
-BLANK = re.compile(r"(?= \S)")
+# Three white-space characters with a blank in the middle belong together;
+# otherwise a blank begins a word, and no piece reaches across it.
+WIDE_GAP = re.compile(r"\s \s")
+WORD_GAP = re.compile(r"(?<=\S) ")
 # Rank of a pair that is no token.
 NONE = np.iinfo(np.int32).max
 
 # Characters of text whose pieces are merged together, which bounds memory.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 1_000_000
+# Words whose ids are kept from group to group, which bounds memory.
+KNOWN_WORDS = 200_000
+# Bytes from which a piece has a row of its own.
+LONG_PIECE = 256
 
 
 def parse_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
@@ -72,12 +80,18 @@ def joined(ids: np.ndarray, counts: np.ndarray, order: np.ndarray, sizes: np.nda
     return gather(ids, (np.cumsum(counts) - counts)[order], lengths), np.diff(ends[np.cumsum([0, *sizes])])
 
 
+def split_word(word: str) -> list[str]:
+    """The pieces of a text; letters behind a blank are one piece, which needs no search."""
+    return [word] if word[1:].isalpha() and word[0] == " " else PIECE.findall(word)
+
+
 class BytePairs:
     """A vocabulary with its pair table, ready to encode and decode."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.size = max(ranks.values()) + 1
+        self.known: dict[str, bytes] = {}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         tokens = sorted(ranks, key=ranks.__getitem__)
         ids = np.array([ranks[t] for t in tokens])
@@ -135,7 +149,11 @@ class BytePairs:
         counts = np.ones(len(pieces), np.int64)
         done: list[tuple[np.ndarray, np.ndarray]] = []
         widths = 1 << np.ceil(np.log2(np.maximum(lengths, 1))).astype(np.int64)
-        for width in np.unique(widths):
+        for row in np.flatnonzero(lengths > LONG_PIECE):
+            ids = self._merge_long(data[starts[row] : starts[row] + lengths[row]])
+            done.append((np.array([row]), ids[None, :]))
+        widths[lengths > LONG_PIECE] = 0
+        for width in np.unique(widths[widths > 0]):
             rows = np.flatnonzero(widths == width)
             ids = np.full((len(rows), width), -1, np.int32)
             ids[np.arange(width) < lengths[rows, None]] = gather(data, starts[rows], lengths[rows])
@@ -173,16 +191,53 @@ class BytePairs:
                 ranks[near, place] = self.pair_ranks(ids[near, place], ids[near, place + 1])
         done.append((rows, ids))
 
+    def _merge_long(self, ids: np.ndarray) -> np.ndarray:
+        """Merge one long row.
+
+        All pairs of minimum rank merge together, from left to right up to the
+        first that brings about a pair of lower rank, which has to merge next.
+        """
+        ranks = self.pair_ranks(ids[:-1], ids[1:])
+        while len(ids) > 1 and (low := ranks.min()) != NONE:
+            at = np.flatnonzero(ranks == low)
+            begins = np.concatenate(([True], np.diff(at) != 1))
+            at = at[(at - np.maximum.accumulate(np.where(begins, at, 0))) % 2 == 0]  # pairs that overlap take turns
+            padded = np.concatenate(([-1], ids, [-1]))
+            before, token = padded[at], np.full(len(at), low)
+            before[1:][np.diff(at) == 2] = low  # has just been merged itself
+            lower = np.minimum(self.pair_ranks(before, token), self.pair_ranks(token, padded[at + 3])) < low
+            if lower.any():
+                at = at[: lower.argmax() + 1]
+            kept = np.ones(len(ids), bool)
+            kept[at + 1] = False
+            ids[at] = low
+            ids, ranks = ids[kept], np.delete(ranks, at)
+            at = at - np.arange(len(at))
+            for near in (at[at > 0] - 1, at[at < len(ranks)]):
+                ranks[near] = self.pair_ranks(ids[near], ids[near + 1])
+        return ids
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts end to end, and the number of ids of each text.
 
-        A blank with more text behind it always begins a piece, so texts are
-        cut there first, and each distinct part is split and merged once.
+        Texts are cut into words first, and only words that are not known yet
+        are split and merged.
         """
-        parts, order, sizes = numbered(BLANK.split(text) if text else [] for text in texts)
-        pieces, piece_order, piece_sizes = numbered(map(PIECE.findall, parts))
-        ids, counts = joined(*self.merge_pieces([p.encode() for p in pieces]), piece_order, piece_sizes)
-        return joined(ids, counts, order, sizes)
+        rows = [WORD_GAP.split(t) if WIDE_GAP.search(t) else t.split(" ") for t in (text or "" for text in texts)]
+        firsts = self._ids([row[0] for row in rows])
+        new = {word for row in rows for word in row[1:] if word not in self.known}
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known, new = {}, {word for row in rows for word in row[1:]}
+        self.known.update(zip(new, self._ids([" " + word for word in new]), strict=True))
+        found = [first + b"".join(map(self.known.__getitem__, row[1:])) for first, row in zip(firsts, rows, strict=True)]
+        return np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The token ids of each word as bytes."""
+        pieces, order, sizes = numbered(map(split_word, words))
+        ids, counts = joined(*self.merge_pieces([p.encode() for p in pieces]), order, sizes)
+        data, ends = ids.tobytes(), np.cumsum(np.concatenate(([0], counts))) * 4
+        return [data[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
     def merge_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """As ``merge``, but a piece that is a token as a whole is that token."""
@@ -214,6 +269,12 @@ def in_groups(texts: pa.Array) -> Iterator[list[str | None]]:
     yield group
 
 
+@lru_cache(maxsize=1)
+def shared_tables(ranks: bytes) -> BytePairs:
+    """The tables for the content of a rank file, built once per Python worker."""
+    return BytePairs(parse_ranks(ranks.splitlines()))
+
+
 class Tokenizer:
     """Column functions that encode and decode with one vocabulary.
 
@@ -222,18 +283,8 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str) -> None:
-        self.ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
-
-    def _shared(self):
-        """A function that builds the tables once per Python worker and column."""
-        ranks, made = self.ranks, []
-
-        def tables() -> BytePairs:
-            if not made:
-                made.append(BytePairs(ranks.value))
-            return made[0]
-
-        return tables
+        with open(ranks_path, "rb") as file:
+            self.ranks = spark.sparkContext.broadcast(file.read())
 
     def encode(self, text: Column) -> Column:
         """Token ids of a text as array<int>; null and empty texts have none.
@@ -241,11 +292,11 @@ class Tokenizer:
         Marked as nondeterministic so that Spark computes the ids once,
         however many later columns use them.
         """
-        tables = self._shared()
+        ranks = self.ranks
 
         @F.arrow_udf("array<int>")
         def token_ids(texts: pa.Array) -> pa.Array:
-            ids, counts = zip(*(tables().encode(group) for group in in_groups(texts)), strict=True)
+            ids, counts = zip(*(shared_tables(ranks.value).encode(group) for group in in_groups(texts)), strict=True)
             offsets = np.concatenate(([0], np.cumsum(np.concatenate(counts)))).astype(np.int32)
             return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids), pa.int32()))
 
@@ -253,11 +304,11 @@ class Tokenizer:
 
     def decode(self, ids: Column) -> Column:
         """The bytes of token ids as binary, exactly as they were encoded; null is empty."""
-        tables = self._shared()
+        ranks = self.ranks
 
         @F.arrow_udf("binary")
         def decoded(rows: pa.Array) -> pa.Array:
-            return pa.array([tables().decode(list_values(row)) for row in rows], pa.binary())
+            return pa.array([shared_tables(ranks.value).decode(list_values(row)) for row in rows], pa.binary())
 
         return decoded(ids)
 

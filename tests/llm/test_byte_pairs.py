@@ -40,3 +40,24 @@ def test_ids_match_the_library_and_decode_exactly(spark, ranks_path, monkeypatch
 def test_no_documents(spark, ranks_path):
     docs = spark.createDataFrame([], "text string")
     assert docs.select(byte_pairs.Tokenizer(spark, ranks_path).encode(F.col("text"))).collect() == []
+
+
+def test_long_runs_of_letters_match_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    pairs = byte_pairs.BytePairs(byte_pairs.read_ranks(path))
+    plain = tiktoken.Encoding("plain", pat_str=byte_pairs.SPLIT, mergeable_ranks=pairs.ranks, special_tokens={})
+    rng = random.Random(9)
+    runs = [rng.choices(letters, k=n) for letters in ("a", "ab", "abcde", "etaoinsrhdlu", "éàü", "日本語") for n in (300, 1001, 5000)]
+    for text in map("".join, runs):
+        ids, counts = pairs.encode([text, "x " + text])
+        assert ids[: counts[0]].tolist() == plain.encode_ordinary(text)
+        assert ids[counts[0] :].tolist() == plain.encode_ordinary("x " + text)
+
+
+def test_known_words_are_forgotten_without_harm(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "KNOWN_WORDS", 3)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    pairs = byte_pairs.BytePairs(byte_pairs.read_ranks(path))
+    texts = ["rain falls on hills", "on  hills\n  it falls", " a", "", "   ", "a \n b"]
+    for text in texts * 2:
+        assert pairs.decode(pairs.encode([text])[0]) == text.encode()
