@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,12 +33,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs write their durable intermediate tables, stream checkpoints and
     loaded tables below it, so every executor sees the same files.  When a
     session has no checkpoint folder, one is set below the session's
-    warehouse folder (itself shared storage on a cluster), so ``checkpoint()``
-    works as well.
+    warehouse folder, so ``checkpoint()`` works as well; on a cluster, where
+    executors can't see the driver's own disk, that folder must be shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("/", "file:")) and not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
