@@ -11,6 +11,7 @@ are verified on their whole token sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.arrays import bind
 from tablewright.llm.expressions import document_hash
+from tablewright.llm.tables import Among, stored
 from tablewright.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -27,8 +29,8 @@ SIMILAR = (4, 5)
 # Token counts are kept per hash bucket.  A bucket's count is a fixed upper
 # bound of its tokens' counts, and any fixed order gives the same pairs.
 BUCKET_BITS = 18
-# Characters of text hashed at a time, which bounds memory.
-GROUP_CHARS = 4_000_000
+# Bytes of text hashed at a time, which bounds memory; longer texts are cut at line breaks.
+GROUP_BYTES = 500_000
 # Columns of 64 bits each that hold a token set's odd counts.
 ODD = ["odd_0", "odd_1", "odd_2", "odd_3"]
 
@@ -44,6 +46,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+@lru_cache(maxsize=1)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash's base and of its inverse."""
+    return np.multiply.accumulate(np.full(size, BASE)), np.multiply.accumulate(np.full(size, BASE_INVERSE))
+
+
 def line_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all five-word shingles of the lines, and the line of each.
 
@@ -51,9 +59,8 @@ def line_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     the difference of two running sums over the text.
     """
     data = np.frombuffer(b"\n".join(b" ".join(line.split()) for line in lines) + b"\n", np.uint8)
-    powers = np.multiply.accumulate(np.full(len(data), BASE))
-    inverses = np.multiply.accumulate(np.full(len(data), BASE_INVERSE))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * powers, dtype=np.uint64)))
+    bases, inverses = powers(1 << max(20, len(data).bit_length()))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * bases[: len(data)], dtype=np.uint64)))
     gap = (data == 32) | (data == 10)
     ends = np.flatnonzero(gap & ~np.concatenate(([True], gap[:-1])))
     starts = np.flatnonzero(~gap & np.concatenate(([True], gap[:-1])))
@@ -66,18 +73,21 @@ def line_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return mixed((sums[last] - sums[first]) * inverses[first]), line[used]
 
 
-def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes], np.ndarray]]:
-    """Documents in groups: their rows, all lines in lower case, and the number of lines of each."""
+def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes], np.ndarray, np.ndarray]]:
+    """Lines in lower case, in groups: the batch, the lines, and the row and place in its text of each."""
     for batch in batches:
-        begin, lines, sizes, chars = 0, [], [], 0
-        for i, text in enumerate(batch["text"], 1):
-            own = (text.as_py() or "").encode().lower().split(b"\n")
-            lines += own
-            sizes.append(len(own))
-            chars += sum(map(len, own))
-            if chars >= GROUP_CHARS or i == len(batch):
-                yield batch.slice(begin, i - begin), lines, np.array(sizes)
-                begin, lines, sizes, chars = i, [], [], 0
+        lines, rows, places, size = [], [], [], 0
+        for row, text in enumerate(batch["text"]):
+            for place, line in enumerate((text.as_py() or "").encode().lower().split(b"\n")):
+                lines.append(line)
+                rows.append(row)
+                places.append(place)
+                size += len(line)
+                if size >= GROUP_BYTES:
+                    yield batch, lines, np.array(rows), np.array(places, np.int32)
+                    lines, rows, places, size = [], [], [], 0
+        if lines:
+            yield batch, lines, np.array(rows), np.array(places, np.int32)
 
 
 def bucket_counts(docs: DataFrame) -> np.ndarray:
@@ -85,7 +95,7 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BUCKET_BITS, np.int64)
-        for _, lines, _ in grouped(batches):
+        for _, lines, _, _ in grouped(batches):
             buckets = (line_shingles(lines)[0] >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
             total += np.bincount(buckets, minlength=len(total))
         used = np.flatnonzero(total)
@@ -101,17 +111,20 @@ def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     """One row per comparable line: its place, and a hash of its token set with the set's size and prefix.
 
     Bit i of the ``ODD`` columns is set if an odd number of tokens end in i, so
-    two sets differ by at least as many tokens as these bits do.
+    two sets differ by at least as many tokens as these bits do.  A prefix
+    holds the upper half of each token; sets that share only this half are
+    told apart when they are verified.
     """
-    order = docs.sparkSession.sparkContext.broadcast(counts)
+    # Doublings of the count, as fine as the order needs to be.
+    levels = docs.sparkSession.sparkContext.broadcast(np.ceil(np.log2(counts + 1)).astype(np.uint8))
     key_type = docs.schema["key"].dataType.simpleString()
     share, whole = SIMILAR
 
     def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, lines, sizes in grouped(batches):
+        for batch, lines, row, place in grouped(batches):
             tokens, line = line_shingles(lines)
-            rarity = order.value[(tokens >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
-            by = np.lexsort((tokens, rarity, line))
+            level = levels.value[(tokens >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
+            by = np.lexsort((tokens, line << 8 | level))
             tokens, line = tokens[by], line[by]
             new = np.ones(len(tokens), bool)
             new[1:] = (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])
@@ -122,23 +135,49 @@ def prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             odd = [np.bitwise_xor.reduceat(np.where(word == w, bits, 0), begin) if len(used) else bits for w in range(len(ODD))]
             kept = n - (share * n + whole - 1) // whole + 1
             inside = np.arange(len(tokens)) - np.repeat(begin, n) < np.repeat(kept, n)
-            doc = np.repeat(np.arange(len(sizes)), sizes)[used]
-            place = used - (np.cumsum(sizes) - sizes)[doc]
+            doc = pa.array(row[used])
             offsets = pa.array(np.concatenate(([0], np.cumsum(kept))).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [
-                    rows["key"].take(pa.array(doc)),
-                    rows["doc"].take(pa.array(doc)),
-                    pa.array(place.astype(np.int32)),
+                    batch["key"].take(doc),
+                    batch["doc"].take(doc),
+                    pa.array(place[used]),
                     pa.array(sets.view(np.int64)),
                     pa.array(n.astype(np.int32)),
                     *(pa.array(x.astype(np.uint64).view(np.int64)) for x in odd),
-                    pa.ListArray.from_arrays(offsets, pa.array(tokens[inside].view(np.int64))),
+                    pa.ListArray.from_arrays(offsets, pa.array((tokens[inside] >> np.uint64(32)).astype(np.uint32).view(np.int32))),
                 ],
                 ["key", "doc", "line", "set", "n", *ODD, "prefix"],
             )
 
-    return docs.mapInArrow(lines_of, f"key {key_type}, doc long, line int, set long, n int, {' long, '.join(ODD)} long, prefix array<long>")
+    return docs.mapInArrow(lines_of, f"key {key_type}, doc long, line int, set long, n int, {' long, '.join(ODD)} long, prefix array<int>")
+
+
+def shared_steps(classes: DataFrame) -> Column:
+    """The tokens of a prefix that may stand in others, each with its place and the two such tokens before it.
+
+    Most runs of words occur once, and need not be shuffled to find that out.
+    """
+    tokens = classes.select(F.explode("prefix").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
+    repeated = Among(tokens.where("n > 1").select("token"))
+
+    @F.arrow_udf("array<struct<at: int, token: int, last: int, before: int>>")
+    def steps(prefixes: pa.Array) -> pa.Array:
+        sizes = prefixes.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        token, row = prefixes.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(sizes)), sizes)
+        at = np.arange(len(token)) - (np.cumsum(sizes) - sizes)[row]
+        kept = repeated.holds(token.astype(np.int64))
+        token, row, at = token[kept], row[kept], at[kept]
+
+        def earlier(steps: int) -> pa.Array:
+            same = np.concatenate((np.zeros(min(steps, len(row)), bool), row[steps:] == row[:-steps]))
+            return pa.array(np.roll(token, steps), mask=~same)
+
+        fields = {"at": pa.array(at.astype(np.int32)), "token": pa.array(token), "last": earlier(1), "before": earlier(2)}
+        offsets = np.concatenate(([0], np.cumsum(np.bincount(row, minlength=len(sizes))))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+
+    return steps(F.col("prefix"))
 
 
 def candidates(classes: DataFrame) -> DataFrame:
@@ -151,8 +190,7 @@ def candidates(classes: DataFrame) -> DataFrame:
     """
     share, whole = SIMILAR
     classes = classes.where((whole - share) * F.col("n") >= share)
-    steps = F.transform("prefix", lambda t, i: F.struct(t.alias("token"), F.get("prefix", i - 1).alias("last"), F.get("prefix", i - 2).alias("before")))
-    tokens = classes.select("set", "n", *ODD, F.posexplode(steps).alias("at", "step")).select("set", "n", *ODD, "at", "step.*")
+    tokens = classes.select("set", "n", *ODD, F.inline(shared_steps(classes)))
     a, b = tokens.alias("a"), tokens.alias("b")
     size = F.col("a.n") + F.col("b.n")
     differ = sum((F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in ODD), F.lit(0))
@@ -181,11 +219,12 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
     def token_set(lines: pa.Array) -> pa.Array:
         return pa.array([np.unique(line_shingles([x.as_py().encode().lower()])[0]).view(np.int64) for x in lines])
 
-    pairs = pairs.checkpoint()
+    pairs = stored(pairs)
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    places = classes.join(wanted, "set").select("set", "first.doc", "first.line")
-    texts = docs.join(places, "doc").select("set", F.get(F.split("text", "\n", -1), F.col("line")).alias("line"))
-    sets = texts.dropDuplicates(["set"]).select("set", token_set(F.col("line")).alias("tokens")).checkpoint()
+    places = stored(classes.join(wanted, "set").select("set", "first.doc", "first.line"))
+    held = Among(places.select("doc"))
+    texts = docs.where(held(F.col("doc"))).join(places, "doc").select("set", F.get(F.split("text", "\n", -1), F.col("line")).alias("line"))
+    sets = stored(texts.dropDuplicates(["set"]).select("set", token_set(F.col("line")).alias("tokens")))
     a, b = sets.toDF("a", "tokens_a"), sets.toDF("b", "tokens_b")
     both = F.size(F.array_intersect("tokens_a", "tokens_b"))
     union = F.size("tokens_a") + F.size("tokens_b") - both
@@ -202,10 +241,10 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     different token sets that are similar to its own.
     """
     texts = docs.select(F.col(key).alias("key"), document_hash(key, text).alias("doc"), F.col(text).alias("text"))
-    lines = prefixes(texts, bucket_counts(texts)).checkpoint()
-    classes = lines.groupBy("set").agg(F.min(F.struct("key", "doc", "line")).alias("first"))
-    links = verified(candidates(lines.groupBy("set", "n", *ODD).agg(F.any_value("prefix").alias("prefix"))), classes, texts.select("doc", "text"))
-    links = links.checkpoint()
+    lines = stored(prefixes(texts, bucket_counts(texts)))
+    # Lines with equal token sets are one class, known by its first line.
+    classes = stored(lines.groupBy("set").agg(F.min(F.struct("key", "doc", "line")).alias("first"), F.any_value(F.struct("n", *ODD, "prefix")).alias("tokens")))
+    links = stored(verified(candidates(classes.select("set", "tokens.*")), classes, texts.select("doc", "text")))
     both_ways = links.union(links.select("b", "a")).toDF("set", "other")
     others = classes.select(F.col("set").alias("other"), F.col("first").alias("near"))
     near = both_ways.join(others, "other").groupBy("set").agg(F.min("near").alias("near"), F.count("*").alias("n_links"))
@@ -231,8 +270,9 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     edited alike.  Blank lines always stay.
     """
     found = repeated_lines(docs, key, text).groupBy("doc")
-    by_doc = found.agg(F.sort_array(F.collect_list(F.struct("line", "of_key", "of_line", "n_links"))).alias("found"))
-    here = docs.select(F.struct("*").alias("row"), document_hash(key, text).alias("doc"))
+    by_doc = stored(found.agg(F.sort_array(F.collect_list(F.struct("line", "of_key", "of_line", "n_links"))).alias("found")))
+    touched = Among(by_doc.select("doc"))
+    here = docs.select(F.struct("*").alias("row"), document_hash(key, text).alias("doc")).withColumn("touched", touched(F.col("doc")))
     lines = F.split(F.col(f"row.{text}"), "\n", -1)
 
     def rest(parts: Column) -> Column:
@@ -242,7 +282,9 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     edited = F.when(F.col("found").isNull(), F.col(f"row.{text}")).otherwise(bind(lines, rest))
     others = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in (text, removed)]
     none = F.array().cast(by_doc.schema["found"].dataType)
-    return here.join(by_doc, "doc", "left").select(*others, edited.alias(text), F.coalesce("found", none).alias(removed))
+    # Only texts that may lose a line move to where the lines to drop are known.
+    moved = here.where("touched").join(by_doc, "doc", "left").select(*others, edited.alias(text), F.coalesce("found", none).alias(removed))
+    return moved.unionByName(here.where("not touched").select(*others, F.col(f"row.{text}").alias(text), none.alias(removed)))
 
 
 def document_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.expressions import in_groups
-from tablewright.session import fresh_dir
+from tablewright.llm.tables import stored
 from tablewright.sources.tables import read_table
 
 # A term needs so many documents of its language.
@@ -80,13 +80,6 @@ def counted_terms(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
     return docs.mapInArrow(counted, "lang string, digest long, term string, sources array<struct<source: string, n: long, docs: long>>")
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """The rows written to the shared folder, which later passes read column by column."""
-    path = fresh_dir(rows.sparkSession, "source-terms")
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def frequent_terms(counted: DataFrame, min_docs: int, *by: str) -> DataFrame:
     """Terms in enough documents of their language: (lang, digest, ``by``, counts), the last by source.
 
