@@ -5,9 +5,10 @@ the continuations name its identifier and their number, and the last one the
 total length.  Reading groups the segments of a record from wherever they lie,
 orders them, verifies the length and undoes the chunked transfer framing.
 
-Archives are plain WARC 1.1 files, read in splits at the line that begins a
-record.  The writer cuts a chunk wherever a page itself contains that line, so
-it never stands inside a record.
+Archives are plain WARC files of version 1.0 or 1.1, read in splits at the line
+that begins a record.  The writer cuts a chunk wherever a page itself contains
+such a line, so it never stands inside a record.  An archive from elsewhere may
+have one there behind an empty line; that record comes back as incomplete.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from tablewright.session import fresh_dir
 from tablewright.sources.tables import read_table
 
 VERSION = b"WARC/1.1\r\n"
+# How the first line of a record begins in every version.
+MARK = "WARC/1."
 BREAK = "\r\n\r\n"
 CHUNK_BYTES = 4096
 SEGMENT_BYTES = 16_384
@@ -61,7 +64,7 @@ def pieces(data: bytes, size: int) -> list[bytes]:
 
 def chunked(payload: bytes) -> bytes:
     """The payload in HTTP chunks, none of which holds the first line of a record."""
-    safe = re.split(b"(?<=WAR)(?=C/1.1\r\n)", payload)
+    safe = re.split(rb"(?<=WAR)(?=C/1\.)", payload)
     chunks = [chunk for part in safe for chunk in pieces(part, CHUNK_BYTES)]
     return b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""])
 
@@ -183,7 +186,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     ``payload_digest``, ``payload`` (null for revisits), ``payload_bytes`` and
     ``complete``: false, with neither payload nor size, if a segment is
     missing, a length differs, the framing is broken or the digest does not
-    match.  Records that repeat come back once.
+    match.  Records that repeat come back each time, but once if they have segments.
     """
 
     @F.arrow_udf(RECORD_DDL)
@@ -195,13 +198,21 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         rows = zip(segments, digests.to_pylist(), kinds.to_pylist(), strict=True)
         return pa.array([content(s.as_py(), d, k == "revisit") for s, d, k in rows], CONTENT)
 
-    lines = spark.read.option("lineSep", BREAK + VERSION.decode()).text(path)
-    record = F.regexp_replace(F.col("value"), "^WARC/1\\.1\r\n", "").cast("binary")
-    found = lines.select(parse.asNondeterministic()(record).alias("r")).select("r.*").where("id is not null")
-    whole = found.groupBy("id").agg(
-        F.sort_array(F.collect_set(F.struct("number", "total", "block"))).alias("segments"),
-        *[F.max(F.when(F.col("type") != "continuation", F.col(c))).alias(c) for c in ("type", "uri", "refers_to", "digest")],
+    lines = spark.read.option("lineSep", BREAK + MARK).text(path)
+    record = F.regexp_replace(F.col("value"), "^(WARC/1\\.)?[0-9]+\r\n", "")
+    in_segments = F.contains(F.lower(F.substring_index(record, BREAK, 1)), F.lit("\nwarc-segment-number:"))
+
+    def parsed(rows: DataFrame) -> DataFrame:
+        return rows.select(parse.asNondeterministic()(record.cast("binary")).alias("r")).select("r.*").where("id is not null")
+
+    segment, named = F.struct("number", "total", "block"), ("type", "uri", "refers_to", "digest")
+    # Most records have no segments and need not meet any other.
+    alone = parsed(lines.where(~in_segments)).select("id", F.array(segment).alias("segments"), *named)
+    joined = parsed(lines.where(in_segments)).groupBy("id").agg(
+        F.sort_array(F.collect_set(segment)).alias("segments"),
+        *[F.max(F.when(F.col("type") != "continuation", F.col(c))).alias(c) for c in named],
     )
+    whole = alone.unionByName(joined)
     read = whole.withColumn("content", assemble.asNondeterministic()("segments", "digest", "type"))
     return read.select(
         F.col("id").alias("record_id"),
