@@ -1,12 +1,12 @@
 """Find personal data, and the terms that would still give it away.
 
 Addresses and numbers are found by pattern.  Removing them is not enough when
-the words around them name the same person: a term that rarely occurs away from
-a protected value carries nearly all the information that the value does.
-How much is estimated from the corpus, by lines and their neighbours: the
-value's own information less what stays open once the term is known, as a share
-of the former.  Terms above one threshold are replaced by a general label, and
-above a higher one removed, wherever they stand.
+the words around them name the same person: whoever reads a term that rarely
+occurs away from a protected value needs hardly any more information to know
+the value.  How many bits are missing is estimated from the corpus, by lines
+and their neighbours, and depends on the term's own contexts alone, not on the
+size of the corpus.  Terms that leave little open are replaced by a general
+label, and those that leave even less removed, wherever they stand.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ PHONE = "\\+[0-9][\\x20().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 
 TERM = "[\\p{L}\\p{N}]+"
-# Shares of a value's information from which a term is generalised or removed.
-GENERALISE, REMOVE = 0.8, 0.95
+# Bits that may still be missing when a term is generalised or removed.
+GENERALISE, REMOVE = 0.9, 0.4
 
 
 def digits(value: Column) -> Column:
@@ -89,7 +89,7 @@ def lines_in_context(values: Column | None = None) -> Column:
     """The lines of a text without its values, each with a hash of itself and its neighbours.
 
     With ``values``, an array of value hashes for every line, a line also gets
-    its ``own`` values and those ``near`` it: its own and its neighbours'.
+    those ``near`` it: its own and its neighbours'.
     """
     parts = {"lines": F.split("text", "\n", -1), "bare": F.split(blanked(F.col("text"), F.col("spans")), "\n", -1)}
     if values is not None:
@@ -102,7 +102,7 @@ def lines_in_context(values: Column | None = None) -> Column:
             fields = [F.xxhash64(*[F.coalesce(x, F.lit("\n")) for x in around("lines", i)]).alias("context"), bare.alias("line")]
             if values is not None:
                 near = F.concat(*[F.coalesce(x, F.array().cast("array<bigint>")) for x in around("values", i)])
-                fields += [F.get(text["values"], i).alias("own"), F.array_distinct(near).alias("near")]
+                fields.append(F.array_distinct(near).alias("near"))
             return F.struct(*fields)
 
         return F.transform(text["bare"], line)
@@ -110,24 +110,24 @@ def lines_in_context(values: Column | None = None) -> Column:
     return bind(F.struct(*[v.alias(k) for k, v in parts.items()]), placed)
 
 
-def least_share(part: Column, whole: Column) -> Column:
-    """The lower end of the Wilson interval of one standard error for the share ``part / whole``."""
-    spread = F.sqrt(part * (whole - part) / whole + 0.25)
-    return (part + 0.5 - spread) / (whole + 1)
+def missing_bits(near: Column, contexts: Column) -> Column:
+    """What stays open about a value for who reads a term that has it near in so many of its contexts.
+
+    One more context without the value is assumed, so a single meeting, which
+    may be chance, leaves a whole bit open.
+    """
+    return F.log2((contexts + 1) / near)
 
 
 def term_risks(texts: DataFrame) -> DataFrame:
-    """Disclosing terms with the largest share of a protected value's information that each gives away.
+    """Disclosing terms, each with the fewest bits that it leaves open about a protected value.
 
     A term meets a value that stands in the same line or a neighbouring one.
-    How often it does is estimated from below, from the different contexts of
-    the term in all texts, so neither a chance meeting of a common term nor
-    copies of one text prove much.
+    Different contexts count, so copies of one text prove nothing.
     """
     of_line = lambda line: F.array_distinct(F.transform(pattern_spans(line), value_hash))
     values = F.transform(F.split("text", "\n", -1), of_line)
     protected = texts.where(F.size("spans") > 0).select(F.explode(lines_in_context(values)).alias("l")).select("l.*").where(F.size("near") > 0).checkpoint()
-    known = protected.select(F.explode("own").alias("value")).groupBy("value").agg(F.count("*").alias("n_value"))
     together = (
         protected.select("context", "line", "near")
         .distinct()
@@ -138,19 +138,17 @@ def term_risks(texts: DataFrame) -> DataFrame:
     )
     contexts = texts.select(F.explode(lines_in_context()).alias("l")).select("l.*").distinct()
     counts = contexts.select(F.explode(term_hashes(F.col("line"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    size = texts.agg(F.sum(F.size(F.split("text", "\n", -1))).alias("n"))
-    judged = together.join(counts, "term").join(known, "value").join(F.broadcast(size))
-    information = F.log2(F.col("n") / F.col("n_value"))
-    share = 1 + F.log2(least_share(F.col("n_both"), F.col("n_term"))) / information
-    return judged.where(information > 0).select("term", share.alias("share")).where(F.col("share") >= GENERALISE).groupBy("term").agg(F.max("share").alias("share"))
+    judged = together.groupBy("term").agg(F.max("n_both").alias("n_both")).join(counts, "term")
+    bits = missing_bits(F.col("n_both"), F.col("n_term"))
+    return judged.select("term", bits.alias("open")).where(F.col("open") <= GENERALISE)
 
 
 def term_spans(text: Column, risks: Column) -> Column:
-    """Every place of the disclosing terms in a text; ``risks`` maps their hashes to shares."""
-    known = F.transform(matches(text, TERM), lambda m: F.struct(m.alias("m"), F.try_element_at(risks, F.xxhash64(F.lower(m["value"]))).alias("share")))
+    """Every place of the disclosing terms in a text; ``risks`` maps their hashes to the bits they leave open."""
+    known = F.transform(matches(text, TERM), lambda m: F.struct(m.alias("m"), F.try_element_at(risks, F.xxhash64(F.lower(m["value"]))).alias("open")))
 
     def span(t: Column) -> Column:
-        removed = t["share"] >= REMOVE
+        removed = t["open"] <= REMOVE
         return F.struct(
             t["m"]["start"].alias("start"),
             F.when(removed, len(KINDS) + 1).otherwise(len(KINDS)).alias("rank"),
@@ -159,7 +157,7 @@ def term_spans(text: Column, risks: Column) -> Column:
             t["m"]["value"].alias("value"),
         )
 
-    return F.transform(F.filter(known, lambda t: t["share"].isNotNull()), span)
+    return F.transform(F.filter(known, lambda t: t["open"].isNotNull()), span)
 
 
 def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", spans: str = "spans") -> DataFrame:
@@ -179,7 +177,7 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", span
     term_risks(texts).write.parquet(table)
     bare = blanked(F.col("text"), F.col("spans"))
     held = texts.select("doc", F.explode(term_hashes(bare)).alias("term")).join(docs.sparkSession.read.parquet(table), "term")
-    risks = held.groupBy("doc").agg(F.map_from_entries(F.collect_set(F.struct("term", "share"))).alias("risks"))
+    risks = held.groupBy("doc").agg(F.map_from_entries(F.collect_set(F.struct("term", "open"))).alias("risks"))
     others = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != spans]
     every = F.when(F.col("risks").isNull(), F.col("spans")).otherwise(F.sort_array(F.concat("spans", term_spans(bare, F.col("risks")))))
     return texts.join(risks, "doc", "left").select(*others, every.alias(spans))
