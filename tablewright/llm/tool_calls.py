@@ -8,6 +8,7 @@ use the result of another one by naming it in its arguments as
 from __future__ import annotations
 
 import json
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -26,6 +27,11 @@ TYPES = {
 }
 
 
+def writable(text: str) -> str:
+    """The text with halves of surrogate pairs, which JSON may name but no file can hold, as escapes."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical(value: object) -> str:
     """JSON with sorted keys, no blanks, and one spelling for every number.
 
@@ -53,13 +59,13 @@ def references(value: object) -> list[str]:
 def problems(value: object, schema: dict, at: str = "$") -> list[str]:
     """Where a value breaks its schema (type, enum, required, properties, additionalProperties, items).
 
-    A reference to another result fits any schema.
+    A reference to another result fits any schema, and no value fits a type of unknown name.
     """
     if isinstance(value, dict) and set(value) == {REFERENCE}:
         return []
     wanted = schema.get("type")
     kinds = wanted if isinstance(wanted, list) else [wanted] if wanted else []
-    if kinds and not any(TYPES[k](value) for k in kinds):
+    if kinds and not any(k in TYPES and TYPES[k](value) for k in kinds):
         return [f"{at}: not {' or '.join(kinds)}"]
     found = [f"{at}: not allowed"] if "enum" in schema and value not in schema["enum"] else []
     if isinstance(value, dict):
@@ -83,7 +89,7 @@ def checked_call(name: str | None, arguments: str | None, schemas: dict[str, dic
     except (ValueError, RecursionError):
         return {"arguments": None, "uses": [], "problems": ["$: not JSON"]}
     wrong = problems(value, schemas[name]) if name in schemas else [f"unknown tool: {name}"]
-    return {"arguments": text, "uses": sorted(set(references(value))), "problems": wrong}
+    return {"arguments": writable(text), "uses": sorted({writable(r) for r in references(value)}), "problems": [writable(p) for p in wrong]}
 
 
 def used_calls(calls: DataFrame) -> DataFrame:
@@ -144,7 +150,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     @F.arrow_udf("string")
     def as_json(ids: pa.Array, names: pa.Array, arguments: pa.Array, contents: pa.Array) -> pa.Array:
         rows = zip(ids.to_pylist(), names.to_pylist(), arguments.to_pylist(), contents.to_pylist(), strict=True)
-        return pa.array([canonical({"id": i, "name": n, "arguments": a and json.loads(a), "result": c}) for i, n, a, c in rows], pa.string())
+        return pa.array([writable(canonical({"id": i, "name": n, "arguments": a and json.loads(a), "result": c})) for i, n, a, c in rows], pa.string())
 
     row = F.xxhash64(F.to_json(F.struct("conv_id", "turn", "call_id", "name", "arguments")))
     named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()

@@ -39,6 +39,21 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert got[2, "a"].problems == ["$.of[1]: not number"]
 
 
+def test_odd_arguments_and_schemas_are_reported(spark):
+    schemas = {"odd": {"properties": {"a": {"type": "text"}, "b": {"type": ["date", "null"]}}}}
+    arguments = ['{"a": "\\ud83d"}', '{"\\ud83d": {"$result": "\\udc00"}}', '{"b": null}', '"\\ud83d\\ude00"', "[1e400]", "NaN", ""]
+    calls = [(1, i, str(i), "odd", a) for i, a in enumerate(arguments)]
+    linked = tool_calls.link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, turn int, call_id string, name string, arguments string"),
+        spark.createDataFrame([], "conv_id long, call_id string, content string"),
+        schemas,
+    )
+    got = {r.turn: (r.arguments, r.problems) for r in linked.collect()}
+    assert got[0] == ('{"a":"\\ud83d"}', ["$.a: not text"]) and got[1] == ('{"\\ud83d":{"$result":"\\udc00"}}', [])
+    assert got[2] == ('{"b":null}', []) and got[3] == ('"\U0001f600"', [])
+    assert all(got[i] == (None, ["$: not JSON"]) for i in (4, 5, 6))
+
+
 def test_no_calls(spark):
     calls = spark.createDataFrame([], "conv_id long, turn int, call_id string, name string, arguments string")
     results = spark.createDataFrame([], "conv_id long, call_id string, content string")
