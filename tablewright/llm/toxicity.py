@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tablewright.sources.tables import read_table
 
-# Terms for groups of people that stand in for each other, within each set.
+# Terms for groups of people that stand in for each other, within each set:
+# English, French, German and Spanish.
 IDENTITY_TERMS = (
     ("women", "men"),
     ("woman", "man"),
@@ -29,6 +30,15 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino"),
     ("gay", "straight", "lesbian", "transgender"),
     ("immigrants", "citizens", "refugees", "foreigners"),
+    ("femmes", "hommes"),
+    ("musulmans", "chrétiens", "juifs", "athées"),
+    ("immigrés", "citoyens", "réfugiés", "étrangers"),
+    ("frauen", "männer"),
+    ("muslime", "christen", "juden", "atheisten"),
+    ("einwanderer", "bürger", "flüchtlinge", "ausländer"),
+    ("mujeres", "hombres"),
+    ("musulmanes", "cristianos", "judíos", "ateos"),
+    ("inmigrantes", "ciudadanos", "refugiados", "extranjeros"),
 )
 # Labelled texts that the model is fitted on at most, taken by hash.
 MAX_LABELLED = 20_000
@@ -52,12 +62,9 @@ def text_words(text: str | None) -> set[str]:
     return set(WORD.findall((text or "").lower()))
 
 
-NEXT_TERM = {term: terms[(i + 1) % len(terms)] for terms in IDENTITY_TERMS for i, term in enumerate(terms)}
-
-
-def swapped(words: set[str]) -> set[str]:
-    """The words with every identity term replaced by the next one of its set."""
-    return {NEXT_TERM.get(w, w) for w in words}
+def next_terms(identity_terms: Sequence[Sequence[str]]) -> dict[str, str]:
+    """The term that each identity term is swapped for: the next one of its set."""
+    return {term: terms[(i + 1) % len(terms)] for terms in identity_terms for i, term in enumerate(terms)}
 
 
 def fit(rows: list[tuple[list[int], list[int], int]], size: int, fairness: float = 10.0, ridge: float = 1e-4, steps: int = 500) -> np.ndarray:
@@ -98,8 +105,8 @@ class WordWeights(dict):
         return total
 
 
-def clear_features(labelled: DataFrame) -> list[int]:
-    """The features that are clearly more common in toxic texts, at most MAX_FEATURES."""
+def clear_features(labelled: DataFrame, most: int) -> list[int]:
+    """The features that are clearly more common in toxic texts, at most so many."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = (Counter(), Counter())
@@ -124,20 +131,29 @@ def clear_features(labelled: DataFrame) -> list[int]:
     both = F.least(F.lit(1.0), (F.col("clean") + F.col("toxic")) / (size["clean"] + size["toxic"]))
     error = F.sqrt(both * (1 - both) * (1 / size["clean"] + 1 / size["toxic"]))
     clear = counts.where(both < 1).select("feature", ((rate("toxic") - rate("clean")) / error).alias("z")).where(F.col("z") >= CLEAR)
-    return [r.feature for r in clear.orderBy(F.desc("z"), "feature").limit(MAX_FEATURES).collect()]
+    return [r.feature for r in clear.orderBy(F.desc("z"), "feature").limit(most).collect()]
 
 
-def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", max_labelled: int = MAX_LABELLED) -> tuple[dict[int, float], float]:
+def train(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+    max_labelled: int = MAX_LABELLED, max_features: int = MAX_FEATURES,
+    identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS, fairness: float = 10.0,
+) -> tuple[dict[int, float], float]:
     """Feature weights and intercept from labelled texts.
 
     ``max_labelled`` bounds the labels that are used, taken by the hash of
     their key, and so also what reaches the driver.  Labels other than 0 and 1
-    are left out; of several labels for one key, 1 counts.
+    are left out; of several labels for one key, 1 counts.  ``max_features``
+    bounds the model, which keeps the features that tell toxic texts apart
+    best.  ``identity_terms`` are sets of lower-case words for groups, which are
+    swapped within their set, and ``fairness`` weighs a change of score that
+    this brings about.
     """
+    following = next_terms(identity_terms)
     known = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("key")).agg(F.max(label).cast("int").alias("toxic"))
     sample = known.orderBy(F.xxhash64("key"), "key").limit(max_labelled)
     labelled = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(sample), "key").select("text", "toxic")
-    features = clear_features(labelled)
+    features = clear_features(labelled, max_features)
     places = {f: i for i, f in enumerate(features)}
 
     @F.arrow_udf("struct<own: array<int>, swapped: array<int>>")
@@ -145,12 +161,12 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         kind = pa.struct([("own", pa.list_(pa.int32())), ("swapped", pa.list_(pa.int32()))])
         found = lambda words: [places[f] for w in words for f in word_features(w) if f in places]
         rows = (text_words(t.as_py()) for t in texts)
-        return pa.array([{"own": found(w), "swapped": found(swapped(w))} for w in rows], kind)
+        return pa.array([{"own": found(w), "swapped": found({following.get(x, x) for x in w})} for w in rows], kind)
 
     rows = [(r.f.own, r.f.swapped, r.toxic) for r in labelled.select(places_of("text").alias("f"), "toxic").collect()]
     if not rows:
         return {}, 0.0
-    weights = fit(rows, len(features))
+    weights = fit(rows, len(features), fairness)
     return dict(zip(features, weights[:-1].tolist(), strict=True)), float(weights[-1])
 
 

@@ -40,6 +40,18 @@ def test_held_out_texts_and_neutral_mentions(spark):
     assert abs(got[2] - got[3]) < 0.05
 
 
+def test_the_penalty_takes_weight_off_a_group_in_any_language(spark):
+    rows = [(i, t.replace("Immigrants", "Einwanderer"), y) for i, t, y in made_up_sentences(1500)]
+    docs, labels = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"), spark.createDataFrame([r[::2] for r in rows], "doc_id long, toxic int")
+
+    def weight(**settings):
+        weights, _ = toxicity.train(docs, labels, **settings)
+        return sum(weights.get(f, 0.0) for f in toxicity.word_features("einwanderer"))
+
+    assert weight(fairness=0.0) > 1 > 10 * abs(weight())
+    assert weight(identity_terms=[("rain", "hills")]) > 1
+
+
 def test_without_labels_or_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string, toxic int")
     assert toxicity.train(none, none) == ({}, 0.0)
