@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_iso_date
+from ..operators.basics import drop_nulls, prune_columns
 from ..sources.catalog import DEFAULT_NAMESPACE, append_batches, ensure_namespace, fresh_table_name, list_columns
 from ..sources.tables import read_table
 
@@ -19,7 +20,7 @@ DROPPED = ["company_permalink", "investor_permalink", "investor_category_code",
 
 def prepared_deals(raw: DataFrame) -> DataFrame:
     """Unused columns dropped, ``funded_at`` as a date (NULL if not a valid date)."""
-    return raw.drop(*DROPPED).withColumn("funded_at", parse_iso_date(F.col("funded_at")))
+    return prune_columns(raw, drop=DROPPED).withColumn("funded_at", parse_iso_date(F.col("funded_at")))
 
 
 def load_deals(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> str:
@@ -78,8 +79,8 @@ def shared_companies(backed: DataFrame) -> DataFrame:
 def investor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which investors back the same start-ups."""
     rows = read_table(spark, data_dir, "funding_deals")
-    named = rows.select(F.col("investor_permalink").alias("investor"), F.col("company_permalink").alias("company")).na.drop()
-    return shared_companies(named.distinct())
+    named = rows.select(F.col("investor_permalink").alias("investor"), F.col("company_permalink").alias("company"))
+    return shared_companies(drop_nulls(named).distinct())
 
 
 DEALS_BATCH_LOAD_SQL = """

@@ -92,7 +92,7 @@ def test_deal_loads_append_on_every_run(spark):
     n = spark.table(name).count()
     catalog.append_batches(deals.prepared_deals(spark.read.parquet(os.path.join(data_dir, "funding_deals.parquet"))), name)
     assert spark.table(name).count() == 2 * n
-    columns = dict(deals.loaded_columns(spark, name))
+    columns = dict(catalog.list_columns(spark, name))
     assert columns["funded_at"] == "date" and "funded_year" not in columns
 
 

@@ -180,7 +180,7 @@ def test_distributed_quartiles_match_the_map_based_ones(spark):
     from tablewright.operators.quantiles import exact_quantiles
 
     want = df.select(F.percentile("x", [0.25, 0.5, 0.75])).first()[0]
-    got = exact_quantiles(df, "x", [0.25, 0.5, 0.75]).first()
+    got = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75]).drop("column").first()
     assert all(abs(g - w) < 1e-9 for g, w in zip(got, want))
     described = {r['column']: r for r in describe_numeric(df, ["x", "k"]).collect()}
     assert (described["k"].q25, described["k"].q50, described["k"].q75) == (1.0, 2.0, 3.0)
