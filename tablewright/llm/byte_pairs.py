@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with numpy.
 
-Texts are split into pieces by a pattern, and the pieces not met before are
-merged together: pieces of similar length form one padded matrix of token ids,
+Texts are split into pieces by a pattern, and the distinct pieces of a batch
+are merged together: pieces of similar length form one padded matrix of token ids,
 and in each round every row merges its leftmost pair of minimum rank.  Ranks of
 pairs come from a hash table, and finished rows leave the matrix.  A very long
 piece has a row of its own, in which a round merges all equal pairs that would
@@ -31,17 +31,13 @@ from tablewright.sources.tables import read_table
 # How this family of vocabularies splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = regex.compile(SPLIT)
-# Three white-space characters with a blank in the middle belong together;
-# otherwise a blank begins a word, and no piece reaches across it.
-WIDE_GAP = re.compile(r"\s \s")
-WORD_GAP = re.compile(r"(?<=\S) ")
+# Where a blank has text behind it.
+BLANK = re.compile(r"(?= \S)")
 # Rank of a pair that is no token.
 NONE = np.iinfo(np.int32).max
 
 # Characters of text whose pieces are merged together, which bounds memory.
-GROUP_CHARS = 1_000_000
-# Words whose ids are kept from group to group, which bounds memory.
-KNOWN_WORDS = 200_000
+GROUP_CHARS = 2_000_000
 # Bytes from which a piece has a row of its own.
 LONG_PIECE = 256
 
@@ -82,7 +78,7 @@ def joined(ids: np.ndarray, counts: np.ndarray, order: np.ndarray, sizes: np.nda
 
 def split_word(word: str) -> list[str]:
     """The pieces of a text; letters behind a blank are one piece, which needs no search."""
-    return [word] if word[1:].isalpha() and word[0] == " " else PIECE.findall(word)
+    return [word] if word[:1] == " " and word[1:].isalpha() else PIECE.findall(word)
 
 
 class BytePairs:
@@ -91,7 +87,6 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.size = max(ranks.values()) + 1
-        self.known: dict[str, bytes] = {}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         tokens = sorted(ranks, key=ranks.__getitem__)
         ids = np.array([ranks[t] for t in tokens])
@@ -220,24 +215,13 @@ class BytePairs:
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts end to end, and the number of ids of each text.
 
-        Texts are cut into words first, and only words that are not known yet
-        are split and merged.
+        A blank with more text behind it always begins a piece, so texts are
+        cut there first, and each distinct part is split and merged once.
         """
-        rows = [WORD_GAP.split(t) if WIDE_GAP.search(t) else t.split(" ") for t in (text or "" for text in texts)]
-        firsts = self._ids([row[0] for row in rows])
-        new = {word for row in rows for word in row[1:] if word not in self.known}
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, {word for row in rows for word in row[1:]}
-        self.known.update(zip(new, self._ids([" " + word for word in new]), strict=True))
-        found = [first + b"".join(map(self.known.__getitem__, row[1:])) for first, row in zip(firsts, rows, strict=True)]
-        return np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)) // 4
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """The token ids of each word as bytes."""
-        pieces, order, sizes = numbered(map(split_word, words))
-        ids, counts = joined(*self.merge_pieces([p.encode() for p in pieces]), order, sizes)
-        data, ends = ids.tobytes(), np.cumsum(np.concatenate(([0], counts))) * 4
-        return [data[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
+        parts, order, sizes = numbered(BLANK.split(text) if text else [] for text in texts)
+        pieces, piece_order, piece_sizes = numbered(map(split_word, parts))
+        ids, counts = joined(*self.merge_pieces([p.encode() for p in pieces]), piece_order, piece_sizes)
+        return joined(ids, counts, order, sizes)
 
     def merge_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """As ``merge``, but a piece that is a token as a whole is that token."""

@@ -1,14 +1,16 @@
 """Find passages of test questions and answers in a corpus.
 
 Every run of ten consecutive words of a test item is a pattern of one
-Aho-Corasick automaton, and each text is scanned once for all of them.
-Matches are mapped back to character offsets of the original text.
+Aho-Corasick automaton, and each text is scanned once for all of them.  The
+automaton reads numbers of words, not letters, which keeps it small for large
+test sets.  Matches are mapped back to character offsets of the original text.
 """
 
 from __future__ import annotations
 
-import math
+import pickle
 import re
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -25,8 +27,6 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 NORMAL = bytes(
     b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256)
 )
-# Item words that one automaton holds; larger test sets take several scans.
-AUTOMATON_WORDS = 50_000
 
 PASSAGES = pa.struct(
     [
@@ -41,47 +41,47 @@ PASSAGES_DDL = (
 )
 
 
-def normal_text(text: str | None) -> str:
-    """The lower-cased words of a text, joined by single blanks; null has none."""
-    return b" ".join((text or "").encode().translate(NORMAL).split()).decode()
+def text_words(text: str | None) -> list[bytes]:
+    """The lower-cased words of a text; null has none."""
+    return (text or "").encode().translate(NORMAL).split()
 
 
 class Scanner:
     """An automaton over the word windows of test items."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int = WINDOW_WORDS) -> None:
-        owners: dict[str, set[str]] = {}
+    def __init__(self, items: list[tuple[str, str | None]], window: int = WINDOW_WORDS) -> None:
+        self.numbers: dict[bytes, int] = {}
+        owners: dict[tuple[int, ...], set[str]] = {}
         for name, text in items:
-            words = normal_text(text).split()
+            words = tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in text_words(text))
             for i in range(max(1, len(words) - window + 1) if words else 0):
-                owners.setdefault(" ".join(words[i : i + window]), set()).add(name)
-        self.windows = [(words.count(" ") + 1, names) for words, names in owners.items()]
-        self.automaton = ahocorasick.Automaton()
-        for i, words in enumerate(owners):
-            self.automaton.add_word(f" {words} ", i)
+                owners.setdefault(words[i : i + window], set()).add(name)
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for words, names in owners.items():
+            self.automaton.add_word(words, (len(words), names))
         self.automaton.make_automaton()
+        self.shortest = min(map(len, owners), default=1)
 
-    def scan(self, text: str | None, before: dict | None) -> dict:
-        """Passages found in a text, merged with those of an earlier scan."""
-        normal = normal_text(text)
-        n_words = normal.count(" ") + 1 if normal else 0
-        found = list(self.automaton.iter(f" {normal} ")) if normal and self.windows else []
+    def _matches(self, text: str | None) -> tuple[int, list[tuple[int, tuple[int, set[str]]]]]:
+        """The number of words, and (last word, (length, items)) of every window found.
+
+        Only runs of words that occur in test items at all are looked at.
+        """
+        words = [self.numbers.get(w, 0) for w in text_words(text)]
+        edges = np.flatnonzero(np.diff(np.concatenate(([0], np.array(words, np.int64) > 0, [0]))))
+        runs = [(a, b) for a, b in edges.reshape(-1, 2).tolist() if b - a >= self.shortest]
+        return len(words), [(a + last, window) for a, b in runs for last, window in self.automaton.iter(tuple(words[a:b]))]
+
+    def scan(self, text: str | None) -> dict:
+        """The passages of a text that stand in test items, and the names of these items."""
+        n_words, found = self._matches(text)
         if not found:
-            return before or {"n_words": n_words, "passages": [], "items": []}
-        before = before or {"passages": [], "items": []}
-        items = set(before["items"])
-        # The place of the blank behind each word in the scanned text.
-        ends = np.cumsum([len(w) + 1 for w in normal.split(" ")])
-        change = np.zeros(n_words + 1, np.int64)
-        for end, window in found:
-            size, names = self.windows[window]
-            last = int(np.searchsorted(ends, end))
+            return {"n_words": n_words, "passages": [], "items": []}
+        change, items = np.zeros(n_words + 1, np.int64), set()
+        for last, (size, names) in found:
             change[last - size + 1] += 1
             change[last + 1] -= 1
             items |= names
-        for p in before["passages"]:
-            change[p["first_word"]] += 1
-            change[p["first_word"] + p["n_words"]] -= 1
         edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))
         spans = [m.span() for m in re.finditer(WORD, text)]
         passages = [
@@ -91,13 +91,10 @@ class Scanner:
         return {"n_words": n_words, "passages": passages, "items": sorted(items)}
 
 
-def item_blocks(spark: SparkSession, items: DataFrame, key: str, text: str, block_words: int) -> list[list[tuple[str, str]]]:
-    """The test items in blocks of about ``block_words`` words, one block at a time on the driver."""
-    named = items.select(F.coalesce(F.col(key).cast("string"), F.lit("")).alias("name"), F.col(text).alias("text"))
-    size = named.agg(F.sum(F.size(F.split("text", " "))).alias("n")).first()["n"] or 0
-    blocks = math.ceil(size / block_words)
-    place = F.pmod(F.xxhash64("name"), F.lit(max(1, blocks)))
-    return [[tuple(r) for r in named.where(place == i).collect()] for i in range(blocks)]
+@lru_cache(maxsize=1)
+def shared_scanner(items: bytes, window: int) -> Scanner:
+    """The scanner for some pickled items, built once per Python worker."""
+    return Scanner(pickle.loads(items), window)
 
 
 def find_passages(
@@ -107,7 +104,6 @@ def find_passages(
     item_key: str = "item_id",
     item_text: str = "text",
     window: int = WINDOW_WORDS,
-    block_words: int = AUTOMATON_WORDS,
     found: str = "benchmark",
 ) -> DataFrame:
     """Add the struct ``found``: ``n_words``, ``passages`` and ``items``.
@@ -121,27 +117,17 @@ def find_passages(
     item without a name is called by the empty string.  All columns and rows
     are kept, except that a column already named like ``found`` is replaced.
 
-    An automaton holds about ``block_words`` item words.  A larger test set
-    is scanned in blocks, each adding to what the ones before it found.
+    The test items go to every worker; like any test set, they must fit there.
     """
-    spark = docs.sparkSession
-    result = F.lit(None).cast(PASSAGES_DDL)
-    for block in item_blocks(spark, items, item_key, item_text, block_words) or [[]]:
-        result = passages_of(block, window)(F.col(text), result)
-    return docs.withColumn(found, result)
-
-
-def passages_of(items: list[tuple[str, str]], window: int):
-    """A column function that scans texts for one block of items."""
-    scanners: list[Scanner] = []
+    named = items.select(F.coalesce(F.col(item_key).cast("string"), F.lit("")), F.col(item_text)).distinct()
+    known = docs.sparkSession.sparkContext.broadcast(pickle.dumps([tuple(r) for r in named.collect()]))
 
     @F.arrow_udf(PASSAGES_DDL)
-    def scan(texts: pa.Array, before: pa.Array) -> pa.Array:
-        if not scanners:
-            scanners.append(Scanner(items, window))
-        return pa.array([scanners[0].scan(t.as_py(), b.as_py()) for t, b in zip(texts, before, strict=True)], PASSAGES)
+    def scan(texts: pa.Array) -> pa.Array:
+        scanner = shared_scanner(known.value, window)
+        return pa.array([scanner.scan(t.as_py()) for t in texts], PASSAGES)
 
-    return scan
+    return docs.withColumn(found, scan(F.col(text)))
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,12 +52,3 @@ def test_long_runs_of_letters_match_the_library():
         ids, counts = pairs.encode([text, "x " + text])
         assert ids[: counts[0]].tolist() == plain.encode_ordinary(text)
         assert ids[counts[0] :].tolist() == plain.encode_ordinary("x " + text)
-
-
-def test_known_words_are_forgotten_without_harm(monkeypatch):
-    monkeypatch.setattr(byte_pairs, "KNOWN_WORDS", 3)
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    pairs = byte_pairs.BytePairs(byte_pairs.read_ranks(path))
-    texts = ["rain falls on hills", "on  hills\n  it falls", " a", "", "   ", "a \n b"]
-    for text in texts * 2:
-        assert pairs.decode(pairs.encode([text])[0]) == text.encode()

@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from tablewright.llm import decontamination
 
 
@@ -34,8 +32,7 @@ def plain_scan(text, items):
     return len(words), hit, sorted(names), words
 
 
-@pytest.mark.parametrize("block_words", [1_000_000, 30])
-def test_passages_match_a_plain_search(spark, block_words):
+def test_passages_match_a_plain_search(spark):
     rng = random.Random(1)
     some = lambda n: " ".join(rng.choice(["a", "B", "é", "10", "x-y"]) for _ in range(n))
     items = [(i, some(12 + i)) for i in range(9)] + [(9, "Two, WORDS"), (10, None), (11, "..."), (0, "two words")]
@@ -44,7 +41,7 @@ def test_passages_match_a_plain_search(spark, block_words):
     texts.append(("lorem " * 20_000) + items[5][1])
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, benchmark int")
     tests = spark.createDataFrame(items, "item_id long, text string")
-    for r in decontamination.find_passages(docs, tests, block_words=block_words).collect():
+    for r in decontamination.find_passages(docs, tests).collect():
         n_words, hit, names, words = plain_scan(r.text, items)
         got = {p.first_word + k for p in r.benchmark.passages for k in range(p.n_words)}
         assert (r.benchmark.n_words, got, r.benchmark.items) == (n_words, hit, names)
