@@ -34,6 +34,9 @@ GROUP_BYTES = 500_000
 # Columns of 64 bits each that hold a token set's odd counts.
 ODD = ["odd_0", "odd_1", "odd_2", "odd_3"]
 
+# White space other than single blanks between words and single breaks between lines.
+ODD_GAPS = (b"  ", b" \n", b"\n ", b"\t", b"\r", b"\x0b", b"\x0c")
+
 BYTE_VALUES = np.random.default_rng(1).integers(1 << 62, size=256, dtype=np.uint64)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -58,13 +61,18 @@ def line_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     A line of one to four words is one shingle, and a blank line has none.  A shingle's hash is that of its words joined by single blanks, taken as
     the difference of two running sums over the text.
     """
-    data = np.frombuffer(b"\n".join(b" ".join(line.split()) for line in lines) + b"\n", np.uint8)
+    text = b"\n".join([b"", *lines, b""])
+    if any(gap in text for gap in ODD_GAPS):
+        text = b"\n".join([b"", *(b" ".join(line.split()) for line in lines), b""])
+    data = np.frombuffer(text, np.uint8)[1:]
     bases, inverses = powers(1 << max(20, len(data).bit_length()))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * bases[: len(data)], dtype=np.uint64)))
-    gap = (data == 32) | (data == 10)
-    ends = np.flatnonzero(gap & ~np.concatenate(([True], gap[:-1])))
-    starts = np.flatnonzero(~gap & np.concatenate(([True], gap[:-1])))
-    line = np.cumsum(data == 10)[starts]
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * bases[: len(data)], out=sums[1:])
+    # Words end at a blank or line break and begin behind one; several line breaks may follow each other.
+    gaps = np.flatnonzero((data == 32) | (data == 10))
+    begins = np.concatenate(([0], gaps[:-1] + 1))
+    starts, ends = begins[begins < gaps], gaps[begins < gaps]
+    line = np.searchsorted(np.flatnonzero(data == 10), starts)
     begin = np.flatnonzero(np.diff(line, prepend=-1))
     n = np.diff(begin, append=len(line))
     word, final = np.arange(len(line)), np.repeat(begin + n - 1, n)
