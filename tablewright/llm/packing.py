@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.byte_pairs import Tokenizer, list_values
+from tablewright.llm.byte_pairs import list_values
+from tablewright.llm.window_packing import encoding
 from tablewright.sources.tables import read_table
 
 LENGTH = 2048
@@ -125,5 +126,14 @@ def pack(docs: DataFrame, key: str = "doc_id", ids: str = "ids", length: int = L
 
 def packed_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """All documents as packed sequences of token ids; ranks as for ``document_tokens``."""
-    tokenizer = Tokenizer(spark, ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return pack(read_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids")))
+    with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        ranks = spark.sparkContext.broadcast(file.read())
+
+    @F.arrow_udf("array<int>")
+    def token_ids(texts: pa.Array) -> pa.Array:
+        encode = encoding(ranks.value).encode_ordinary
+        ids = [np.array(encode(t.as_py() or ""), np.int32) for t in texts]
+        offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+
+    return pack(read_table(spark, data_dir, "documents").select("doc_id", token_ids(F.col("text")).alias("ids")))
